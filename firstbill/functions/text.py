@@ -38,7 +38,7 @@ def tax_id_key(text: Column) -> Column:
     return F.when(valid, F.lpad(text, TAX_ID_DIGITS, "0"))
 
 
-def lookup(key: Column, table: Mapping[str, object]) -> Column:
+def lookup(key: Column, table: Mapping) -> Column:
     """The entry of a short table for ``key``, or null. Long tables belong in a join."""
     cases = None
     for entry, value in table.items():

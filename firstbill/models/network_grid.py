@@ -1,0 +1,168 @@
+"""Training a whole grid of small networks in the same passes over the rows.
+
+MLlib's network has one activation and no penalty, and would scan the rows separately for each of hundreds of
+fits. Here Spark sums the exact gradients of all fits in one pass, and each takes one Adam step per pass
+(Kingma and Ba, 2015). Fits of the same shape are stacked, so they share their matrix products.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import functions as F
+
+from firstbill.models.classifiers import Scorer
+from firstbill.models.dataset import Sample
+from firstbill.models.passes import NO_FOLD, as_matrix, log_odds_scorer, sigmoid, sum_over_rows
+from firstbill.operators.encoding import FEATURES
+from firstbill.sources.schemas import LABEL
+
+PASSES = 50
+START_RATE = 0.05
+# ``alpha`` weighs half the squared weights against the summed loss of this many rows.
+PENALTY_ROWS = 200
+
+# Each activation, and its derivative in terms of its output.
+ACTIVATIONS = {
+    "identity": (lambda x: x, lambda _: 1),
+    "logistic": (sigmoid, lambda y: y * (1 - y)),
+    "tanh": (np.tanh, lambda y: 1 - y * y),
+    "relu": (lambda x: np.maximum(x, 0), lambda y: y > 0),
+}
+
+
+@dataclass(frozen=True)
+class Shape:
+    """Layer sizes and activation. Its methods take a matrix with one row of parameters per network."""
+
+    sizes: tuple[int, ...]
+    activation: str
+
+    def start(self, seed: int) -> np.ndarray:
+        """Glorot's uniform start."""
+        layers = pairwise(self.sizes)
+        bounds = np.concatenate([np.full(outs * (ins + 1), np.sqrt(6 / (ins + outs))) for ins, outs in layers])
+        return np.random.default_rng(seed).uniform(-bounds, bounds)
+
+    def is_weight(self) -> np.ndarray:
+        return np.concatenate([np.tile(np.arange(ins + 1) < ins, outs) for ins, outs in pairwise(self.sizes)])
+
+    def _layers(self, parameters: np.ndarray) -> list[np.ndarray]:
+        """Per layer an array of network by unit by input, with the bias as the last input."""
+        shapes = [(outs, ins + 1) for ins, outs in pairwise(self.sizes)]
+        blocks = np.split(parameters, np.cumsum([outs * ins for outs, ins in shapes[:-1]]), axis=1)
+        return [block.reshape(-1, *shape) for block, shape in zip(blocks, shapes)]
+
+    def outputs(self, parameters: np.ndarray, x: np.ndarray) -> list[np.ndarray]:
+        """The input and each layer's output as network by unit by row. The last is the log odds."""
+        signals, layers = [x.T[None]], self._layers(parameters)
+        for layer in layers:
+            total = layer[..., :-1] @ signals[-1] + layer[..., -1:]
+            signals.append(total if layer is layers[-1] else ACTIVATIONS[self.activation][0](total))
+        return signals
+
+    def gradient_and_loss(self, parameters: np.ndarray, x: np.ndarray, y: np.ndarray, used: np.ndarray) -> np.ndarray:
+        """Per network: the gradient of the log loss summed over its ``used`` rows, that sum, and their number."""
+        *inputs, log_odds = self.outputs(parameters, x)
+        loss = np.maximum(log_odds, 0) + np.log1p(np.exp(-np.abs(log_odds))) - y * log_odds
+        error, gradients = (sigmoid(log_odds) - y) * used[:, None], []
+        for layer, signal in zip(self._layers(parameters)[::-1], inputs[::-1]):
+            gradient = np.concatenate([error @ signal.swapaxes(1, 2), error.sum(axis=2, keepdims=True)], axis=2)
+            gradients.insert(0, gradient.reshape(len(parameters), -1))
+            if signal is not inputs[0]:
+                error = np.einsum("nui,nur->nir", layer[..., :-1], error) * ACTIVATIONS[self.activation][1](signal)
+        return np.column_stack([*gradients, (loss[:, 0] * used).sum(axis=1), used.sum(axis=1)])
+
+
+@dataclass(frozen=True)
+class TunableNetwork:
+    """An adaptive rate is divided by five whenever the loss fails to fall in two passes running."""
+
+    hidden_layers: tuple[int, ...]
+    activation: str
+    rate_schedule: str
+    alpha: float
+
+    def __post_init__(self):
+        if self.activation not in ACTIVATIONS or self.rate_schedule not in ("constant", "adaptive"):
+            raise ValueError(f"unknown activation or rate schedule in {self}")
+
+    def fit(self, train: Sample, seed: int) -> Scorer:
+        trainer = _Trainer(train, [(self, NO_FOLD)], seed)
+        trainer.train()
+        shape, parameters, mean = trainer.stacks[0].shape, trainer.stacks[0].parameters, trainer.mean
+        return log_odds_scorer(lambda x: shape.outputs(parameters, x - mean)[-1][0, 0])
+
+
+class _Stack:
+    """The fits of one shape, with the state of their optimizer."""
+
+    def __init__(self, shape: Shape, fits: Sequence[tuple[TunableNetwork, int]], seed: int):
+        self.shape, self.fits = shape, fits
+        self.held_out = np.array([[fold] for _, fold in fits])
+        self.parameters = np.tile(shape.start(seed), (len(fits), 1))
+        self._penalty = np.array([[network.alpha / PENALTY_ROWS] for network, _ in fits]) * shape.is_weight()
+        self._adaptive = np.array([network.rate_schedule == "adaptive" for network, _ in fits])
+        self._rate = np.full(len(fits), START_RATE)
+        self._best_loss, self._stalls, self._momentum, self._energy = np.inf, 0, 0.0, 0.0
+
+    def step(self, number: int, totals: np.ndarray) -> None:
+        totals = totals.reshape(len(self.fits), -1)
+        means = totals[:, :-1] / np.maximum(totals[:, -1:], 1)
+        gradient = means[:, :-1] + self._penalty * self.parameters
+        loss = means[:, -1] + (self._penalty * self.parameters**2).sum(axis=1) / 2
+
+        self._stalls = np.where(loss < self._best_loss, 0, self._stalls % 2 + 1)
+        self._best_loss = np.minimum(loss, self._best_loss)
+        self._rate[self._adaptive & (self._stalls == 2)] /= 5
+
+        self._momentum = 0.9 * self._momentum + 0.1 * gradient
+        self._energy = 0.999 * self._energy + 0.001 * gradient**2
+        scale = np.sqrt(self._energy / (1 - 0.999**number)) + 1e-8
+        self.parameters = self.parameters - self._rate[:, None] * self._momentum / (1 - 0.9**number) / scale
+
+
+class _Trainer:
+    def __init__(self, train: Sample, fits: Sequence[tuple[TunableNetwork, int]], seed: int):
+        by_shape = {}
+        for network, fold in fits:
+            shape = Shape((train.width, *network.hidden_layers, 1), network.activation)
+            by_shape.setdefault(shape, []).append((network, fold))
+        self.stacks = [_Stack(shape, members, seed) for shape, members in by_shape.items()]
+        self.mean = train.rows.agg(Summarizer.mean(F.col(FEATURES))).first()[0].toArray()
+        self._rows = train.rows.select(vector_to_array(FEATURES).alias(FEATURES), LABEL, train.fold())
+
+    def _sum(self, statistic) -> list[np.ndarray]:
+        """Sum ``statistic(shape, parameters, x, y, used)`` over all rows, for each stack."""
+        mean = self.mean
+        stacks = [(stack.shape, stack.parameters.astype("float32"), stack.held_out) for stack in self.stacks]
+
+        def measure(batch: pa.RecordBatch) -> list[np.ndarray]:
+            x = (as_matrix(batch[FEATURES]) - mean).astype("float32")
+            y, fold = batch[LABEL].to_numpy().astype("float32"), batch["fold"].to_numpy()
+            return [statistic(shape, parameters, x, y, fold != held_out) for shape, parameters, held_out in stacks]
+
+        return sum_over_rows(self._rows, measure)
+
+    def train(self) -> None:
+        for number in range(1, PASSES + 1):
+            for stack, totals in zip(self.stacks, self._sum(Shape.gradient_and_loss)):
+                stack.step(number, totals)
+
+    def held_out_hits(self) -> dict[tuple[TunableNetwork, int], float]:
+        def hits(shape: Shape, parameters: np.ndarray, x: np.ndarray, y: np.ndarray, used: np.ndarray) -> np.ndarray:
+            return (((shape.outputs(parameters, x)[-1][:, 0] > 0) == y) & ~used).sum(axis=1)
+
+        return {fit: n for stack, counts in zip(self.stacks, self._sum(hits)) for fit, n in zip(stack.fits, counts)}
+
+
+def held_out_hits(candidates: Sequence[TunableNetwork], train: Sample, folds: int, seed: int) -> np.ndarray:
+    """Per candidate and fold: the fold's rows that are predicted right after training on the other folds."""
+    trainer = _Trainer(train, [(network, fold) for network in candidates for fold in range(folds)], seed)
+    trainer.train()
+    hits = trainer.held_out_hits()
+    return np.array([[hits[network, fold] for fold in range(folds)] for network in candidates])

@@ -12,10 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firstbill.operators.frames import named
-from firstbill.session import ship_with_tasks
 from firstbill.sources.tables import constant_table
-
-ship_with_tasks(__name__)
+from firstbill.sources.workspace import ship_package
 
 _MOMENTS = ("n", "mean_a", "mean_b", "squares_a", "squares_b", "products")
 
@@ -68,6 +66,7 @@ def _partition_moments(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataF
         seen = np.flatnonzero(moments[0])
         yield pa.record_batch([seen, *moments[:, seen]], ["pair", *_MOMENTS])
 
+    ship_package(df.sparkSession)
     return df.mapInArrow(reduce_partition, "pair bigint, " + ", ".join(f"{name} double" for name in _MOMENTS))
 
 

@@ -1,11 +1,10 @@
 """Starting a session and submitting work to it."""
 
-import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -30,11 +29,6 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def ship_with_tasks(module_name: str) -> None:
-    """Send a module's functions along with the tasks that call them, so executors need no install."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
-
-
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], workers: int = 8
 ) -> list[Result]:

@@ -5,7 +5,6 @@ version file. That file says which folder holds each day, and which batches are
 see the table as it was, and a load that stopped half way has changed nothing. One writer at a time is assumed.
 """
 
-import json
 from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
@@ -80,7 +79,7 @@ class CounterTable:
         names = files.list_names(self._spark, self._versions)
         if not names:
             return _Version()
-        return _Version(**json.loads(files.read_text(self._spark, files.join(self._versions, names[-1]))))
+        return _Version(**files.read_json(self._spark, files.join(self._versions, names[-1])))
 
     def _read_days(self, version: _Version, days: Collection[str]) -> DataFrame:
         days_of_load = defaultdict(list)
@@ -102,4 +101,4 @@ class CounterTable:
             batches=sorted({*previous.batches, *batches}),
         )
         path = files.join(self._versions, f"{version.number:010d}.json")
-        files.publish_text(self._spark, path, json.dumps(asdict(version)))
+        files.publish_json(self._spark, path, asdict(version))

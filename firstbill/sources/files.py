@@ -1,5 +1,6 @@
 """Small-file access on whatever file system Spark is configured for (HDFS, object stores, local disk)."""
 
+import json
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -24,6 +25,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted entries of a folder, without hidden ones; none if the folder is absent."""
     file_system, location = _locate(spark, folder)
@@ -33,23 +39,27 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def read_json(spark: SparkSession, path: str) -> dict:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return json.loads(bytes(stream.readAllBytes()))
     finally:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
+def publish(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that readers see whole or not at all. An existing file is never replaced."""
     file_system, location = _locate(spark, path)
     _, draft = _locate(spark, join(location.getParent().toString(), f"_draft-{uuid4().hex}"))
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(f"{path} was written by another run")
+
+
+def publish_json(spark: SparkSession, path: str, content: dict) -> None:
+    publish(spark, path, json.dumps(content).encode())

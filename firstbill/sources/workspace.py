@@ -1,12 +1,19 @@
 """Intermediate results. They go to the shared folder in ``spark.checkpoint.dir`` and so outlive executors."""
 
+import io
 import tempfile
+import threading
+from pathlib import Path
 from uuid import uuid4
+from zipfile import ZipFile
 
 from pyspark.sql import DataFrame, SparkSession
 
 from firstbill.sources import files
 
+_ARCHIVE = "firstbill.zip"
+_shipping = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may leave it unset."""
@@ -28,3 +35,19 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage, for results that several later steps read."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in tasks, once per application, so that executors need no install."""
+    package = Path(__file__).parents[1]
+    with _shipping:
+        # A package that isn't a folder came in an archive, which spark-submit has shipped already.
+        if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
+            return
+        content = io.BytesIO()
+        with ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+        path = files.join(output_folder(spark, None, "package"), _ARCHIVE)
+        files.publish(spark, path, content.getvalue())
+        spark.sparkContext.addPyFile(path)
