@@ -36,6 +36,13 @@ def parse_instant(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{_DAY_AND_MONTH}{_YEAR} {_TIME}\z"), iso.try_cast("timestamp_ntz"))
 
 
+def format_instant(moment: Column) -> Column:
+    """Write a time as ``dd/MM/yyyy HH:mm:ss.SSS``."""
+    milliseconds = (F.extract(F.lit("SECOND"), moment) * 1000).cast("int") % 1000
+    parts = (part(moment) for part in (F.day, F.month, F.year, F.hour, F.minute, F.second))
+    return F.format_string("%02d/%02d/%04d %02d:%02d:%02d.%03d", *parts, milliseconds)
+
+
 def local_time(moment: datetime) -> Column:
     """A zone-less literal with the wall-clock reading of ``moment``."""
     return F.lit(moment.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")

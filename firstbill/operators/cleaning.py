@@ -74,6 +74,15 @@ def issues(raw: DataFrame, recipe: Recipe) -> DataFrame:
     return counts.where(F.col("value").isNotNull()).select(issue.alias("issue"), COLUMN, "value", "n")
 
 
+def coded_levels(raw: DataFrame, recipe: Recipe) -> DataFrame:
+    """The distinct raw values of the ordinal columns, with their rows and code. Each is coded once."""
+    counts = value_counts(raw, {name: F.col(name) for name in recipe.ordinal_codes}).where(F.col("n") > 0)
+    fills = {name: fill for name, fill in filled_categories(recipe).items() if name in recipe.ordinal_codes}
+    as_columns = counts.withColumns(dict.fromkeys(recipe.ordinal_codes, F.col("value"))).withColumns(fills)
+    code = lookup(F.col(COLUMN), dict(zip(recipe.ordinal_codes, ordinal_codes(recipe).values())))
+    return as_columns.select(COLUMN, F.col("value").alias("level"), "n", code.alias("code"))
+
+
 def _tenure_caps(recipe: Recipe) -> list[Column]:
     return [F.col(EMPLOYED) <= recipe.max_years_employed, F.col(RESIDENT) < recipe.years_resident_below]
 

@@ -5,13 +5,17 @@ task reduces its rows to the moments of every pair with a few matrix products, a
 """
 
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from firstbill.functions.numbers import finite
 from firstbill.operators.frames import named
+from firstbill.operators.roles import columns_of_type
 from firstbill.sources.tables import constant_table
 from firstbill.sources.workspace import ship_package
 
@@ -99,3 +103,9 @@ def correlations(df: DataFrame, columns: Mapping[str, Column], pairs: Sequence[t
     return names.join(merged, "pair", "left").select(
         "column_a", "column_b", F.zeroifnull("n").alias("n"), clamped.alias("r")
     )
+
+
+def numeric_correlations(df: DataFrame) -> DataFrame:
+    """The lower triangle of the correlation matrix of all numeric columns, in order of their names."""
+    names = sorted(columns_of_type(df, NumericType), reverse=True)
+    return correlations(df, {name: finite(F.col(name)) for name in names}, list(combinations(names, 2)))

@@ -11,6 +11,9 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from firstbill.sources.tables import constant_table
+from firstbill.sources.workspace import materialize
+
 
 def range_cuts(df: DataFrame, key: str) -> list[float]:
     """Values that cut a numeric column into one range per shuffle partition.
@@ -65,6 +68,21 @@ def with_positions(
     return counted.withColumnsRenamed({"rows_before": "position", "rows_total": "group_size"})
 
 
+def with_row_numbers(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 0 in the given order, whose columns may be of any type.
+
+    The rows are sorted and stored, and each partition counts on from where the ones before it end.
+    """
+    marks = {"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    stored = materialize(df.orderBy(*order).withColumns(marks))
+    shifts, rows_before = [], 0
+    for part, first_id, rows in sorted(stored.groupBy("_part").agg(F.min("_id"), F.count("*")).collect()):
+        shifts.append((part, rows_before - first_id))
+        rows_before += rows
+    per_partition = F.broadcast(constant_table(df.sparkSession, shifts, "_part int, _shift bigint"))
+    return stored.join(per_partition, "_part").select(*df.columns, (F.col("_id") + F.col("_shift")).alias(name))
+
+
 def batch_keys(
     df: DataFrame, by: Sequence[str], key: str, size: int, cuts: Sequence[float] | None = None
 ) -> DataFrame:

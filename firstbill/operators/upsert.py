@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firstbill.operators.ordering import with_positions
+from firstbill.operators.ordering import with_row_numbers
 
 
 def additive_upsert(
@@ -14,7 +14,7 @@ def additive_upsert(
     """The rows of ``target`` after merging ``batch``, which has one row per key.
 
     Every matching row gains the batch's ``counter`` and takes its other columns. A key without a match is
-    inserted, with an ``id`` that continues after ``last_id`` in key order. The first key must be numeric.
+    inserted, with an ``id`` that continues after ``last_id`` in key order.
     """
     carried = [name for name in batch.columns if name not in keys]
     matched = target.join(batch.select(*keys, F.struct(*carried).alias("_new")), list(keys), "left")
@@ -22,5 +22,5 @@ def additive_upsert(
     changes[counter] = F.col(counter) + F.zeroifnull(F.col("_new")[counter])
 
     unmatched = batch.join(target.select(*keys).distinct(), list(keys), "left_anti")
-    inserted = with_positions(unmatched, [], keys).withColumn("id", F.col("position") + (last_id + 1))
+    inserted = with_row_numbers(unmatched, keys, "id").withColumn("id", F.col("id") + (last_id + 1))
     return matched.withColumns(changes).select(target.columns).unionByName(inserted.select(target.columns))

@@ -10,6 +10,7 @@ from firstbill.functions.dates import parse_date, parse_instant, parse_short_dat
 from firstbill.functions.text import parse_decimal_comma
 from firstbill.operators import cleaning, profiling
 from firstbill.operators.cleaning import ENQUIRIES, INCOME, SCORE, Cleaner
+from firstbill.operators.correlation import numeric_correlations
 from firstbill.operators.frames import named
 from firstbill.operators.recipe import MISSING, Recipe
 from firstbill.operators.roles import ColumnRoles, as_text, columns_of_type
@@ -107,3 +108,16 @@ def default_rate_by_level(spark: SparkSession, data_dir: str, *, recipe: Recipe
     cleaned = cleaned_table(spark, data_dir, recipe)
     levels = as_text(cleaned, ["faixa_renda_bruta", *columns_of_type(cleaned, StringType)])
     return profiling.rates_by_level(cleaned, levels, LABEL, MISSING)
+
+
+def ordinal_levels(spark: SparkSession, data_dir: str, *, recipe: Recipe = RECIPE) -> DataFrame:
+    """List each distinct raw value of the ordinal columns, null included, with the code that it gets.
+
+    This is how to check a code table against a new export: an unforeseen spelling shows with a null code.
+    """
+    return cleaning.coded_levels(read_analysis_table(spark, data_dir), recipe)
+
+
+def cleaned_correlations(spark: SparkSession, data_dir: str, *, recipe: Recipe = RECIPE) -> DataFrame:
+    """Correlate the label, measures and ordinal codes of the cleaned table, to spot redundant features."""
+    return numeric_correlations(cleaned_table(spark, data_dir, recipe).drop(ROW_KEY))

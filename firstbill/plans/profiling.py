@@ -1,7 +1,5 @@
 """Reports on the raw analysis table: what its columns hold, and what is wrong with them."""
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, NumericType, StringType
@@ -10,7 +8,7 @@ from firstbill.functions.numbers import finite, nan_as_null
 from firstbill.functions.text import lookup, parse_decimal_comma
 from firstbill.operators import distribution, profiling
 from firstbill.operators.cleaning import EMPLOYED, INCOME, RESIDENT, SCORE
-from firstbill.operators.correlation import correlations
+from firstbill.operators.correlation import correlations, numeric_correlations
 from firstbill.operators.distribution import MAX_BINS, WHISKER_REACH
 from firstbill.operators.frames import union_all
 from firstbill.operators.profiling import COLUMN, value_counts
@@ -47,6 +45,14 @@ def missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.where(missing > 0).select(COLUMN, "data_type", missing.alias("n_missing"))
 
 
+def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the size and share of each class, largest first, beside the shape of the whole table."""
+    raw = read_analysis_table(spark, data_dir)
+    shape = {"table_rows": F.lit(raw.count()).cast("bigint"), "table_columns": F.lit(len(raw.columns))}
+    classes = raw.groupBy(LABEL).agg(F.count("*").alias("n")).withColumns(shape)
+    return classes.withColumn("share", F.col("n") / F.col("table_rows")).orderBy(F.desc("n"), LABEL)
+
+
 def describe_by_label(
     spark: SparkSession, data_dir: str, *, percents: tuple[int, ...] = TAIL_PERCENTS, roles: ColumnRoles = ROLES
 ) -> DataFrame:
@@ -172,9 +178,7 @@ def encoding_correlation(
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate all pairs of numeric columns, each pair on the rows where both are filled."""
-    raw = read_analysis_table(spark, data_dir)
-    names = sorted(columns_of_type(raw, NumericType, without=[ROW_KEY]), reverse=True)
-    return correlations(raw, {name: finite(F.col(name)) for name in names}, list(combinations(names, 2)))
+    return numeric_correlations(read_analysis_table(spark, data_dir).drop(ROW_KEY))
 
 
 def narrowest_integer_types(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -83,8 +83,9 @@ class HourlyCounts:
         )
 
         def count(first_proposals: DataFrame, batch_id: int) -> None:
-            routes = read_routes(first_proposals.sparkSession, self.data_dir, self.rules)
-            sink(applicants.credit_stores(first_proposals.dropna(subset=HOUR), routes), batch_id)
+            # The batch is computed exactly once and in full, since computing it is what commits the state.
+            per_code = materialize(applicants.count_by_code(first_proposals.dropna(subset=HOUR)))
+            sink(applicants.credit_stores(per_code, read_routes(self.spark, self.data_dir, self.rules)), batch_id)
 
         writer = closed_first_proposals(feed, self.rules, self.grace).writeStream.foreachBatch(count)
         if close and not every:
@@ -136,5 +137,5 @@ def stream_daily_counters(
     folder = output_folder(spark, output_dir, "stream_daily_counters")
     counters = open_counters(spark, data_dir, folder)
     stream = HourlyCounts(spark, data_dir, folder, rules, grace, files_per_batch)
-    stream.deliver("daily_counters", lambda counts, _: add_new_hours(counters, materialize(counts)), close, every)
+    stream.deliver("daily_counters", lambda counts, _: add_new_hours(counters, counts), close, every)
     return counters.read()
