@@ -5,16 +5,13 @@ version file. That file says which folder holds each day, and which batches are
 see the table as it was, and a load that stopped half way has changed nothing. One writer at a time is assumed.
 """
 
-from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
-from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstbill.operators.frames import union_all
 from firstbill.operators.upsert import additive_upsert
 from firstbill.sources import files, schemas
 from firstbill.sources.tables import constant_table, table_path, write_table
@@ -82,17 +79,18 @@ class CounterTable:
         return _Version(**files.read_json(self._spark, files.join(self._versions, names[-1])))
 
     def _read_days(self, version: _Version, days: Collection[str]) -> DataFrame:
-        days_of_load = defaultdict(list)
-        for day in version.load_of_day.keys() & days:
-            days_of_load[version.load_of_day[day]].append(date.fromisoformat(day))
-        parts = [
-            self._spark.read.schema(SCHEMA).parquet(table_path(self._rows, load)).where(F.col(DAY).isin(held))
-            for load, held in days_of_load.items()
-        ]
-        return union_all(parts) if parts else constant_table(self._spark, [], SCHEMA)
+        """One scan of the loads that hold the days, without the rows that later loads have replaced."""
+        current = {day: version.load_of_day[day] for day in version.load_of_day.keys() & days}
+        if not current:
+            return constant_table(self._spark, [], SCHEMA)
+        paths = [table_path(self._rows, load) for load in set(current.values())]
+        rows = self._spark.read.schema(f"{SCHEMA}, load string").parquet(*paths)
+        first, last = (F.lit(bound(current)).cast("date") for bound in (min, max))
+        is_current = F.concat_ws(" ", F.col(DAY).cast("string"), "load").isin(*map(" ".join, current.items()))
+        return rows.where(F.col(DAY).between(first, last) & is_current).drop("load")
 
     def _commit(self, previous: _Version, load: str, rows: DataFrame, batches: Collection[str]) -> None:
-        stored = write_table(rows.hint("rebalance", DAY).sortWithinPartitions(DAY), self._rows, load)
+        stored = write_table(rows.withColumn("load", F.lit(load)).sortWithinPartitions(DAY), self._rows, load)
         last_id_of_day = dict(stored.groupBy(F.col(DAY).cast("string")).agg(F.max("id")).collect())
         version = _Version(
             number=previous.number + 1,
