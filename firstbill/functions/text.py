@@ -17,7 +17,8 @@ def parse_decimal_comma(text: Column) -> Column:
 
 def trim_blank_to_null(text: Column) -> Column:
     """Strip outer spaces, tabs and line breaks. Text that holds nothing else becomes null."""
-    return F.nullif(F.btrim(text, F.lit(" \t\r\n")), F.lit(""))
+    # The plain trim goes first because it is much faster on long padding.
+    return F.nullif(F.btrim(F.trim(text), F.lit(" \t\r\n")), F.lit(""))
 
 
 def zero_pad(digits: Column, width: int) -> Column:

@@ -4,19 +4,22 @@ Each task sums some statistics of its own rows, and a shuffle adds up the tasks'
 are; only arrays of the size of the models travel. One pass serves every candidate and fold of a search.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstbill.models.classifiers import FormulaScorer
 from firstbill.sources.workspace import ship_package
 
-SLOTS = "slot bigint, numbers array<double>"
+Slot = tuple[int, np.ndarray]
+_SLOTS = "slot bigint, numbers array<double>"
+
+# The sums of this many tasks are fetched directly, which saves the shuffle.
+MAX_COLLECTED_PARTS = 16
 
 # The held-out fold of a fit that learns from all rows.
 NO_FOLD = -1
@@ -31,40 +34,46 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())
 
 
-def slot_batch(slot: int, numbers: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"slot": [slot], "numbers": as_lists(numbers.astype(float).reshape(1, -1))})
+def _to_batches(totals: Iterable[Slot]) -> Iterator[pa.RecordBatch]:
+    for slot, numbers in totals:
+        yield pa.record_batch({"slot": [slot], "numbers": as_lists(numbers.astype(float).reshape(1, -1))})
+
+
+def _from_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[Slot]:
+    for batch in batches:
+        yield from zip(batch["slot"].to_pylist(), (numbers.values.to_numpy() for numbers in batch["numbers"]))
 
 
-def collect_slots(slots: DataFrame) -> list[np.ndarray]:
-    return [numbers.values.to_numpy() for numbers in slots.toArrow().sort_by("slot")["numbers"]]
+def _add_up(parts: Iterable[Slot]) -> list[Slot]:
+    totals = {}
+    for slot, numbers in parts:
+        totals[slot] = np.add(totals.get(slot, 0.0), numbers, dtype=float)
+    return sorted(totals.items())
 
 
 def sum_over_rows(
     rows: DataFrame,
-    measure: Callable[[pa.RecordBatch], Sequence[np.ndarray]],
+    measure: Callable[[pa.RecordBatch], Iterable[np.ndarray]],
     finish: Callable[[int, np.ndarray], np.ndarray] | None = None,
 ) -> list[np.ndarray]:
     """The totals of the arrays that ``measure`` gives for each batch of rows, flattened.
 
-    ``finish`` takes an array's number and total, and boils it down in the task that summed it.
+    ``finish`` takes an array's number and total, and boils a large total down in the task that summed it.
     """
 
     def measure_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {}
-        for batch in batches:
-            for slot, numbers in enumerate(measure(batch)):
-                totals[slot] = np.add(totals.get(slot, 0.0), numbers, dtype=float)
-        return (slot_batch(slot, total) for slot, total in totals.items())
+        return _to_batches(_add_up(part for batch in batches for part in enumerate(measure(batch))))
 
-    def finish_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for slot, total in zip(batch["slot"].to_pylist(), batch["numbers"]):
-                yield slot_batch(slot, finish(slot, total.values.to_numpy()))
+    def combine_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = _add_up(_from_batches(batches))
+        return _to_batches((slot, finish(slot, total) if finish else total) for slot, total in totals)
 
     ship_package(rows.sparkSession)
-    total = vector_to_array(Summarizer.sum(array_to_vector(F.col("numbers")))).alias("numbers")
-    totals = rows.mapInArrow(measure_partition, SLOTS).groupBy("slot").agg(total)
-    return collect_slots(totals.mapInArrow(finish_partition, SLOTS) if finish else totals)
+    parts = rows.mapInArrow(measure_partition, _SLOTS)
+    if finish or rows.rdd.getNumPartitions() > MAX_COLLECTED_PARTS:
+        parts = parts.repartition(rows.sparkSession.sparkContext.defaultParallelism, "slot")
+        parts = parts.mapInArrow(combine_partition, _SLOTS)
+    return [total for _, total in _add_up(_from_batches(parts.toArrow().to_batches()))]
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:

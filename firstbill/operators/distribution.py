@@ -7,7 +7,6 @@ with distributed running totals. The count table is read several times, so calle
 
 import math
 from collections.abc import Mapping, Sequence
-from decimal import Decimal
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Row
@@ -29,15 +28,13 @@ def _ranked(counts: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _neighbours(percent: float) -> Column:
     """Aggregate: the values on both sides of a percentile's position, and how far between them it lies."""
-    position = F.lit(Decimal(str(percent)) / 100) * (F.col("rows_total") - 1)
-
-    def value_at(rank: Column) -> Column:
-        return F.max(F.when(F.col("rows_before") <= rank, F.col("value")))
-
+    numerator, denominator = (Fraction(str(percent)) / 100).as_integer_ratio()
+    # Ranks are counted in parts of the denominator, which keeps the arithmetic in whole numbers.
+    position, start = (F.col("rows_total") - 1) * numerator, F.col("rows_before") * denominator
     return F.struct(
-        value_at(F.floor(position)).alias("lower"),
-        value_at(F.ceil(position)).alias("upper"),
-        F.max((position % 1).cast("double")).alias("fraction"),
+        F.max(F.when(start <= position, F.col("value"))).alias("lower"),
+        F.max(F.when(start < position + denominator, F.col("value"))).alias("upper"),
+        (F.max(position) % denominator / denominator).alias("fraction"),
     )
 
 
@@ -67,6 +64,14 @@ def describe(counts: DataFrame, by: Sequence[str], percents: Sequence[float]) ->
     return _ranked(counts, by).groupBy(*by).agg(*named(figures))
 
 
+def equal_depth_edges(counts: DataFrame, bins: int) -> dict[str, list[float]]:
+    """Per column, the largest value of each of up to ``bins`` bins with about equally many rows."""
+    middle = (F.col("rows_before") + F.col("n") / 2) / F.col("rows_total")
+    ranked = _ranked(counts, [COLUMN]).where(F.col("value").isNotNull())
+    edges = ranked.groupBy(COLUMN, F.floor(middle * bins)).agg(F.max("value").alias("edge"))
+    return dict(edges.groupBy(COLUMN).agg(F.sort_array(F.collect_list("edge"))).collect())
+
+
 def _as_written(number: float) -> Fraction:
     return Fraction(repr(number))
 

@@ -16,15 +16,25 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def _cells(df: DataFrame, columns: Mapping[str, Column], keep: Sequence[str]) -> DataFrame:
+    return df.select(*keep, F.posexplode_outer(F.array(*columns.values())).alias("_position", "_value"))
+
+
+def _column_name(columns: Mapping[str, Column]) -> Column:
+    return F.lit(list(columns))[F.col("_position")].alias("column_name")
+
+
 def long_form(df: DataFrame, columns: Mapping[str, Column], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per input row and named expression: the ``keep`` columns, ``column_name`` and ``value``.
+    """One row per input row and named expression: the ``keep`` columns, ``column_name`` and ``value``."""
+    return _cells(df, columns, keep).select(*keep, _column_name(columns), F.col("_value").alias("value"))
 
-    This lets one scan and one aggregation serve any number of columns.
-    """
-    wide = df.select(*keep, F.array(*columns.values()).alias("_values"))
-    cells = wide.select(*keep, F.posexplode_outer("_values").alias("_position", "value"))
-    names = F.array(*map(F.lit, columns))
-    return cells.select(*keep, names[F.col("_position")].alias("column_name"), "value")
+
+def per_value(
+    df: DataFrame, columns: Mapping[str, Column], aggregates: Mapping[str, Column], by: Sequence[str] = ()
+) -> DataFrame:
+    """Aggregate the rows per group, ``column_name`` and ``value``, for any number of columns in one scan."""
+    totals = _cells(df, columns, ["*"]).groupBy(*by, "_position", "_value").agg(*named(aggregates))
+    return totals.select(*by, _column_name(columns), F.col("_value").alias("value"), *aggregates)
 
 
 def with_costly_column(df: DataFrame, name: str, expression: Column) -> DataFrame:

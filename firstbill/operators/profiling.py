@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstbill.functions.numbers import estimate_distinct, nan_as_null
-from firstbill.operators.frames import long_form, named, summary_rows
+from firstbill.operators.frames import named, per_value, summary_rows
 from firstbill.sources.tables import constant_table
 
 COLUMN = "column_name"
@@ -20,7 +20,7 @@ def value_counts(df: DataFrame, columns: Mapping[str, Column], by: Sequence[str]
     Most statistics follow from this table. A dominant value is summed away before the shuffle. Without
     groups, every column is present even if ``df`` is empty.
     """
-    counts = long_form(df, columns, by).groupBy(*by, COLUMN, "value").agg(F.count("*").alias("n"))
+    counts = per_value(df, columns, {"n": F.count("*")}, by)
     if by:
         return counts
     nothing = constant_table(df.sparkSession, [(name, 0) for name in columns], f"{COLUMN} string, n bigint")
@@ -98,11 +98,9 @@ def counts_by_class(df: DataFrame, label: str, conditions: Mapping[str, Column],
 
 def rates_by_level(df: DataFrame, columns: Mapping[str, Column], label: str, missing: str) -> DataFrame:
     """The default rate at each level of each column. Nulls form the level ``missing``."""
-    counts = (
-        long_form(df, columns, [label])
-        .groupBy(COLUMN, F.coalesce("value", F.lit(missing)).alias("level"))
-        .agg(F.count("*").alias("n_rows"), F.count_if(F.col(label) == 1).alias("n_defaulters"))
-    )
+    levels = {name: F.coalesce(column, F.lit(missing)) for name, column in columns.items()}
+    sizes = {"n_rows": F.count("*"), "n_defaulters": F.count_if(F.col(label) == 1)}
+    counts = per_value(df, levels, sizes).withColumnRenamed("value", "level")
     return counts.withColumn("default_rate", F.col("n_defaulters") / F.col("n_rows"))
 
 

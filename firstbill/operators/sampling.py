@@ -19,8 +19,7 @@ TEST_SHARE = 0.3
 TRAIN, TEST, UNUSED = "train", "test", "unused"
 
 # Each pass narrows the search by this many bits, and returns at most two to that power rows per class.
-_BITS_PER_PASS = 12
-_FIRST_SHIFT = 64 - _BITS_PER_PASS
+BITS_PER_PASS = 12
 
 
 def lot(key: str, purpose: str, seed: int) -> Column:
@@ -35,7 +34,7 @@ def _leading_bits(lots: DataFrame, shift: int, *by: str) -> list:
     return lots.groupBy(*by, F.shiftright("lot", shift)).count().collect()
 
 
-def _nth_lowest(lots: DataFrame, rank: int, sizes: Mapping[int, int], shift: int = _FIRST_SHIFT) -> int:
+def _nth_lowest(lots: DataFrame, rank: int, sizes: Mapping[int, int], shift: int) -> int:
     """The lot of the given rank, from 1. ``sizes`` counts the lots by their bits above ``shift``."""
     for prefix, size in sorted(sizes.items()):
         if rank <= size:
@@ -44,9 +43,9 @@ def _nth_lowest(lots: DataFrame, rank: int, sizes: Mapping[int, int], shift: int
     if shift == 0:
         return prefix
     inside = lots.where(F.shiftright("lot", shift) == prefix)
-    if size <= 2**_BITS_PER_PASS:
+    if size <= 2**BITS_PER_PASS:
         return sorted(row.lot for row in inside.select("lot").collect())[rank - 1]
-    shift = max(shift - _BITS_PER_PASS, 0)
+    shift = max(shift - BITS_PER_PASS, 0)
     return _nth_lowest(inside, rank, dict(_leading_bits(inside, shift)), shift)
 
 
@@ -54,7 +53,7 @@ def _lowest(lots: DataFrame, count: int, sizes: Mapping[int, int]) -> Callable[[
     """A test for being among the ``count`` lowest lots."""
     if count in (0, sum(sizes.values())):
         return lambda _: F.lit(count > 0)
-    last = _nth_lowest(lots, count, sizes)
+    last = _nth_lowest(lots, count, sizes, 64 - BITS_PER_PASS)
     return lambda value: value <= last
 
 
@@ -63,7 +62,7 @@ def in_balanced_sample(df: DataFrame, key: str, label: str, seed: int = SEED) ->
     ticket = lot(key, "balance", seed)
     lots = df.where(F.col(label).isin(0, 1)).select(label, ticket.alias("lot"))
     sizes = {0: {}, 1: {}}
-    for value, prefix, size in _leading_bits(lots, _FIRST_SHIFT, label):
+    for value, prefix, size in _leading_bits(lots, 64 - BITS_PER_PASS, label):
         sizes[value][prefix] = size
     quota = min(sum(of_class.values()) for of_class in sizes.values())
     payer, defaulter = (_lowest(lots.where(F.col(label) == value), quota, sizes[value]) for value in (0, 1))
@@ -76,7 +75,7 @@ def split_role(df: DataFrame, key: str, test_share: float = TEST_SHARE, seed: in
         raise ValueError(f"test_share must lie between 0 and 1, not {test_share}")
     ticket = lot(key, "split", seed)
     lots = df.select(ticket.alias("lot"))
-    sizes = dict(_leading_bits(lots, _FIRST_SHIFT))
+    sizes = dict(_leading_bits(lots, 64 - BITS_PER_PASS))
     in_test = _lowest(lots, ceil(Fraction(str(test_share)) * sum(sizes.values())), sizes)
     return F.when(in_test(ticket), TEST).otherwise(TRAIN)
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,10 +13,10 @@ _DIALECT = {
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_LINE_END = "\n"
 
 # What spreadsheets and statistics packages write for a missing value.
 MISSING_TOKENS = ("NA", "N/A", "#N/A", "NULL", "null", "NaN", "nan")
@@ -24,7 +24,7 @@ MISSING_TOKENS = ("NA", "N/A", "#N/A", "NULL", "null", "NaN", "nan")
 
 def write_delimited(df: DataFrame, path: str) -> None:
     """Write a folder of text files, replacing an earlier run's."""
-    df.write.mode("overwrite").options(**_DIALECT).csv(path)
+    df.write.mode("overwrite").options(**_DIALECT).csv(path, lineSep=_LINE_END)
 
 
 def write_delimited_partitions(df: DataFrame, path: str, partition: str) -> None:
@@ -33,24 +33,27 @@ def write_delimited_partitions(df: DataFrame, path: str, partition: str) -> None
     Rebalancing gives a quiet partition one file and spreads a busy one over many tasks.
     """
     writer = df.hint("rebalance", partition).write.mode("overwrite").partitionBy(partition)
-    writer.options(partitionOverwriteMode="dynamic", **_DIALECT).csv(path)
+    writer.options(partitionOverwriteMode="dynamic", **_DIALECT).csv(path, lineSep=_LINE_END)
+
+
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
 
 
 def read_delimited(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """Read text with a declared schema. Empty text is null; a wrong header or value fails the job."""
-    options = {**_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
-    return spark.read.schema(schema).options(**options).csv(path)
+    """Read back what this module wrote. Empty text is null; a wrong header or value fails the job."""
+    return _reader(spark).csv(path, schema, lineSep=_LINE_END)
 
 
 def import_delimited(
     spark: SparkSession, path: str, schema: str | StructType, missing: Sequence[str] = MISSING_TOKENS
 ) -> DataFrame:
-    """Read text that another tool wrote, in which several words stand for a missing value.
+    """Read text that another tool wrote, with any line ending and several words for a missing value.
 
     Every field is read as text and cast afterwards, so identifiers declared as text keep their zeros.
     """
     layout = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    text = read_delimited(spark, path, ", ".join(f"`{name}` string" for name in layout.names))
+    text = _reader(spark).csv(path, ", ".join(f"`{name}` string" for name in layout.names))
     return text.select(
         *(
             F.when(~F.col(field.name).isin(*missing), F.col(field.name)).cast(field.dataType).alias(field.name)

@@ -6,14 +6,19 @@ tests hold the jobs to them. ``{{name}}`` in a statement stands for another stat
 
 import re
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 _FOLDERS = ("plans/sql", "streaming/sql")
 
 
+def _statements() -> dict[str, Traversable]:
+    return {path.name.removesuffix(".sql"): path for name in _FOLDERS for path in (files("firstbill") / name).iterdir()}
+
+
+def names() -> set[str]:
+    return set(_statements())
+
+
 def specification(name: str) -> str:
-    for folder in _FOLDERS:
-        path = files("firstbill") / folder / f"{name}.sql"
-        if path.is_file():
-            text = path.read_text(encoding="utf-8")
-            return re.sub(r"\{\{(\w+)\}\}", lambda match: f"(\n{specification(match[1])})", text)
-    raise KeyError(f"no specification named {name}")
+    text = _statements()[name].read_text(encoding="utf-8")
+    return re.sub(r"\{\{(\w+)\}\}", lambda match: f"(\n{specification(match[1])})", text)

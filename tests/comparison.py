@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame
 
 from firstbill.specifications import specification
@@ -54,3 +55,17 @@ def assert_meets_specification(result: DataFrame, name: str, data_dir: str) -> N
     layout = [(column, _spark_type(str(kind))) for column, kind in zip(expected.columns, expected.types)]
     assert result.dtypes == layout, f"{result.dtypes} where {layout} was expected"
     assert_same_rows(result, expected.fetchall())
+
+
+def pairwise_auc(labels, risks) -> float:
+    """The area under the ROC curve, by placing every defaulter among the sorted payers."""
+    labels, risks = np.asarray(labels), np.asarray(risks, float)
+    payers, defaulters = np.sort(risks[labels == 0]), risks[labels == 1]
+    below, not_above = (np.searchsorted(payers, defaulters, side) for side in ("left", "right"))
+    return (below + not_above).sum() / (2 * len(payers) * len(defaulters))
+
+
+def physical_plan(df: DataFrame, capsys) -> str:
+    capsys.readouterr()
+    df.explain("formatted")
+    return capsys.readouterr().out

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from firstbill.session import build_session
+from tests import tables
 
 
 @pytest.fixture(scope="session")
@@ -37,3 +38,16 @@ def medium_data(data_root) -> str:
 @pytest.fixture(scope="session")
 def large_data(data_root) -> str:
     return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def damaged_data(small_data, tmp_path_factory) -> str:
+    """The small sample with nulls, odd values, repeated rows and hot keys in every table."""
+    damaged = {name: tables.damaged(name, tables.read(small_data, name), 0.04, seed=1) for name in tables.NAMES}
+    return tables.write_tables(tmp_path_factory.mktemp("damaged"), **damaged)
+
+
+@pytest.fixture(scope="session")
+def empty_data(small_data, tmp_path_factory) -> str:
+    empty = {name: tables.read(small_data, name).slice(0, 0) for name in tables.NAMES}
+    return tables.write_tables(tmp_path_factory.mktemp("empty"), **empty)
