@@ -37,6 +37,11 @@ def bit_to_flag(bit: Column) -> Column:
     return F.when(bit == 0, NO).otherwise(YES)
 
 
+def mean(value: Column) -> Column:
+    """Aggregate: the average, kept within the values' range so that a constant is exactly its own mean."""
+    return F.least(F.greatest(F.avg(value), F.min(value)), F.max(value))
+
+
 def estimate_distinct(value: Column) -> Column:
     """Aggregate: the number of distinct non-null values, with a standard error under 1%.
 

@@ -11,9 +11,12 @@ from firstbill.operators.encoding import Encoder, FeatureSet
 from firstbill.operators.recipe import Recipe
 from firstbill.operators.sampling import SEED, TEST, TEST_SHARE, TRAIN, modelling_role
 from firstbill.operators.scaling import VectorScaler
+from firstbill.session import concurrently
 from firstbill.sources.schemas import LABEL, ROW_KEY
 from firstbill.sources.workspace import materialize
 
+ROLE = "role"
+
 # Training makes hundreds of passes. Below the first size a further task costs more time than it saves.
 MIN_ROWS_PER_TASK = 4_000
 MAX_ROWS_PER_TASK = 250_000
@@ -93,14 +96,15 @@ class Matrix:
     def vectors(self, *extra_columns: str) -> DataFrame:
         return self.encoder.transform(self.cleaned, [ROW_KEY, LABEL, *extra_columns])
 
-    def with_roles(self, balance: bool = True) -> DataFrame:
-        """The vectors with their ``role``: train, test or unused."""
+    def with_roles(self, balance: bool = True) -> "Matrix":
+        """Give each row its ``role``: train, test or unused."""
         role = modelling_role(self.cleaned, ROW_KEY, LABEL, balance, self.setup.test_share, self.setup.seed)
-        return self.vectors().withColumn("role", role)
+        return replace(self, cleaned=self.cleaned.withColumn(ROLE, role))
 
-    def sample(self, with_roles: DataFrame, role: str) -> Sample:
-        return Sample.store(with_roles.where(F.col("role") == role).drop("role"), self.width)
+    def sample(self, condition: Column) -> Sample:
+        """Rows are chosen before they are encoded, since no filter moves past MLlib's vector assembler."""
+        return Sample.store(self.encoder.transform(self.cleaned.where(condition), [ROW_KEY, LABEL]), self.width)
 
     def holdout(self, balance: bool = True) -> Holdout:
-        rows = self.with_roles(balance)
-        return Holdout(self.sample(rows, TRAIN), self.sample(rows, TEST))
+        roles = [F.col(ROLE) == TRAIN, F.col(ROLE) == TEST]
+        return Holdout(*concurrently(self.cleaned.sparkSession, self.with_roles(balance).sample, roles))

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstbill.functions.numbers import band, bit_to_flag, count_to_flag, finite
+from firstbill.functions.numbers import band, bit_to_flag, count_to_flag, finite, mean
 from firstbill.functions.text import lookup, parse_decimal_comma, postal_area, trim_blank_to_null
 from firstbill.operators.frames import named
 from firstbill.operators.profiling import COLUMN, value_counts
@@ -106,9 +106,9 @@ class Cleaner:
         income, score = parse_decimal_comma(F.col(INCOME)), finite(F.col(SCORE))
         capped = income <= recipe.max_income
         mean_score = F.when(
-            F.avg(income) <= recipe.max_income, F.avg(F.when(capped | income.isNull(), score))
-        ).otherwise(F.avg(F.when(capped, score)))
-        return cls(recipe, *raw.where(employed & resident).agg(F.avg(income), mean_score).first())
+            mean(income) <= recipe.max_income, mean(F.when(capped | income.isNull(), score))
+        ).otherwise(mean(F.when(capped, score)))
+        return cls(recipe, *raw.where(employed & resident).agg(mean(income), mean_score).first())
 
     def _income(self) -> Column:
         return F.coalesce(parse_decimal_comma(F.col(INCOME)), F.lit(self.mean_income))

@@ -2,7 +2,7 @@
 
 A single holder or case can own a large share of the payments, ledger entries or limits. Each of those tables
 is therefore reduced to its join key before it meets another, so a hot key is spent in map-side aggregation.
-The code lists carry no broadcast hint: Spark broadcasts them while they are under its size threshold.
+Callers mark the code lists for broadcast, after checking their size.
 """
 
 from dataclasses import dataclass

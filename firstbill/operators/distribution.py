@@ -8,6 +8,7 @@ with distributed running totals. The count table is read several times, so calle
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from sys import float_info
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -104,7 +105,8 @@ def fences(counts: DataFrame, reach: float = WHISKER_REACH) -> DataFrame:
         figures = [None] * 5
         if quartiles:
             margin = _as_written(reach) * (quartiles[2] - quartiles[0])
-            figures = map(float, [*quartiles, quartiles[0] - margin, quartiles[2] + margin])
+            low, high = max(quartiles[0] - margin, -float_info.max), min(quartiles[2] + margin, float_info.max)
+            figures = map(float, [*quartiles, low, high])
         rows.append((column[COLUMN], *figures))
     schema = f"{COLUMN} string, q1 double, q2 double, q3 double, low_fence double, high_fence double"
     return constant_table(counts.sparkSession, rows, schema)

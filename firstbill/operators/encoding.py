@@ -85,13 +85,16 @@ class Encoder:
     def transform(self, cleaned: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and each row's vector."""
         numbers = {f"_{name}": number for name, number in sorted(self.columns.numbers().items())}
-        tokens = F.array(*(F.concat(F.lit(f"{name}="), name) for name in self.columns.categories))
+        prefixes = {name: f"{number}=" for number, name in enumerate(self.columns.categories)}
+        tokens = F.array(*(F.concat(F.lit(prefix), name) for name, prefix in prefixes.items()))
         rows = cleaned.select(*keep, *named(numbers), F.array_compact(tokens).alias("_tokens"))
-        parts, vocabulary = list(numbers), [f"{name}={level}" for name, level in self.names if level is not None]
+        parts, vocabulary = list(numbers), [prefixes[name] + level for name, level in self.names if level is not None]
         if vocabulary:
             rows = CountVectorizerModel.from_vocabulary(vocabulary, "_tokens", "_indicators").transform(rows)
             parts.append("_indicators")
-        return VectorAssembler(inputCols=parts, outputCol=FEATURES).transform(rows).select(*keep, FEATURES)
+        vectors = VectorAssembler(inputCols=parts, outputCol=FEATURES).transform(rows).select(*keep, FEATURES)
+        # The assembler's description of each feature would travel with every task of every training pass.
+        return vectors.withMetadata(FEATURES, {"ml_attr": {"num_attrs": len(self.features)}})
 
 
 def feature_table(spark: SparkSession, features: Sequence[Feature]) -> DataFrame:

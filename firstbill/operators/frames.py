@@ -1,4 +1,4 @@
-"""General reshaping that several operators share."""
+"""General reshaping and layout of DataFrames, which several operators share."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 16 * 2**20
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, keeping repeats. A column that a frame lacks is null there."""
@@ -50,3 +52,20 @@ def summary_rows(df: DataFrame, key: str, figures: Mapping[object, Mapping[str,
     """Compute all aggregates in one pass, and return one row per entry of ``figures``, even for no input."""
     rows = [F.struct(F.lit(name).alias(key), *named(columns)) for name, columns in figures.items()]
     return df.agg(F.array(*rows).alias("_rows")).select(F.inline("_rows"))
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure a lookup table, and mark it for broadcast if it is within the bound. Else its joins shuffle."""
+    row_bytes = F.octet_length(F.concat_ws("", *df.columns)) + 8 * len(df.columns)
+    return F.broadcast(df) if df.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= max_bytes else df
+
+
+def spread(table: DataFrame, key: str) -> DataFrame:
+    """Share a table of a few small files among all cores, ahead of work that is costly per row.
+
+    A table whose scan fills the cluster by itself is returned as it is.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    if 2 * len(table.inputFiles()) > cores or table.rdd.getNumPartitions() > cores:
+        return table
+    return table.repartition(cores, key)

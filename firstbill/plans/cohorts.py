@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstbill.operators import cohorts, profiling, responses
-from firstbill.operators.frames import union_all
+from firstbill.operators import cohorts, profiling
+from firstbill.operators.frames import broadcast_if_small, union_all
+from firstbill.plans.intake import proposal_variables
 from firstbill.session import concurrently
 from firstbill.sources import files, schemas
 from firstbill.sources.delimited import write_delimited
@@ -19,6 +20,10 @@ REPORT_CUTOFF = date(2018, 1, 1)
 MIN_DAYS_OVERDUE = 90
 
 
+def _code_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return broadcast_if_small(read_table(spark, data_dir, "t_dominio"))
+
+
 def card_database(spark: SparkSession, data_dir: str) -> cohorts.CardDatabase:
     return cohorts.CardDatabase(
         persons=read_table(spark, data_dir, "t_pessoafisica"),
@@ -27,7 +32,7 @@ def card_database(spark: SparkSession, data_dir: str) -> cohorts.CardDatabase:
         cases=read_table(spark, data_dir, "t_clientecobranca"),
         entries=read_table(spark, data_dir, "t_lancamento"),
         payments=read_table(spark, data_dir, "t_pagamento"),
-        code_lists=read_table(spark, data_dir, "t_dominio"),
+        code_lists=_code_lists(spark, data_dir),
     )
 
 
@@ -91,7 +96,7 @@ def labelled_base(
     rows = cohorts.labelled(
         cohorts.defaulters(db, as_of, registered_since, min_days),
         cohorts.good_standing(db, registered_since),
-        responses.variables(responses.classify(read_table(spark, data_dir, "api_respostas"))),
+        proposal_variables(spark, data_dir),
     )
     folder = output_folder(spark, output_dir, "labelled_base")
     stored = write_table(rows, folder, "labelled_base")
@@ -134,8 +139,8 @@ def default_rate_by_store(
 
 def profession_search(spark: SparkSession, data_dir: str, *, pattern: str = "%AUXILIAR%") -> DataFrame:
     """Find the persons whose profession matches a wildcard pattern."""
-    persons, code_lists = (read_table(spark, data_dir, name) for name in ("t_pessoafisica", "t_dominio"))
-    return cohorts.persons_by_profession(persons, code_lists, pattern)
+    persons = read_table(spark, data_dir, "t_pessoafisica")
+    return cohorts.persons_by_profession(persons, _code_lists(spark, data_dir), pattern)
 
 
 def source_table_export(

@@ -19,7 +19,7 @@ from firstbill.models.classifiers import (
     prediction,
 )
 from firstbill.models.comparison import evaluate, fit_all
-from firstbill.models.dataset import Matrix, Sample, Setup
+from firstbill.models.dataset import ROLE, Matrix, Setup
 from firstbill.models.kernel import RadialSvm
 from firstbill.models.scorecard import Scorecard
 from firstbill.models.segments import SEGMENT, SEGMENTS, Segmenter
@@ -48,13 +48,12 @@ def read_matrix(spark: SparkSession, data_dir: str, setup: Setup) -> Matrix:
 
 def _train_and_score(spark: SparkSession, data_dir: str, classifier: Classifier, setup: Setup) -> DataFrame:
     """Learn from the balanced train rows, and score all cleaned rows with their role."""
-    matrix = read_matrix(spark, data_dir, setup)
-    rows = matrix.with_roles()
-    train = matrix.sample(rows, TRAIN)
+    matrix = read_matrix(spark, data_dir, setup).with_roles()
+    train = matrix.sample(F.col(ROLE) == TRAIN)
     scaler = train.scaler()
     scorer = fit_if_possible(classifier, train.scaled(scaler), setup.seed)
-    scored = scorer.score(scaler.transform(rows))
-    return scored.select(ROW_KEY, LABEL, "role", "score", prediction(scorer).alias("prediction"))
+    scored = scorer.score(scaler.transform(matrix.vectors(ROLE)))
+    return scored.select(ROW_KEY, LABEL, ROLE, "score", prediction(scorer).alias("prediction"))
 
 
 def logistic_regression(
@@ -114,7 +113,7 @@ def logistic_coefficients(
     matrix = read_matrix(spark, data_dir, replace(setup, features=replace(setup.features, categories=())))
     terms = [*(name for name, _ in matrix.encoder.names), "intercept"]
     odds_ratios = [None] * len(terms)
-    train = Sample.store(matrix.vectors().where(F.col(LABEL).isin(0, 1)), matrix.width)
+    train = matrix.sample(F.col(LABEL).isin(0, 1))
     if train.has_both_classes:
         scaler = VectorScaler.fit(matrix.vectors())
         model = classifier.fit(train.scaled(scaler), setup.seed).estimate
@@ -124,8 +123,7 @@ def logistic_coefficients(
 
 
 def _segmenter(matrix: Matrix, segments: int) -> Segmenter:
-    sample = Sample.store(matrix.vectors(), matrix.width)
-    return Segmenter.fit(sample, matrix.encoder.position("limite"), segments, matrix.setup.seed)
+    return Segmenter.fit(matrix.sample(F.lit(True)), matrix.encoder.position("limite"), segments, matrix.setup.seed)
 
 
 def kmeans_segments(

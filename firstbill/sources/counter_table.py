@@ -5,6 +5,7 @@ version file. That file says which folder holds each day, and which batches are
 see the table as it was, and a load that stopped half way has changed nothing. One writer at a time is assumed.
 """
 
+import logging
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
@@ -16,6 +17,8 @@ from firstbill.operators.upsert import additive_upsert
 from firstbill.sources import files, schemas
 from firstbill.sources.tables import constant_table, table_path, write_table
 
+log = logging.getLogger(__name__)
+
 SCHEMA = schemas.INTAKE_TABLES["base_captacao"]
 DAY = "dt_carga"
 KEYS = ("loja_id", DAY)
@@ -65,7 +68,8 @@ class CounterTable:
 
         load = uuid4().hex
         staged = write_table(counts, self._staging, load)
-        days = [row[DAY].isoformat() for row in staged.select(DAY).distinct().collect()]
+        days = dict(staged.groupBy(F.col(DAY).cast("string")).count().collect())
+        log.info("staged %d store-days", sum(days.values()))
         rows = self._read_days(version, days)
         if days:
             rows = additive_upsert(rows, staged, KEYS, COUNTER, version.last_id)
@@ -100,3 +104,4 @@ class CounterTable:
         )
         path = files.join(self._versions, f"{version.number:010d}.json")
         files.publish_json(self._spark, path, asdict(version))
+        log.info("published version %d of the counters, with %d days rewritten", version.number, len(last_id_of_day))

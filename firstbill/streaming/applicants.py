@@ -48,52 +48,51 @@ def closed_first_proposals(feed: DataFrame, rules: IntakeRules, grace: timedelta
     )
 
 
-def tick(spark: SparkSession, folder: str, now: datetime) -> None:
-    """Tell the stream that writes to ``folder`` that everything which arrived before ``now`` has landed.
+def tick(spark: SparkSession, output_dir: str, stream: str, now: datetime) -> None:
+    """Tell a stream, after it has caught up, that nothing more will arrive from before ``now``.
 
     Nothing arrives while the stores are shut, so a scheduler calls this to close the day's last hour.
     """
-    spark.range(1, numPartitions=1).select(local_time(now).alias(ARRIVAL)).write.mode("append").parquet(
-        files.join(folder, "clock")
-    )
+    reading = spark.range(1, numPartitions=1).select(local_time(now).alias(ARRIVAL))
+    reading.write.mode("append").parquet(files.join(output_dir, "clock", stream))
 
 
 @dataclass(frozen=True)
-class HourlyCounts:
-    """The stream of closed hours' counts per store."""
+class _HourlyCounts:
+    """A named stream of closed hours' counts per store."""
 
     spark: SparkSession
     data_dir: str
     folder: str
+    name: str
     rules: IntakeRules
     grace: timedelta
     files_per_batch: int | None
 
-    def deliver(self, name: str, sink: Callable[[DataFrame, int], None], close: bool, every: timedelta | None) -> None:
-        """Run the stream into ``sink``. With ``close``, the feed ends with what has landed."""
+    def _feed(self) -> DataFrame:
+        clock = files.join(self.folder, "clock", self.name)
+        files.make_folder(self.spark, clock)
+        ticks = self.spark.readStream.schema(f"{ARRIVAL} timestamp_ntz").parquet(clock)
+        return union_all([stream_table(self.spark, self.data_dir, "propostas", self.files_per_batch), ticks])
+
+    def deliver(self, sink: Callable[[DataFrame, int], None], close: bool, every: timedelta | None) -> None:
+        """Run the stream into ``sink``. With ``close``, the feed ends for good with what has landed."""
         if self.spark.conf.get("spark.sql.streaming.multipleWatermarkPolicy") != "min":
             raise RuntimeError("spark.sql.streaming.multipleWatermarkPolicy must be min")
-        clock = files.join(self.folder, "clock")
-        files.make_folder(self.spark, clock)
-        feed = union_all(
-            [
-                stream_table(self.spark, self.data_dir, "propostas", self.files_per_batch),
-                self.spark.readStream.schema(f"{ARRIVAL} timestamp_ntz").parquet(clock),
-            ]
-        )
 
         def count(first_proposals: DataFrame, batch_id: int) -> None:
             # The batch is computed exactly once and in full, since computing it is what commits the state.
             per_code = materialize(applicants.count_by_code(first_proposals.dropna(subset=HOUR)))
-            sink(applicants.credit_stores(per_code, read_routes(self.spark, self.data_dir, self.rules)), batch_id)
+            if not per_code.isEmpty():
+                sink(applicants.credit_stores(per_code, read_routes(self.spark, self.data_dir, self.rules)), batch_id)
 
-        writer = closed_first_proposals(feed, self.rules, self.grace).writeStream.foreachBatch(count)
+        writer = closed_first_proposals(self._feed(), self.rules, self.grace).writeStream.foreachBatch(count)
         if close and not every:
             if self.files_per_batch:
                 # The closing tick must not overtake a backlog that takes several batches.
-                run(writer, self.folder, name)
-            tick(self.spark, self.folder, END_OF_FEED)
-        run(writer, self.folder, name, every)
+                run(writer, self.folder, self.name)
+            tick(self.spark, self.folder, self.name, END_OF_FEED)
+        run(writer, self.folder, self.name, every)
 
 
 def stream_hourly_applicants(
@@ -103,19 +102,20 @@ def stream_hourly_applicants(
     output_dir: str | None = None,
     grace: timedelta = GRACE,
     files_per_batch: int | None = None,
-    close: bool = True,
+    close: bool = False,
     every: timedelta | None = None,
     rules: IntakeRules = RULES,
 ) -> DataFrame:
     """Count distinct applicants per store and hour from a live feed, leaving out late proposals.
 
-    By default the feed ends with what has landed, and its last hours are closed. Turn ``close`` off to resume
-    later in the same output folder, or give ``every`` to keep running.
+    Handles what has landed, or keeps running with ``every``. The next run in the same ``output_dir`` resumes
+    with the hours that were still open. With ``close``, or without a folder to resume in, the feed has ended
+    and its last hours are counted too.
     """
     folder = output_folder(spark, output_dir, "stream_hourly_applicants")
     path = table_path(folder, "hourly_applicants")
-    stream = HourlyCounts(spark, data_dir, folder, rules, grace, files_per_batch)
-    stream.deliver("hourly_applicants", lambda counts, batch_id: write_batch(counts, path, batch_id), close, every)
+    stream = _HourlyCounts(spark, data_dir, folder, "hourly_applicants", rules, grace, files_per_batch)
+    stream.deliver(lambda counts, batch_id: write_batch(counts, path, batch_id), close or not output_dir, every)
     return read_batches(spark, path, f"{HOUR} timestamp_ntz, loja_id bigint, applicants bigint")
 
 
@@ -126,16 +126,16 @@ def stream_daily_counters(
     output_dir: str | None = None,
     grace: timedelta = GRACE,
     files_per_batch: int | None = None,
-    close: bool = True,
+    close: bool = False,
     every: timedelta | None = None,
     rules: IntakeRules = RULES,
 ) -> DataFrame:
     """Keep the daily counters up to date from a live feed, adding each hour exactly once as it closes.
 
-    ``close`` and ``every`` work as for the hourly counts. Returns the counter table.
+    Resuming, ``close`` and ``every`` work as for the hourly counts. Returns the counter table.
     """
     folder = output_folder(spark, output_dir, "stream_daily_counters")
     counters = open_counters(spark, data_dir, folder)
-    stream = HourlyCounts(spark, data_dir, folder, rules, grace, files_per_batch)
-    stream.deliver("daily_counters", lambda counts, _: add_new_hours(counters, counts), close, every)
+    stream = _HourlyCounts(spark, data_dir, folder, "daily_counters", rules, grace, files_per_batch)
+    stream.deliver(lambda counts, _: add_new_hours(counters, counts), close or not output_dir, every)
     return counters.read()

@@ -33,6 +33,10 @@ def test_an_extreme_income_takes_the_unknown_ones_over_the_cap(spark):
     assert fitted(spark, (0, 0, "99000", 1.0), (0, 0, "1000", 100.0), (0, 0, None, 1.0)) == (50000.0, 100.0, 1)
 
 
+def test_a_constant_column_is_filled_with_that_very_constant(spark):
+    assert fitted(spark, *[(0, 0, "1199,99", 0.1)] * 30) == (1199.99, 0.1, 30)
+
+
 def test_a_mean_of_nothing_fills_nothing(spark):
     assert fitted(spark, (0, 0, None, 1.0)) == (None, None, 0)
 

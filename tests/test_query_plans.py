@@ -1,14 +1,27 @@
 """Properties of the physical plans that large tables depend on."""
 
 import re
+from dataclasses import replace
 from datetime import date
 
 import pytest
 
 from firstbill.cli import jobs
 from firstbill.operators import cohorts
+from firstbill.operators.frames import broadcast_if_small, spread
 from firstbill.plans.cohorts import card_database
-from tests.comparison import physical_plan
+from firstbill.sources.tables import read_table, write_table
+from tests.comparison import assert_meets_specification, physical_plan
+
+COHORT_RULES = (date(2018, 11, 24), date(2017, 1, 1), 90)
+UNSCALABLE = "Broadcast|Cartesian|Python|Arrow|Window|SinglePartition"
+
+
+@pytest.fixture
+def no_automatic_broadcast(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 @pytest.fixture
@@ -21,20 +34,32 @@ def operators(plan_text: str) -> list[str]:
 
 
 def test_cohort_filters_reach_the_scans(spark, small_data, capsys):
-    cohort = cohorts.defaulters(card_database(spark, small_data), date(2018, 11, 24), date(2017, 1, 1), 90)
+    cohort = cohorts.defaulters(card_database(spark, small_data), *COHORT_RULES)
     pushed = " ".join(re.findall(r"PushedFilters: .*", physical_plan(cohort, capsys)))
     assert "GreaterThanOrEqual(datacadastro,2017-01-01)" in pushed
     assert "LessThan(datainicioatraso,2018-08-26)" in pushed
     assert "EqualTo(status,N)" in pushed
 
 
-@pytest.mark.parametrize("name", ["cohort_assignment", "applicants_per_store", "intake_funnel", "proposal_details"])
-def test_joins_need_no_broadcast_and_no_python(spark, plan, name):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        assert not re.search("Broadcast|Cartesian|Python|Arrow|Window|SinglePartition", plan(name))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+@pytest.mark.parametrize("name", ["holder_collections", "applicants_per_store", "intake_funnel", "proposal_details"])
+def test_joins_need_no_broadcast_and_no_python(no_automatic_broadcast, plan, name):
+    assert not re.search(UNSCALABLE, plan(name))
+
+
+def test_code_lists_are_broadcast_only_within_the_bound(spark, no_automatic_broadcast, plan, small_data, capsys):
+    assert operators(plan("cohort_assignment")).count("BroadcastHashJoin") == 6
+
+    too_large = broadcast_if_small(read_table(spark, small_data, "t_dominio"), max_bytes=1000)
+    assigned = cohorts.assignments(replace(card_database(spark, small_data), code_lists=too_large), *COHORT_RULES)
+    assert not re.search(UNSCALABLE, physical_plan(assigned, capsys))
+    assert_meets_specification(assigned.select("idtitular", "outcome"), "cohort_assignment", small_data)
+
+
+def test_only_a_table_of_few_files_is_spread(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    many = write_table(spark.range(1000, numPartitions=cores), str(tmp_path), "many")
+    assert spread(many, "id") is many
+    assert spread(write_table(many.coalesce(1), str(tmp_path), "one"), "id").rdd.getNumPartitions() == cores
 
 
 @pytest.mark.parametrize("name", ["clean_features", "feature_matrix", "downsample_majority", "iqr_outliers"])
