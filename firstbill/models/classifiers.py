@@ -8,13 +8,7 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import (
-    GBTClassifier,
-    LinearSVC,
-    LinearSVCModel,
-    LogisticRegression,
-    MultilayerPerceptronClassifier,
-)
+from pyspark.ml.classification import GBTClassifier, LinearSVC, LinearSVCModel, MultilayerPerceptronClassifier
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
@@ -94,16 +88,6 @@ def l2_penalty(cost: float, rows: int) -> dict:
     return {"regParam": 1 / (cost * rows), "standardization": False}
 
 
-@dataclass(frozen=True)
-class Logistic:
-    """Run until the loss stops moving, so that separate runs agree on every score."""
-
-    cost: float = 10.0
-
-    def fit(self, train: Sample, seed: int) -> MllibScorer:
-        return MllibScorer.fit(train, LogisticRegression(maxIter=1000, tol=1e-10, **l2_penalty(self.cost, train.size)))
-
-
 @dataclass(frozen=True)
 class LinearSvm:
     cost: float = 10.0

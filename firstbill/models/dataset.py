@@ -101,9 +101,10 @@ class Matrix:
         role = modelling_role(self.cleaned, ROW_KEY, LABEL, balance, self.setup.test_share, self.setup.seed)
         return replace(self, cleaned=self.cleaned.withColumn(ROLE, role))
 
-    def sample(self, condition: Column) -> Sample:
+    def sample(self, condition: Column, *extra_columns: str) -> Sample:
         """Rows are chosen before they are encoded, since no filter moves past MLlib's vector assembler."""
-        return Sample.store(self.encoder.transform(self.cleaned.where(condition), [ROW_KEY, LABEL]), self.width)
+        chosen = self.cleaned.where(condition)
+        return Sample.store(self.encoder.transform(chosen, [ROW_KEY, LABEL, *extra_columns]), self.width)
 
     def holdout(self, balance: bool = True) -> Holdout:
         roles = [F.col(ROLE) == TRAIN, F.col(ROLE) == TEST]

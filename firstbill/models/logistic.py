@@ -1,0 +1,79 @@
+"""Logistic regression with a ridge penalty, solved to convergence so that separate runs agree on every score."""
+
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from firstbill.models.classifiers import MllibScorer, l2_penalty
+from firstbill.models.dataset import Sample
+from firstbill.operators.encoding import FEATURES, with_width
+from firstbill.operators.frames import union_all
+from firstbill.operators.scaling import VectorScaler
+from firstbill.sources.schemas import LABEL
+
+# Newton's method shuffles a matrix of the features' number squared per task and pass.
+MAX_NEWTON_FEATURES = 1000
+_MAX_NEWTON_STEPS = 40
+
+# The feature value of a penalty row. The smaller it is, the more exactly quadratic is the row's log loss.
+_NUDGE = 1e-4
+
+
+def _penalty_rows(spark: SparkSession, width: int, cost: float) -> DataFrame:
+    """The ridge penalty as data (Greenland, 2007): per feature a heavy row, half payer and half defaulter.
+
+    Its log loss is least at a weight of zero and grows by the squared weight over twice ``cost``.
+    """
+    feature_no = F.col("id").alias("id", metadata={"ml_attr": {"type": "nominal", "num_vals": width + 1}})
+    numbers = spark.range(width, numPartitions=1).select(feature_no)
+    units = OneHotEncoder(inputCol="id", outputCol=FEATURES).fit(numbers).transform(numbers)
+    rows = VectorScaler([_NUDGE] * width, []).transform(units)
+    return rows.withColumns({LABEL: F.lit(0.5), "_constant": F.lit(0.0), "_weight": F.lit(4 / (cost * _NUDGE**2))})
+
+
+@dataclass(frozen=True)
+class Logistic:
+    """Minimises half the squared weights plus ``cost`` times the summed log loss; the intercept is free.
+
+    Rare category levels cost L-BFGS hundreds of passes over the rows, where Newton's method needs about a
+    dozen. MLlib's Newton solver rescales its own penalty at every step, so it is given penalty rows instead.
+    L-BFGS takes over for wide vectors, and if Newton's steps don't settle.
+    """
+
+    cost: float = 10.0
+    max_newton_features: int = MAX_NEWTON_FEATURES
+
+    def fit(self, train: Sample, seed: int) -> MllibScorer:
+        if train.width <= self.max_newton_features:
+            scorer = self._fit_by_newton(train)
+            if scorer.estimate.summary.numIterations < _MAX_NEWTON_STEPS:
+                return scorer
+        return MllibScorer.fit(train, LogisticRegression(maxIter=1000, tol=1e-11, **l2_penalty(self.cost, train.size)))
+
+    def _fit_by_newton(self, train: Sample) -> MllibScorer:
+        constant = SQLTransformer(statement="SELECT *, 1.0D AS _constant, 1.0D AS _weight FROM __THIS__")
+        assembler = VectorAssembler(inputCols=[FEATURES, "_constant"], outputCol="_terms")
+        rows = [constant.transform(train.rows), _penalty_rows(train.rows.sparkSession, train.width, self.cost)]
+        newton = GeneralizedLinearRegression(
+            featuresCol="_terms",
+            labelCol=LABEL,
+            weightCol="_weight",
+            family="binomial",
+            fitIntercept=False,
+            maxIter=_MAX_NEWTON_STEPS,
+        )
+        fitted = newton.fit(assembler.transform(with_width(union_all(rows), train.width)))
+        return MllibScorer(PipelineModel([constant, assembler, fitted]))
+
+
+def weights_and_intercept(scorer: MllibScorer) -> tuple[np.ndarray, float]:
+    """The coefficients of a fitted logistic regression, whichever way it was solved."""
+    model = scorer.estimate
+    weights = model.coefficients.toArray()
+    return (weights, model.intercept) if model.getFitIntercept() else (weights[:-1], weights[-1])

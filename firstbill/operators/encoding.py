@@ -93,8 +93,12 @@ class Encoder:
             rows = CountVectorizerModel.from_vocabulary(vocabulary, "_tokens", "_indicators").transform(rows)
             parts.append("_indicators")
         vectors = VectorAssembler(inputCols=parts, outputCol=FEATURES).transform(rows).select(*keep, FEATURES)
-        # The assembler's description of each feature would travel with every task of every training pass.
-        return vectors.withMetadata(FEATURES, {"ml_attr": {"num_attrs": len(self.features)}})
+        return with_width(vectors, len(self.features))
+
+
+def with_width(df: DataFrame, width: int) -> DataFrame:
+    """Tell MLlib the vectors' size and no more. A description of each feature would travel with every task."""
+    return df.withMetadata(FEATURES, {"ml_attr": {"num_attrs": width}})
 
 
 def feature_table(spark: SparkSession, features: Sequence[Feature]) -> DataFrame:

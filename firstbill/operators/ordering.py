@@ -16,13 +16,13 @@ from firstbill.sources.workspace import materialize
 
 
 def range_cuts(df: DataFrame, key: str) -> list[float]:
-    """Values that cut a numeric column into one range per shuffle partition.
+    """Values that cut a numeric column into several ranges per shuffle partition, so that hashing evens out.
 
     They are estimates, and only the balance of the work depends on them.
     """
-    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = max(64, 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     shares = [step / ranges for step in range(1, ranges + 1)]
-    return df.select(F.col(key).cast("double")).approxQuantile(key, shares, 0.25 / ranges)
+    return df.select(F.col(key).cast("double")).approxQuantile(key, shares, 0.5 / ranges)
 
 
 def with_running_totals(

@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstbill.functions.numbers import estimate_distinct, nan_as_null
-from firstbill.operators.frames import named, per_value, summary_rows
+from firstbill.operators.frames import long_form, named, per_value, summary_rows, union_all
 from firstbill.sources.tables import constant_table
 
 COLUMN = "column_name"
-INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
+LARGEST_INTEGERS = {"tinyint": 2**7 - 1, "smallint": 2**15 - 1, "int": 2**31 - 1, "bigint": 2**63 - 1}
 
 
 def value_counts(df: DataFrame, columns: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:
@@ -24,7 +24,7 @@ def value_counts(df: DataFrame, columns: Mapping[str, Column], by: Sequence[str]
     if by:
         return counts
     nothing = constant_table(df.sparkSession, [(name, 0) for name in columns], f"{COLUMN} string, n bigint")
-    return counts.unionByName(nothing, allowMissingColumns=True)
+    return union_all([counts, nothing])
 
 
 def level_summary(counts: DataFrame) -> DataFrame:
@@ -85,15 +85,15 @@ def fill_counts(df: DataFrame) -> DataFrame:
 
 def counts_by_class(df: DataFrame, label: str, conditions: Mapping[str, Column], name: str) -> DataFrame:
     """Per named condition, the payers and the defaulters who meet it."""
-    per_class = df.groupBy(F.col(label).alias("_class")).agg(
-        *named({key: F.count_if(condition) for key, condition in conditions.items()})
-    )
-
-    def total(key: str, value: int) -> Column:
-        return F.zeroifnull(F.max(F.when(F.col("_class") == value, F.col(key))))
-
-    totals = {key: {"n_payers": total(key, 0), "n_defaulters": total(key, 1)} for key in conditions}
-    return summary_rows(per_class, name, totals)
+    per_class = df.groupBy(label).agg(*named({key: F.count_if(met) for key, met in conditions.items()}))
+    # The extra row keeps every condition in the report of an empty table.
+    rows = union_all([per_class, constant_table(df.sparkSession, [(None,)], f"{label} int")])
+    counts = long_form(rows, {key: F.col(key) for key in conditions}, [label])
+    totals = {
+        column: F.zeroifnull(F.sum(F.when(F.col(label) == value, F.col("value"))))
+        for column, value in (("n_payers", 0), ("n_defaulters", 1))
+    }
+    return counts.groupBy(F.col(COLUMN).alias(name)).agg(*named(totals))
 
 
 def rates_by_level(df: DataFrame, columns: Mapping[str, Column], label: str, missing: str) -> DataFrame:
@@ -113,21 +113,20 @@ def distinct_estimates(df: DataFrame, names: Sequence[str]) -> DataFrame:
 def integer_ranges(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per numeric column: its range, and the narrowest integer type that holds every value, if any."""
 
-    def figures(name: str) -> dict[str, Column]:
+    def extremes(name: str) -> dict[str, Column]:
         value = nan_as_null(df, name)
         low, high = F.min(value), F.max(value)
-        all_whole = F.coalesce(F.bool_and(value % 1 == 0), F.lit(False))
-        # The upper bound is exclusive because a double can hold 2**63 but not 2**63 - 1.
-        bounds = {kind: F.lit(Decimal(2 ** (bits - 1))) for kind, bits in INTEGER_BITS.items()}
-        fitting = [F.when(all_whole & (low >= -bound) & (high < bound), kind) for kind, bound in bounds.items()]
-        return {
-            "minimum": low.cast("double"),
-            "maximum": high.cast("double"),
-            "all_whole": all_whole,
-            "new_type": F.coalesce(*fitting, F.lit("unchanged")),
-        }
-
-    return summary_rows(df, COLUMN, {name: figures(name) for name in names})
+        # The double 2**63 would pass for a bigint, so the upper end is compared as a decimal.
+        exact = {"low": low.try_cast("bigint"), "high": high.try_cast("decimal(20,0)")}
+        whole = F.bool_and(value % 1 == 0)
+        return {"minimum": low.cast("double"), "maximum": high.cast("double"), "all_whole": whole, **exact}
+
+    ranges = summary_rows(df, COLUMN, {name: extremes(name) for name in names}).fillna(False, "all_whole")
+    fitting = [
+        F.when(F.col("all_whole") & (F.col("low") >= -largest - 1) & (F.col("high") <= largest), kind)
+        for kind, largest in LARGEST_INTEGERS.items()
+    ]
+    return ranges.withColumn("new_type", F.coalesce(*fitting, F.lit("unchanged"))).drop("low", "high")
 
 
 def narrowed(df: DataFrame, ranges: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from firstbill.operators.correlation import numeric_correlations
 from firstbill.operators.frames import named
 from firstbill.operators.recipe import MISSING, Recipe
 from firstbill.operators.roles import ColumnRoles, as_text, columns_of_type
-from firstbill.sources import files
 from firstbill.sources.delimited import write_delimited
 from firstbill.sources.schemas import LABEL, ROW_KEY
 from firstbill.sources.tables import read_analysis_table, write_table
@@ -48,7 +47,7 @@ def clean_features(
     raw = read_analysis_table(spark, data_dir)
     cleaned = Cleaner.fit(raw, recipe).transform(raw)
     folder = output_folder(spark, output_dir, "clean_features")
-    write_delimited(cleaned, files.join(folder, "cleaned.csv"))
+    write_delimited(cleaned, folder, "cleaned")
     issues = write_table(cleaning.issues(raw, recipe), folder, "cleaning_issues")
     for issue, column, rows in issues.groupBy("issue", profiling.COLUMN).agg(F.sum("n")).collect():
         log.info("%s in %s: %d rows", issue, column, rows)

@@ -100,7 +100,7 @@ def labelled_base(
     )
     folder = output_folder(spark, output_dir, "labelled_base")
     stored = write_table(rows, folder, "labelled_base")
-    write_delimited(stored, files.join(folder, "labelled_base.csv"))
+    write_delimited(stored, folder, "labelled_base")
     return stored
 
 
@@ -148,6 +148,8 @@ def source_table_export(
 ) -> DataFrame:
     """Copy the card tables whose name matches a wildcard pattern, and count what each copy holds."""
     folder = files.join(output_folder(spark, output_dir, "source_table_export"), "copies")
+    if files.qualified(spark, folder) == files.qualified(spark, data_dir):
+        raise ValueError(f"the copies would replace their own source in {data_dir}")
 
     def copy(name: str) -> DataFrame:
         stored = write_table(spark.read.parquet(table_path(data_dir, name)), folder, name)

@@ -12,7 +12,6 @@ from firstbill.models.classifiers import (
     Classifier,
     Forest,
     LinearSvm,
-    Logistic,
     Network,
     Tree,
     fit_if_possible,
@@ -21,6 +20,7 @@ from firstbill.models.classifiers import (
 from firstbill.models.comparison import evaluate, fit_all
 from firstbill.models.dataset import ROLE, Matrix, Setup
 from firstbill.models.kernel import RadialSvm
+from firstbill.models.logistic import Logistic, weights_and_intercept
 from firstbill.models.scorecard import Scorecard
 from firstbill.models.segments import SEGMENT, SEGMENTS, Segmenter
 from firstbill.models.selection import MIN_IMPORTANCE, Selector, Shortlist
@@ -116,31 +116,30 @@ def logistic_coefficients(
     train = matrix.sample(F.col(LABEL).isin(0, 1))
     if train.has_both_classes:
         scaler = VectorScaler.fit(matrix.vectors())
-        model = classifier.fit(train.scaled(scaler), setup.seed).estimate
-        at_mean = model.intercept + model.coefficients.dot(scaler.scaled_means)
-        odds_ratios = map(math.exp, [*model.coefficients.toArray(), at_mean])
+        weights, intercept = weights_and_intercept(classifier.fit(train.scaled(scaler), setup.seed))
+        odds_ratios = map(math.exp, [*weights, intercept + weights @ scaler.scaled_means])
     return constant_table(spark, zip(terms, odds_ratios), "term string, odds_ratio double")
 
 
-def _segmenter(matrix: Matrix, segments: int) -> Segmenter:
-    return Segmenter.fit(matrix.sample(F.lit(True)), matrix.encoder.position("limite"), segments, matrix.setup.seed)
+def _segmented(matrix: Matrix, segments: int, *extra_columns: str) -> DataFrame:
+    """All cleaned rows with their segment, and their distance to its mean."""
+    everyone = matrix.sample(F.lit(True), *extra_columns)
+    segmenter = Segmenter.fit(everyone, matrix.encoder.position("limite"), segments, matrix.setup.seed)
+    return segmenter.transform(everyone.rows).withColumn("distance", segmenter.distance())
 
 
 def kmeans_segments(
     spark: SparkSession, data_dir: str, *, segments: int = SEGMENTS, setup: Setup = SETUP
 ) -> DataFrame:
     """Group the cleaned customers by k-means, lettered from the lowest mean credit limit up."""
-    matrix = read_matrix(spark, data_dir, setup)
-    segmenter = _segmenter(matrix, segments)
-    return segmenter.transform(matrix.vectors()).select(ROW_KEY, LABEL, SEGMENT, segmenter.distance().alias("distance"))
+    return _segmented(read_matrix(spark, data_dir, setup), segments).select(ROW_KEY, LABEL, SEGMENT, "distance")
 
 
 def segment_profile(
     spark: SparkSession, data_dir: str, *, segments: int = SEGMENTS, setup: Setup = SETUP
 ) -> DataFrame:
     """Describe each segment: its size, default rate, mean limit and score, and its spread of postal areas."""
-    matrix = read_matrix(spark, data_dir, setup)
-    customers = _segmenter(matrix, segments).transform(matrix.vectors("limite", "score_bv", "cep3"))
+    customers = _segmented(read_matrix(spark, data_dir, setup), segments, "limite", "score_bv", "cep3")
     by_area = materialize(
         customers.groupBy(SEGMENT, F.col("cep3").cast("double").alias("value")).agg(
             F.count("*").alias("n"),
@@ -206,7 +205,9 @@ def train_default_models(
     results = union_all(concurrently(spark, lambda contest: evaluate(*contest), contests))
 
     folder = output_folder(spark, output_dir, "train_default_models")
-    leaderboard = write_table(metrics.with_place(results.select(*RESULT_COLUMNS), "accuracy"), folder, "leaderboard")
+    # Without test rows no model is ahead of another.
+    ranked = metrics.with_place(results.select(*RESULT_COLUMNS), "accuracy").fillna(1, "place")
+    leaderboard = write_table(ranked, folder, "leaderboard")
     write_table(metrics.class_report(leaderboard, ["model"]), folder, "class_report")
     write_table(shortlist.selector.report(spark, shortlist.names), folder, "feature_importances")
     return leaderboard

@@ -155,7 +155,7 @@ def iqr_outliers(
 def outlier_profile(
     spark: SparkSession, data_dir: str, *, columns: tuple[str, ...] = CAPPED_MEASURES, reach: float = WHISKER_REACH
 ) -> DataFrame:
-    """Describe the outliers per class, to judge whether they are errors or real customers."""
+    """Describe the outliers per class, to tell whether they are errors or real customers."""
     raw = read_analysis_table(spark, data_dir)
     counts = materialize(value_counts(raw, ROLES.measures(raw, columns), [LABEL]))
     return distribution.describe_outliers(counts, LABEL, (50, 90, 99), reach).select(
@@ -196,7 +196,7 @@ def approx_percentiles(
     data_dir: str,
     *,
     percents: tuple[int, ...] = TAIL_PERCENTS,
-    rank_error: float = 0.0005,
+    rank_error: float = 0.0002,
     roles: ColumnRoles = ROLES,
 ) -> DataFrame:
     """Estimate the percentiles of every measure, for tables on which exact ones cost too much."""

@@ -1,5 +1,6 @@
 WITH batch AS (
-    SELECT loja_id, hour_start::DATE AS dt_carga, sum(applicants)::BIGINT AS n, TIMESTAMP '2018-11-24 23:30:00' AS loaded
+    SELECT loja_id, hour_start::DATE AS dt_carga, sum(applicants)::BIGINT AS n,
+           TIMESTAMP '2018-11-24 23:30:00' AS loaded
     FROM {{applicants_per_store}}
     GROUP BY loja_id, dt_carga
 )

@@ -4,7 +4,7 @@ FROM {{numeric_features}} UNPIVOT (value FOR column_name IN (COLUMNS(* EXCLUDE l
 UNION ALL
 SELECT linha, column_name, level, 1
 FROM (
-    SELECT linha,
-           COLUMNS('^(sexo|estadocivil|moradia|ocupacao|possuiveiculo|cep3|(flx|rgr|gtwr_00|gtwr_0182_existe|nome_igual).*)$')
+    SELECT linha, sexo, estadocivil, moradia, ocupacao, possuiveiculo, cep3,
+           COLUMNS('^(flx|rgr|gtwr_00|gtwr_0182_existe|nome_igual)')
     FROM {{clean_features}}
 ) UNPIVOT (level FOR column_name IN (COLUMNS(* EXCLUDE linha)))

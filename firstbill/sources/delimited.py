@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from firstbill.sources import files
+
 # Quotes are doubled, and blanks and line breaks inside values are kept, so values survive the trip.
 _DIALECT = {
     "sep": ";",
@@ -22,18 +24,22 @@ _LINE_END = "\n"
 MISSING_TOKENS = ("NA", "N/A", "#N/A", "NULL", "null", "NaN", "nan")
 
 
-def write_delimited(df: DataFrame, path: str) -> None:
-    """Write a folder of text files, replacing an earlier run's."""
+def write_delimited(df: DataFrame, output_dir: str, name: str) -> str:
+    """Write ``df`` as the text files of a named export, replacing an earlier run's, and return their folder."""
+    path = files.join(output_dir, f"{name}.csv")
     df.write.mode("overwrite").options(**_DIALECT).csv(path, lineSep=_LINE_END)
+    return path
 
 
-def write_delimited_partitions(df: DataFrame, path: str, partition: str) -> None:
-    """Write one subfolder per value of ``partition``. Only the values in ``df`` are replaced.
+def write_delimited_partitions(df: DataFrame, output_dir: str, name: str, partition: str) -> str:
+    """Write a named export with one subfolder per value of ``partition``. Only the values in ``df`` are replaced.
 
     Rebalancing gives a quiet partition one file and spreads a busy one over many tasks.
     """
+    path = files.join(output_dir, f"{name}.csv")
     writer = df.hint("rebalance", partition).write.mode("overwrite").partitionBy(partition)
     writer.options(partitionOverwriteMode="dynamic", **_DIALECT).csv(path, lineSep=_LINE_END)
+    return path
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:
@@ -54,9 +60,7 @@ def import_delimited(
     """
     layout = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     text = _reader(spark).csv(path, ", ".join(f"`{name}` string" for name in layout.names))
-    return text.select(
-        *(
-            F.when(~F.col(field.name).isin(*missing), F.col(field.name)).cast(field.dataType).alias(field.name)
-            for field in layout
-        )
-    )
+    # One rule for all fields keeps the generated code small enough to be compiled, however wide the file.
+    fields = F.transform(F.array(*text.columns), lambda value: F.when(~value.isin(*missing), value))
+    typed = (F.get("fields", number).cast(field.dataType).alias(field.name) for number, field in enumerate(layout))
+    return text.select(fields.alias("fields")).select(*typed)

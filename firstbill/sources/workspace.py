@@ -50,4 +50,4 @@ def ship_package(spark: SparkSession) -> None:
                 archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
         path = files.join(output_folder(spark, None, "package"), _ARCHIVE)
         files.publish(spark, path, content.getvalue())
-        spark.sparkContext.addPyFile(path)
+        spark.sparkContext.addPyFile(files.qualified(spark, path))

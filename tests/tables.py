@@ -42,7 +42,7 @@ HOT_KEYS = {
 
 ODD_TEXTS = [
     *("", " ", "\t", " padded ", "NA", "MISSING", "a=b", 'quote " and ; semicolon', "back\\slash\\", "#"),
-    *("line\nbreak", "windows\r\nbreak", "return\r", "Ç", "￮", "\U0001f600", "12\n", "-0", "1e3", "٣"),
+    *("line\nbreak", "windows\r\nbreak", "return\r", "Ç", "\uffee", "\U0001f600", "12\n", "-0", "1e3", "٣"),
     *("04/11/2018 00:30:00.000", "05/11/2018 24:00:00.000", "05/11/2018 10:00:00.000\n", "01/01/0000"),
     *("05/11/2030 10:00:00.000", "01/01/0001 10:00:00.000", "10/10/1582", "29/02/00", "29/02/1900"),
 ]

@@ -72,7 +72,7 @@ def test_tied_modes_go_to_the_smallest_number_or_text(spark):
 
 
 def test_levels_are_in_code_point_order_and_unseen_ones_set_nothing(spark):
-    levels = ["", "B", "a", "￮", "\U0001f600"]
+    levels = ["", "B", "a", "\uffee", "\U0001f600"]
     table = frame(spark, "x int, c string", [(0, None), *((2, level) for level in reversed(levels))])
     encoder = Encoder.fit(table, FeatureSet(("x",), ("c",)))
     assert encoder.features == [("x", None, 5), *(("c", level, 1) for level in levels)]

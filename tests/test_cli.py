@@ -18,7 +18,8 @@ def test_options_reach_the_job_and_steps_are_logged(spark, tmp_path, caplog):
     data = tables.write_tables(tmp_path / "data", api_respostas=as_responses(PROPOSALS), **LOOKUPS)
     options = ["--run-time", "2018-11-24T10:05", "--rules.policy", "CARTAO_P2", "--output-dir", str(tmp_path)]
     assert main(["hourly_intake", data, *options, "--save", str(tmp_path)]) == 0
-    assert totals(read_table(spark, str(tmp_path), "hourly_intake")) == [(10, 1, 100), (20, 1, 200), (30, 2, 300), (31, 2, 1)]
+    counters = read_table(spark, str(tmp_path), "hourly_intake")
+    assert totals(counters) == [(10, 1, 100), (20, 1, 200), (30, 2, 300), (31, 2, 1)]
     assert "found 4 proposals in 1 hours" in caplog.text
 
 

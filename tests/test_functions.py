@@ -16,6 +16,8 @@ NAN, INF = float("nan"), float("inf")
 # Clocks in the session's zone jumped from 00:00 to 01:00 on this day.
 IN_CLOCK_GAP = datetime(2018, 11, 4, 0, 30, 15, 250000)
 
+SHAPED_LIKE_AN_INSTANT = re.compile(r"[0-3]\d/[01]\d/[0-2]\d{3} [0-2]\d:[0-6]\d:[0-6]\d\.\d{3}", re.ASCII)
+
 
 def apply(spark, function, kind, values):
     rows = frame(spark, f"position int, x {kind}", enumerate(values))
@@ -58,18 +60,14 @@ def strict_instant(written: str) -> datetime | None:
 
 
 @settings(max_examples=5, deadline=None, derandomize=True)
-@given(
-    st.lists(
-        st.from_regex(re.compile(r"[0-3]\d/[01]\d/[0-2]\d{3} [0-2]\d:[0-6]\d:[0-6]\d\.\d{3}", re.ASCII), fullmatch=True),
-        min_size=20,
-    )
-)
+@given(st.lists(st.from_regex(SHAPED_LIKE_AN_INSTANT, fullmatch=True), min_size=20))
 def test_instants_are_read_as_python_reads_them(spark, texts):
     assert apply(spark, dates.parse_instant, "string", texts) == [strict_instant(written) for written in texts]
 
 
 def test_vectors_are_read_alike_whether_dense_or_sparse(spark):
-    rows = spark.createDataFrame([(Vectors.dense(0, 3000.1, 0, -4),), (Vectors.sparse(4, [1, 3], [3000.1, -4]),)], ["v"])
+    dense, sparse = Vectors.dense(0, 3000.1, 0, -4), Vectors.sparse(4, [1, 3], [3000.1, -4])
+    rows = spark.createDataFrame([(dense,), (sparse,)], ["v"])
     for entries, to_itself, to_other in rows.select(
         vectors.nonzero_entries(F.col("v")),
         vectors.distance_to(F.col("v"), np.array([0, 3000.1, 0, -4])),

@@ -75,7 +75,8 @@ def test_hourly_runs_and_the_backfill_add_each_hour_once(spark, data, tmp_path):
         counters = intake.hourly_intake(spark, data, output_dir=folder, run_time=at(10, minute))
         assert totals(counters) == [(10, 1, 101), (20, 1, 201), (30, 2, 300), (31, 2, 1)]
         assert {row.update_date for row in counters.collect()} == {at(10, 5), LONG_AGO}
-    assert subfolders(tmp_path / "proposals.csv") == subfolders(tmp_path / "rejects.parquet") == ["run_stamp=20181124_10"]
+    assert subfolders(tmp_path / "proposals.csv") == ["run_stamp=20181124_10"]
+    assert subfolders(tmp_path / "rejects.parquet") == ["run_stamp=20181124_10"]
 
     for _ in range(2):
         counters = intake.intake_backfill(spark, data, output_dir=folder)

@@ -7,11 +7,13 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from firstbill.models.classifiers import Boosting, Forest, LinearSvm, Logistic, Network, Tree
+from firstbill.models.classifiers import Boosting, Forest, LinearSvm, Network, Tree
 from firstbill.models.comparison import evaluate, fit_all
 from firstbill.models.dataset import Holdout, Setup
 from firstbill.models.kernel import Landmarks, RadialSvm
+from firstbill.models.logistic import Logistic, weights_and_intercept
 from firstbill.models.scorecard import Scorecard
+from firstbill.models.segments import Segmenter
 from firstbill.plans import cleaning, features, modelling
 from firstbill.sources.tables import read_analysis_table, read_table
 from tests import tables
@@ -63,7 +65,7 @@ def test_logistic_scores_are_those_of_the_exact_optimum(spark, large_data):
     x = x[:, x[train].std(axis=0) > 0]
     x = (x - x[train].mean(axis=0)) / x[train].std(axis=0)
     *weights, intercept = solve_logistic(x[train], scored[LABEL][train].to_numpy())
-    assert scored.score.to_numpy() == pytest.approx(1 / (1 + np.exp(-x @ weights - intercept)), abs=1e-4)
+    assert scored.score.to_numpy() == pytest.approx(1 / (1 + np.exp(-x @ weights - intercept)), abs=1e-7)
 
 
 @pytest.mark.parametrize("data", ["medium_data", "damaged_data"])
@@ -76,6 +78,14 @@ def test_odds_ratios_are_those_of_the_exact_optimum(spark, request, data):
     assert_same_rows(modelling.logistic_coefficients(spark, data_dir), expected, tolerance=1e-6)
 
 
+@pytest.mark.parametrize("max_newton_features", [0, 3])
+def test_both_logistic_solvers_reach_the_optimum_of_separable_rows(spark, max_newton_features):
+    x, _ = ring(60, seed=1)
+    x[:, 2], y = 0, (x[:, 0] > 0.3).astype(int)
+    weights, intercept = weights_and_intercept(Logistic(10, max_newton_features).fit(sample(spark, x, y), 42))
+    assert [*weights, intercept] == pytest.approx(solve_logistic(x, y), abs=1e-5)
+
+
 def test_tree_scores_are_the_shares_of_defaulters_in_its_leaves(spark, damaged_data):
     scored = modelling.decision_tree(spark, damaged_data)
     leaves = scored.where("role = 'train'").groupBy("score").avg(LABEL).collect()
@@ -117,7 +127,7 @@ def test_without_both_classes_nothing_is_learned(spark, payers_only):
     assert {row.odds_ratio for row in modelling.logistic_coefficients(spark, payers_only).collect()} == {None}
     assert {row.score for row in modelling.score_applicants(spark, payers_only).collect()} == {None}
     board = modelling.train_default_models(spark, payers_only).drop("model")
-    assert board.collect() == [(0, 0, 0, 0, 0, 0, None, None, None, None)] * 7
+    assert board.collect() == [(0, 0, 0, 0, 0, 0, None, None, None, 1)] * 7
 
 
 def test_segments_have_converged_and_their_profile_describes_them(spark, medium_data):
@@ -140,6 +150,15 @@ def test_segments_have_converged_and_their_profile_describes_them(spark, medium_
     assert expected[0][4] < expected[1][4] < expected[2][4]
 
 
+@pytest.mark.parametrize(
+    ("values", "letters"), [([7, 7], "AA"), ([9, 7, 7], "BAA"), ([0] * 200 + [1e7, 1], "A" * 200 + "CB")]
+)
+def test_segments_of_few_distinct_vectors(spark, values, letters):
+    rows = sample(spark, np.array(values, float)[:, None], np.zeros(len(values), int))
+    segmented = Segmenter.fit(rows, lettered_by=0, count=3, seed=42).transform(rows.rows).orderBy("linha")
+    assert "".join(row.segment for row in segmented.collect()) == letters
+
+
 def test_selection_writes_the_rows_with_the_important_features(spark, medium_data, tmp_path):
     report = modelling.select_features(spark, medium_data, output_dir=str(tmp_path)).toPandas()
     assert report.importance.sum() == pytest.approx(1) and (report.selected == (report.importance >= 0.01)).all()

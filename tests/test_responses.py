@@ -74,7 +74,7 @@ def test_the_last_value_of_a_variable_wins(spark):
 
 
 def test_repeats_multiply_and_the_unanswered_stay_pending(spark):
-    rows = classified(spark, landed("LISTA", *[listing(1, 2, None)] * 2) + landed("VARIAVEIS", *[listing(1, 3, None)] * 2))
+    rows = classified(spark, 2 * (landed("LISTA", listing(1, 2, None)) + landed("VARIAVEIS", listing(1, 3, None))))
     assert [row.codigooperacao for row in responses.details(rows).collect()] == [1] * 4
     assert responses.pending(rows).collect() == [(HOUR, 2, 2)]
 

@@ -10,7 +10,7 @@ from firstbill.sources.delimited import import_delimited, read_delimited, write_
 from tests import tables
 from tests.comparison import assert_same_rows
 
-AWKWARD_TEXT = st.text(alphabet='a0 ;"\\\r\n\t#,ç﻿', max_size=6)
+AWKWARD_TEXT = st.text(alphabet='a0 ;"\\\r\n\t#,ç\ufeff\x00\x1a\x85\u2028', max_size=6)
 
 
 @settings(max_examples=6, deadline=None, derandomize=True)
@@ -18,8 +18,7 @@ AWKWARD_TEXT = st.text(alphabet='a0 ;"\\\r\n\t#,ç﻿', max_size=6)
 @example([(text, text) for text in tables.ODD_TEXTS])
 def test_text_comes_back_unchanged(spark, tmp_path_factory, pairs):
     rows = tables.frame(spark, "a string, n int, b string", [(a, n, b) for n, (a, b) in enumerate(pairs)])
-    path = str(tmp_path_factory.mktemp("text") / "export")
-    write_delimited(rows, path)
+    path = write_delimited(rows, str(tmp_path_factory.mktemp("text")), "export")
     assert_same_rows(read_delimited(spark, path, rows.schema), rows.replace("", None))
 
 
