@@ -15,14 +15,17 @@ from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
 
-from firstbill.plans import cleaning, cohorts, evaluation, features, intake, modelling, profiling, tuning
+from firstbill.plans import cleaning, cohorts, evaluation, features, importing, intake, modelling, profiling, tuning
 from firstbill.session import build_session
 from firstbill.sources.tables import write_table
 from firstbill.streaming import applicants, details, scoring
 
 log = logging.getLogger("firstbill")
 
-_MODULES = (cohorts, intake, applicants, details, profiling, cleaning, features, evaluation, modelling, scoring, tuning)
+_MODULES = (
+    *(cohorts, intake, applicants, details),
+    *(importing, profiling, cleaning, features, evaluation, modelling, scoring, tuning),
+)
 
 
 def minutes(text: str) -> timedelta:

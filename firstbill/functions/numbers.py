@@ -1,4 +1,4 @@
-"""Bands, flags, missing values and estimates."""
+"""Bands, flags, means and missing values."""
 
 from collections.abc import Sequence
 
@@ -40,12 +40,3 @@ def bit_to_flag(bit: Column) -> Column:
 def mean(value: Column) -> Column:
     """Aggregate: the average, kept within the values' range so that a constant is exactly its own mean."""
     return F.least(F.greatest(F.avg(value), F.min(value)), F.max(value))
-
-
-def estimate_distinct(value: Column) -> Column:
-    """Aggregate: the number of distinct non-null values, with a standard error under 1%.
-
-    Values are hashed first, because the sketch would skip empty text.
-    """
-    sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), 14)
-    return F.least(F.hll_sketch_estimate(sketch), F.count(value))

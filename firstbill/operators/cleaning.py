@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from firstbill.functions.numbers import band, bit_to_flag, count_to_flag, finite, mean
 from firstbill.functions.text import lookup, parse_decimal_comma, postal_area, trim_blank_to_null
-from firstbill.operators.frames import named
-from firstbill.operators.profiling import COLUMN, value_counts
+from firstbill.operators.frames import COLUMN, named
+from firstbill.operators.profiling import value_counts
 from firstbill.operators.recipe import Recipe
 from firstbill.operators.roles import as_text, require_columns
 from firstbill.sources.schemas import LABEL, ROW_KEY

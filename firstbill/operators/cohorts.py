@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from firstbill.functions.dates import days_overdue
 from firstbill.functions.text import tax_id_key
 from firstbill.sources.schemas import LABEL
+from firstbill.sources.workspace import materialize
 
 HOLDER = "idtitular"
 CASE = "idclientecobranca"
@@ -238,7 +239,8 @@ def labelled(defaulted: DataFrame, good: DataFrame, variables: DataFrame) -> Dat
         .select("tax_id", "proposal.*")
     )
     customers = defaulted.withColumn(LABEL, F.lit(1)).unionByName(good.withColumn(LABEL, F.lit(0)))
-    matched = customers.withColumn("tax_id", tax_id_key(F.col("cpf"))).join(latest, "tax_id")
+    # Adaptive execution splits a tax id that many customers share only if the join doesn't sit on an aggregate.
+    matched = customers.withColumn("tax_id", tax_id_key(F.col("cpf"))).join(materialize(latest), "tax_id")
     return matched.select(*customers.columns, "codigooperacao", *declared)
 
 

@@ -13,9 +13,8 @@ from sys import float_info
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from firstbill.operators.frames import long_form, named, summary_rows
+from firstbill.operators.frames import COLUMN, long_form, named
 from firstbill.operators.ordering import with_running_totals
-from firstbill.operators.profiling import COLUMN
 from firstbill.sources.tables import constant_table
 
 WHISKER_REACH = 1.5
@@ -188,25 +187,6 @@ def describe_outliers(counts: DataFrame, label: str, percents: Sequence[float],
     return figures.where(F.col("n") > 0).withColumn("class_share", share).withColumnRenamed("n", "n_outliers")
 
 
-def estimated_percentiles(
-    df: DataFrame, measures: Mapping[str, Column], percents: Sequence[int], rank_error: float
-) -> DataFrame:
-    """Percentiles from mergeable sketches: one scan, and no values are shuffled."""
-    sketched = summary_rows(
-        df.select(*named(measures)),
-        COLUMN,
-        {
-            name: {
-                "n": F.count(name),
-                "estimates": F.percentile_approx(name, [p / 100 for p in percents], math.ceil(1 / rank_error)),
-            }
-            for name in measures
-        },
-    )
-    rows = sketched.select("*", F.posexplode(F.lit(list(percents))).alias("position", "pct"))
-    return rows.select(COLUMN, "pct", "n", F.get("estimates", F.col("position")).alias("estimate"))
-
-
 def outlying_rows(
     df: DataFrame, measures: Mapping[str, Column], keep: Sequence[str], column_fences: DataFrame
 ) -> DataFrame:

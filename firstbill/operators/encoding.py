@@ -8,8 +8,8 @@ from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstbill.operators.frames import named
-from firstbill.operators.profiling import COLUMN, value_counts
+from firstbill.operators.frames import COLUMN, named
+from firstbill.operators.profiling import value_counts
 from firstbill.operators.recipe import CATEGORY_FILLS, ORDINAL_CODES, Recipe
 from firstbill.sources.schemas import LABEL, ROW_KEY
 from firstbill.sources.tables import constant_table

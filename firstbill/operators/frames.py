@@ -3,9 +3,12 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from firstbill.sources.tables import constant_table
+
+COLUMN = "column_name"
 MAX_BROADCAST_BYTES = 16 * 2**20
 
 
@@ -23,7 +26,7 @@ def _cells(df: DataFrame, columns: Mapping[str, Column], keep: Sequence[str]) ->
 
 
 def _column_name(columns: Mapping[str, Column]) -> Column:
-    return F.lit(list(columns))[F.col("_position")].alias("column_name")
+    return F.lit(list(columns))[F.col("_position")].alias(COLUMN)
 
 
 def long_form(df: DataFrame, columns: Mapping[str, Column], keep: Sequence[str] = ()) -> DataFrame:
@@ -48,10 +51,15 @@ def with_costly_column(df: DataFrame, name: str, expression: Column) -> DataFram
     return df.select("*", F.explode(F.array(expression)).alias(name))
 
 
-def summary_rows(df: DataFrame, key: str, figures: Mapping[object, Mapping[str, Column]]) -> DataFrame:
-    """Compute all aggregates in one pass, and return one row per entry of ``figures``, even for no input."""
-    rows = [F.struct(F.lit(name).alias(key), *named(columns)) for name, columns in figures.items()]
-    return df.agg(F.array(*rows).alias("_rows")).select(F.inline("_rows"))
+def summary_rows(rows: DataFrame | GroupedData, key: str, figures: Mapping[str, Mapping[str, Column]]) -> DataFrame:
+    """Compute all aggregates in one pass, and return one row per entry of ``figures``, and per group if any."""
+    entries = [F.struct(F.lit(name).alias(key), *named(columns)) for name, columns in figures.items()]
+    return rows.agg(F.array(*entries).alias("_entries")).select(F.inline_outer("_entries"))
+
+
+def with_all_names(report: DataFrame, key: str, names: Iterable[str]) -> DataFrame:
+    """Add a row of nulls for each name that the report has nothing on."""
+    return constant_table(report.sparkSession, zip(names), f"{key} string").join(report, key, "left")
 
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:

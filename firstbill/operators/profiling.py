@@ -6,11 +6,10 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstbill.functions.numbers import estimate_distinct, nan_as_null
-from firstbill.operators.frames import long_form, named, per_value, summary_rows, union_all
+from firstbill.functions.numbers import nan_as_null
+from firstbill.operators.frames import COLUMN, long_form, named, per_value, summary_rows, union_all
 from firstbill.sources.tables import constant_table
 
-COLUMN = "column_name"
 LARGEST_INTEGERS = {"tinyint": 2**7 - 1, "smallint": 2**15 - 1, "int": 2**31 - 1, "bigint": 2**63 - 1}
 
 
@@ -104,12 +103,6 @@ def rates_by_level(df: DataFrame, columns: Mapping[str, Column], label: str, mis
     return counts.withColumn("default_rate", F.col("n_defaulters") / F.col("n_rows"))
 
 
-def distinct_estimates(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Filled values and estimated levels per column. Only sketches of fixed size are shuffled."""
-    figures = {name: {"n_filled": F.count(name), "n_distinct": estimate_distinct(F.col(name))} for name in names}
-    return summary_rows(df, COLUMN, figures)
-
-
 def integer_ranges(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per numeric column: its range, and the narrowest integer type that holds every value, if any."""
 

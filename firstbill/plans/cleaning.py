@@ -11,7 +11,7 @@ from firstbill.functions.text import parse_decimal_comma
 from firstbill.operators import cleaning, profiling
 from firstbill.operators.cleaning import ENQUIRIES, INCOME, SCORE, Cleaner
 from firstbill.operators.correlation import numeric_correlations
-from firstbill.operators.frames import named
+from firstbill.operators.frames import COLUMN, named
 from firstbill.operators.recipe import MISSING, Recipe
 from firstbill.operators.roles import ColumnRoles, as_text, columns_of_type
 from firstbill.sources.delimited import write_delimited
@@ -49,7 +49,7 @@ def clean_features(
     folder = output_folder(spark, output_dir, "clean_features")
     write_delimited(cleaned, folder, "cleaned")
     issues = write_table(cleaning.issues(raw, recipe), folder, "cleaning_issues")
-    for issue, column, rows in issues.groupBy("issue", profiling.COLUMN).agg(F.sum("n")).collect():
+    for issue, column, rows in issues.groupBy("issue", COLUMN).agg(F.sum("n")).collect():
         log.info("%s in %s: %d rows", issue, column, rows)
     return cleaned
 

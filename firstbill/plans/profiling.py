@@ -6,12 +6,12 @@ from pyspark.sql.types import IntegerType, NumericType, StringType
 
 from firstbill.functions.numbers import finite, nan_as_null
 from firstbill.functions.text import lookup, parse_decimal_comma
-from firstbill.operators import distribution, profiling
+from firstbill.operators import distribution, profiling, sketches
 from firstbill.operators.cleaning import EMPLOYED, INCOME, RESIDENT, SCORE
 from firstbill.operators.correlation import correlations, numeric_correlations
 from firstbill.operators.distribution import MAX_BINS, WHISKER_REACH
-from firstbill.operators.frames import union_all
-from firstbill.operators.profiling import COLUMN, value_counts
+from firstbill.operators.frames import COLUMN, union_all
+from firstbill.operators.profiling import value_counts
 from firstbill.operators.recipe import ORDINAL_CODES
 from firstbill.operators.roles import ColumnRoles, as_text, columns_of_type
 from firstbill.sources.schemas import LABEL, ROW_KEY
@@ -196,15 +196,15 @@ def approx_percentiles(
     data_dir: str,
     *,
     percents: tuple[int, ...] = TAIL_PERCENTS,
-    rank_error: float = 0.0002,
+    rank_error: float = 0.001,
     roles: ColumnRoles = ROLES,
 ) -> DataFrame:
     """Estimate the percentiles of every measure, for tables on which exact ones cost too much."""
     raw = read_analysis_table(spark, data_dir)
-    return distribution.estimated_percentiles(raw, roles.measures(raw), percents, rank_error)
+    return sketches.percentiles(raw, roles.measures(raw), percents, rank_error)
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the number of levels of every text column, to tell categories from identifiers."""
     raw = read_analysis_table(spark, data_dir)
-    return profiling.distinct_estimates(raw, columns_of_type(raw, StringType))
+    return sketches.distinct_counts(raw, columns_of_type(raw, StringType))

@@ -1,6 +1,6 @@
 """Semicolon-separated UTF-8 text with a header, the format that analysts exchange."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ _DIALECT = {
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -51,16 +52,33 @@ def read_delimited(spark: SparkSession, path: str, schema: str | StructType) ->
     return _reader(spark).csv(path, schema, lineSep=_LINE_END)
 
 
+def _inferred_types(fields: DataFrame) -> dict[int, str]:
+    """By position, the first type that fits all of a column's values. Leading zeros mark an identifier."""
+    text = F.col("col")
+    whole = text.rlike(r"\A-?(0|[1-9][0-9]*)\z")
+    fits = {
+        "int": whole & text.try_cast("int").isNotNull(),
+        "bigint": whole & text.try_cast("bigint").isNotNull(),
+        "double": ~whole & text.rlike(r"\A-?(Infinity|(0|[1-9][0-9]*)(\.[0-9]+)?([eE][-+]?[0-9]+)?)\z"),
+        "string": F.lit(True),
+    }
+    first_fit = F.coalesce(*(F.when(test, rank) for rank, test in enumerate(fits.values())))
+    cells = fields.select(F.posexplode_outer("fields")).where(text.isNotNull())
+    return {position: list(fits)[rank] for position, rank in cells.groupBy("pos").agg(F.max(first_fit)).collect()}
+
+
 def import_delimited(
-    spark: SparkSession, path: str, schema: str | StructType, missing: Sequence[str] = MISSING_TOKENS
+    spark: SparkSession, path: str, types: Mapping[str, str], missing: Sequence[str] = MISSING_TOKENS
 ) -> DataFrame:
     """Read text that another tool wrote, with any line ending and several words for a missing value.
 
-    Every field is read as text and cast afterwards, so identifiers declared as text keep their zeros.
+    Column names come from the header, in lower case. The types of those that ``types`` doesn't declare are
+    inferred from all rows, which costs a further scan.
     """
-    layout = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    text = _reader(spark).csv(path, ", ".join(f"`{name}` string" for name in layout.names))
+    text = _reader(spark).csv(path)
+    names = [name.lower() for name in text.columns]
     # One rule for all fields keeps the generated code small enough to be compiled, however wide the file.
-    fields = F.transform(F.array(*text.columns), lambda value: F.when(~value.isin(*missing), value))
-    typed = (F.get("fields", number).cast(field.dataType).alias(field.name) for number, field in enumerate(layout))
-    return text.select(fields.alias("fields")).select(*typed)
+    fields = text.select(F.transform(F.array("*"), lambda value: F.when(~value.isin(*missing), value)).alias("fields"))
+    inferred = {} if types.keys() >= set(names) else _inferred_types(fields)
+    kinds = [types.get(name) or inferred.get(position, "string") for position, name in enumerate(names)]
+    return fields.select(*(F.get("fields", position).cast(kind) for position, kind in enumerate(kinds))).toDF(*names)

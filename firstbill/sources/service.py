@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from firstbill.functions.dates import format_instant
 from firstbill.operators import responses
+from firstbill.operators.frames import broadcast_if_small
 from firstbill.operators.ordering import batch_keys, with_row_numbers
 from firstbill.operators.responses import BATCH_SIZE, ERROR_KEY, LIST_SERVICE, MAX_RETRIES, VARIABLES_SERVICE
 from firstbill.sources import files, schemas
@@ -138,9 +139,10 @@ class ProposalService:
         Only what has no usable answer yet is asked for, so a rerun fills the gaps.
         """
         spark, hours = hours.sparkSession, materialize(hours.select("janela").distinct())
+        wanted = broadcast_if_small(hours)
 
         def answers() -> DataFrame:
-            return landed(spark, data_dir).join(hours, "janela", "left_semi").select(StructType.fromDDL(LANDED).names)
+            return landed(spark, data_dir).join(wanted, "janela", "left_semi").select(StructType.fromDDL(LANDED).names)
 
         answered = responses.classify(answers()).where(F.col("status") == responses.USABLE).select("payload")
         log.info("asking for the lists of %d hours", hours.count())

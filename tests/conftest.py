@@ -51,3 +51,18 @@ def damaged_data(small_data, tmp_path_factory) -> str:
 def empty_data(small_data, tmp_path_factory) -> str:
     empty = {name: tables.read(small_data, name).slice(0, 0) for name in tables.NAMES}
     return tables.write_tables(tmp_path_factory.mktemp("empty"), **empty)
+
+
+@pytest.fixture
+def configure(spark):
+    """Gives a function that changes ``spark.sql`` settings until the test ends."""
+    changed = []
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            changed.append(f"spark.sql.{name}")
+            spark.conf.set(changed[-1], value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)

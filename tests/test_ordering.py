@@ -28,12 +28,9 @@ def test_cuts_spread_keys_that_crowd_in_a_narrow_range(spark):
     assert max(sizes) < len(keys) / 5
 
 
-def test_row_numbers_run_through_all_partitions(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        words = [str(number) for number in range(500)]
-        numbered = with_row_numbers(frame(spark, "word string", [(word,) for word in words]), ["word"], "number")
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+def test_row_numbers_run_through_all_partitions(spark, configure):
+    configure({"adaptive.coalescePartitions.enabled": "false"})
+    words = [str(number) for number in range(500)]
+    numbered = with_row_numbers(frame(spark, "word string", [(word,) for word in words]), ["word"], "number")
     assert numbered.select(F.spark_partition_id()).distinct().count() > 1
     assert_same_rows(numbered, [(word, number) for number, word in enumerate(sorted(words))])

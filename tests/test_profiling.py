@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from firstbill.operators import distribution, profiling
+from firstbill.operators import distribution, profiling, sketches
 from firstbill.operators.correlation import numeric_correlations
 from firstbill.operators.profiling import value_counts
 from firstbill.operators.roles import ColumnRoles
@@ -117,6 +117,16 @@ def test_estimated_percentiles_keep_their_rank_error(spark, large_data):
         assert np.searchsorted(values[name], estimate, "right") >= (percent / 100 - 0.001) * n - 1
 
 
+def test_sketches_keep_their_error_through_both_merges(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "TASKS_PER_MERGE", 4)
+    size = 3_000_000
+    numbers = spark.range(size, numPartitions=24)
+    estimates = sketches.percentiles(numbers, {"x": F.col("id").cast("double")}, range(1, 100), rank_error=0.001)
+    for _, percent, n, estimate in estimates.collect():
+        assert n == size and estimate / size == pytest.approx(percent / 100, abs=0.001)
+    assert sketches.distinct_counts(numbers, ["id"]).first().n_distinct == pytest.approx(size, rel=0.03)
+
+
 def assert_close_counts(estimated, exact):
     assert len(estimated) == len(exact) > 0
     for (*got, estimate), (*wanted, true) in zip(sorted(estimated), sorted(exact)):

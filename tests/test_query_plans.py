@@ -2,13 +2,16 @@
 
 import re
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from firstbill.cli import jobs
-from firstbill.operators import cohorts
+from firstbill.functions.dates import local_time
+from firstbill.operators import cohorts, responses
 from firstbill.operators.frames import broadcast_if_small, spread
+from firstbill.plans import intake
 from firstbill.plans.cohorts import card_database
 from firstbill.sources.tables import read_table, write_table
 from tests.comparison import assert_meets_specification, physical_plan
@@ -18,10 +21,8 @@ UNSCALABLE = "Broadcast|Cartesian|Python|Arrow|Window|SinglePartition"
 
 
 @pytest.fixture
-def no_automatic_broadcast(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def no_automatic_broadcast(configure):
+    configure({"autoBroadcastJoinThreshold": "-1"})
 
 
 @pytest.fixture
@@ -55,6 +56,30 @@ def test_code_lists_are_broadcast_only_within_the_bound(spark, no_automatic_broa
     assert_meets_specification(assigned.select("idtitular", "outcome"), "cohort_assignment", small_data)
 
 
+def test_hot_tax_ids_and_operations_are_split_among_tasks(spark, no_automatic_broadcast, configure, large_data, capsys):
+    configure(
+        {
+            "adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "adaptive.skewJoin.skewedPartitionFactor": "2",
+            "adaptive.advisoryPartitionSizeInBytes": "1k",
+            # A partition is split between the tasks that wrote it, so there must be several.
+            "adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+
+    def with_hot(rows, unique, values):
+        hot = F.xxhash64(*unique) % 3 == 0
+        return rows.withColumns({name: F.when(hot, value).otherwise(F.col(name)) for name, value in values.items()})
+
+    db, variables = card_database(spark, large_data), intake.proposal_variables(spark, large_data)
+    good = cohorts.good_standing(replace(db, persons=with_hot(db.persons, ["nome"], {"cpf": "1"})), COHORT_RULES[1])
+    one_proposal = {"codigooperacao": 1, "janela": local_time(datetime(2018, 11, 24))}
+    headers = with_hot(intake.proposal_headers(spark, large_data), ["idresposta", "item_no"], one_proposal)
+    for joined in (cohorts.labelled(good.limit(0), good, variables), responses.pair(headers, variables)):
+        joined.collect()
+        assert "skew=true" in physical_plan(joined, capsys)
+
+
 def test_only_a_table_of_few_files_is_spread(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
     many = write_table(spark.range(1000, numPartitions=cores), str(tmp_path), "many")

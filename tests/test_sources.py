@@ -1,12 +1,16 @@
 from decimal import Decimal
+from itertools import product
 from types import SimpleNamespace
 
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
+from firstbill.plans.cleaning import clean_numbers
+from firstbill.plans.importing import import_analysis_file
 from firstbill.sources import files, workspace
 from firstbill.sources.delimited import import_delimited, read_delimited, write_delimited
+from firstbill.sources.tables import read_analysis_table
 from tests import tables
 from tests.comparison import assert_same_rows
 
@@ -16,17 +20,31 @@ AWKWARD_TEXT = st.text(alphabet='a0 ;"\\\r\n\t#,ç\ufeff\x00\x1a\x85\u2028', max
 @settings(max_examples=6, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(AWKWARD_TEXT, AWKWARD_TEXT), min_size=40))
 @example([(text, text) for text in tables.ODD_TEXTS])
+@example([("".join(text), "".join(text)) for text in product('a";\x00\r\n', repeat=3)])
 def test_text_comes_back_unchanged(spark, tmp_path_factory, pairs):
     rows = tables.frame(spark, "a string, n int, b string", [(a, n, b) for n, (a, b) in enumerate(pairs)])
     path = write_delimited(rows, str(tmp_path_factory.mktemp("text")), "export")
     assert_same_rows(read_delimited(spark, path, rows.schema), rows.replace("", None))
 
 
-def test_import_keeps_leading_zeros_and_reads_missing_words_as_null(spark, tmp_path):
+def test_import_infers_types_keeps_leading_zeros_and_reads_missing_words_as_null(spark, tmp_path):
+    lines = ["CODE;LIMITE;CIDADE;N;LONG;X;NONE", "00123;350.5;São João;-1;3000000000;1;", "7;NA;;NULL;1;2.5e1;N/A"]
     path = tmp_path / "export.csv"
-    path.write_bytes("CPF;LIMITE;CIDADE\r\n00123;350.5;São João\r\nNULL;NA;\r\n".encode())
-    rows = import_delimited(spark, str(path), "cpf string, limite decimal(18,2), cidade string")
-    assert_same_rows(rows, [("00123", Decimal("350.50"), "São João"), (None, None, None)])
+    path.write_bytes("\r\n".join([*lines, ""]).encode())
+    rows = import_delimited(spark, str(path), {"limite": "decimal(18,2)"})
+    assert " ".join(kind for _, kind in rows.dtypes) == "string decimal(18,2) string int bigint double string"
+    assert rows.collect() == [
+        ("00123", Decimal("350.50"), "São João", -1, 3_000_000_000, 1.0, None),
+        ("7", None, None, None, 1, 25.0, None),
+    ]
+
+
+def test_an_export_without_row_keys_becomes_a_table_that_can_be_cleaned(spark, small_data, tmp_path):
+    table, folder = read_analysis_table(spark, small_data), str(tmp_path)
+    write_delimited(table.drop("linha"), folder, "base_tratada")
+    imported = import_analysis_file(spark, folder, output_dir=folder)
+    assert imported.dtypes == table.dtypes and imported.select("linha").distinct().count() == table.count()
+    assert_same_rows(clean_numbers(spark, folder).drop("linha"), clean_numbers(spark, small_data).drop("linha"))
 
 
 def test_a_file_with_other_columns_is_refused(spark, tmp_path):
