@@ -19,7 +19,7 @@ Slot = tuple[int, np.ndarray]
 _SLOTS = "slot bigint, numbers array<double>"
 
 # The sums of this many tasks are fetched directly, which saves the shuffle.
-MAX_COLLECTED_PARTS = 16
+MAX_COLLECTED_PARTS = 2
 
 # The held-out fold of a fit that learns from all rows.
 NO_FOLD = -1

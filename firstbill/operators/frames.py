@@ -74,6 +74,6 @@ def spread(table: DataFrame, key: str) -> DataFrame:
     A table whose scan fills the cluster by itself is returned as it is.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    if 2 * len(table.inputFiles()) > cores or table.rdd.getNumPartitions() > cores:
+    if table.rdd.getNumPartitions() > cores or 2 * len(table.inputFiles()) > cores:
         return table
     return table.repartition(cores, key)
