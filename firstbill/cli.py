@@ -7,54 +7,42 @@ A job's options are its keyword parameters. Settings that come in a group take a
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import fields, is_dataclass, replace
 from datetime import date, datetime, timedelta
 from types import UnionType
 from typing import get_args, get_origin
 
-from pyspark.sql import DataFrame
-
-from firstbill.plans import cleaning, cohorts, evaluation, features, importing, intake, modelling, profiling, tuning
+from firstbill.catalog import Job, jobs
 from firstbill.session import build_session
 from firstbill.sources.tables import write_table
-from firstbill.streaming import applicants, details, scoring
 
 log = logging.getLogger("firstbill")
 
-_MODULES = (
-    *(cohorts, intake, applicants, details),
-    *(importing, profiling, cleaning, features, evaluation, modelling, scoring, tuning),
-)
-
 
 def minutes(text: str) -> timedelta:
     return timedelta(minutes=float(text))
 
 
+def moment(text: str) -> datetime:
+    return datetime.now().replace(microsecond=0) if text == "now" else datetime.fromisoformat(text)
+
+
+def day(text: str) -> date:
+    return date.today() if text == "today" else date.fromisoformat(text)
+
+
 _PARSERS = {
     str: (str, "TEXT"),
     int: (int, "N"),
     float: (float, "X"),
-    date: (date.fromisoformat, "YYYY-MM-DD"),
-    datetime: (datetime.fromisoformat, "YYYY-MM-DDTHH:MM"),
+    date: (day, "YYYY-MM-DD|today"),
+    datetime: (moment, "YYYY-MM-DDTHH:MM|now"),
     timedelta: (minutes, "MINUTES"),
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions that take a session, a data folder and keywords, and return a DataFrame."""
-    found = {}
-    for module in _MODULES:
-        for name, job in vars(module).items():
-            if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_"):
-                specification = inspect.getfullargspec(job)
-                if specification.args == ["spark", "data_dir"] and specification.annotations["return"] is DataFrame:
-                    found[name] = job
-    return found
-
-
-def _keywords(job: Callable) -> list[inspect.Parameter]:
+def _keywords(job: Job) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 
 

@@ -69,10 +69,11 @@ def sum_over_rows(
         return _to_batches((slot, finish(slot, total) if finish else total) for slot, total in totals)
 
     ship_package(rows.sparkSession)
-    parts = rows.mapInArrow(measure_partition, _SLOTS)
+    # One task per core, so that the amount of partial sums doesn't grow with the rows.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    parts = rows.coalesce(cores).mapInArrow(measure_partition, _SLOTS)
     if finish or rows.rdd.getNumPartitions() > MAX_COLLECTED_PARTS:
-        parts = parts.repartition(rows.sparkSession.sparkContext.defaultParallelism, "slot")
-        parts = parts.mapInArrow(combine_partition, _SLOTS)
+        parts = parts.repartition(cores, "slot").mapInArrow(combine_partition, _SLOTS)
     return [total for _, total in _add_up(_from_batches(parts.toArrow().to_batches()))]
 
 

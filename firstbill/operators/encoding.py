@@ -8,7 +8,8 @@ from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstbill.operators.frames import COLUMN, named
+from firstbill.operators.frames import COLUMN, long_form, named
+from firstbill.operators.ordering import with_row_numbers
 from firstbill.operators.profiling import value_counts
 from firstbill.operators.recipe import CATEGORY_FILLS, ORDINAL_CODES, Recipe
 from firstbill.sources.schemas import LABEL, ROW_KEY
@@ -19,8 +20,12 @@ FEATURES = "features"
 # The label, the row key, and the columns that are filled only once a customer has defaulted.
 BARRED = frozenset({LABEL, ROW_KEY, "vlr_entrada", "dias_atraso", "datainicioatraso"})
 
-# The levels are broadcast, and every model keeps a weight for each, so their number must be bounded.
-MAX_FEATURES = 1_000_000
+# An encoder's levels are broadcast, and a model keeps a weight for each, so their number must be bounded.
+MAX_FEATURES = 200_000
+
+
+class TooManyFeatures(ValueError):
+    """No encoder is built. ``joined_dictionary`` and ``joined_entries`` number any amount of features."""
 
 
 @dataclass(frozen=True)
@@ -49,6 +54,18 @@ class FeatureSet:
         return {name: F.zeroifnull(F.col(name).cast("double")) for name in self.numeric}
 
 
+def _usage(cleaned: DataFrame, columns: FeatureSet) -> DataFrame:
+    """Per feature, the rows in which it isn't zero, from one scan. A numeric feature's ``level`` is null."""
+    is_numeric, filled = F.col(COLUMN).isin(*columns.numeric), F.col("value").isNotNull()
+    nonzero = {name: F.when(number != 0, "") for name, number in columns.numbers().items()}
+    return (
+        value_counts(cleaned, nonzero | {name: F.col(name) for name in columns.categories})
+        .where(is_numeric | filled)
+        .groupBy(COLUMN, F.when(~is_numeric, F.col("value")).alias("level"))
+        .agg(F.sum(F.when(filled, F.col("n")).otherwise(0)).alias("n_nonzero"))
+    )
+
+
 class Feature(NamedTuple):
     column_name: str
     level: str | None
@@ -64,16 +81,10 @@ class Encoder:
 
     @classmethod
     def fit(cls, cleaned: DataFrame, columns: FeatureSet, max_features: int = MAX_FEATURES) -> "Encoder":
-        """Find the levels of all categories, and how often each feature is non-zero, in one scan."""
-        nonzero = {name: F.when(number != 0, "") for name, number in columns.numbers().items()}
-        counts = value_counts(cleaned, nonzero | {name: F.col(name) for name in columns.categories})
-        found = counts.where(F.col("value").isNotNull()).limit(max_features + 1).collect()
+        found = [Feature(*row) for row in _usage(cleaned, columns).limit(max_features + 1).collect()]
         if len(found) > max_features:
-            raise ValueError(f"over {max_features} features: is an identifier among the categories?")
-        used = {row[COLUMN]: row.n for row in found}
-        numeric = [Feature(name, None, used.get(name, 0)) for name in sorted(columns.numeric)]
-        indicators = sorted(Feature(*row) for row in found if row[COLUMN] not in nonzero)
-        return cls(columns, numeric + indicators)
+            raise TooManyFeatures(f"over {max_features} features: is an identifier among the categories?")
+        return cls(columns, sorted(found, key=lambda feature: (feature.level is not None, feature)))
 
     @property
     def names(self) -> list[tuple[str, str | None]]:
@@ -104,3 +115,24 @@ def with_width(df: DataFrame, width: int) -> DataFrame:
 def feature_table(spark: SparkSession, features: Sequence[Feature]) -> DataFrame:
     rows = [(number, *feature) for number, feature in enumerate(features)]
     return constant_table(spark, rows, f"feature_no int, {COLUMN} string, level string, n_nonzero bigint")
+
+
+def joined_dictionary(cleaned: DataFrame, columns: FeatureSet) -> DataFrame:
+    """The same table as an encoder's features give, numbered by a distributed sort."""
+    usage = _usage(cleaned, columns).withColumn("is_indicator", F.col("level").isNotNull())
+    numbered = with_row_numbers(usage, ["is_indicator", COLUMN, "level"], "feature_no")
+    return numbered.select(F.col("feature_no").cast("int"), COLUMN, "level", "n_nonzero")
+
+
+def joined_entries(cleaned: DataFrame, columns: FeatureSet, dictionary: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per unique ``key``, the non-zero ``entries`` of its vector, found by a join instead of a broadcast."""
+    levels = long_form(cleaned, {name: F.col(name) for name in columns.categories}, key)
+    indicators = levels.withColumnRenamed("value", "level").join(dictionary, [COLUMN, "level"])
+
+    def entry(position: Column, value: Column) -> Column:
+        return F.struct(position.alias("position"), value.alias("value"))
+
+    switched_on = indicators.groupBy(*key).agg(F.collect_list(entry(F.col("feature_no"), F.lit(1.0))).alias("on"))
+    numbers = F.array(*(entry(F.lit(at), number) for at, (_, number) in enumerate(sorted(columns.numbers().items()))))
+    entries = F.concat(F.filter(numbers, lambda number: number["value"] != 0), F.coalesce("on", F.array()))
+    return cleaned.join(switched_on, list(key), "left").select(*key, F.sort_array(entries).alias("entries"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from firstbill.catalog import job
 from firstbill.functions.dates import parse_date, parse_instant, parse_short_date
 from firstbill.functions.text import parse_decimal_comma
 from firstbill.operators import cleaning, profiling
@@ -37,6 +38,7 @@ def cleaned_table(spark: SparkSession, data_dir: str, recipe: Recipe = RECIPE) -
     return Cleaner.fit(raw, recipe).transform(raw)
 
 
+@job
 def clean_features(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, recipe: Recipe = RECIPE
 ) -> DataFrame:
@@ -54,6 +56,7 @@ def clean_features(
     return cleaned
 
 
+@job
 def parse_decimal_commas(
     spark: SparkSession, data_dir: str, *, columns: tuple[str, ...] = ColumnRoles.amounts
 ) -> DataFrame:
@@ -62,11 +65,13 @@ def parse_decimal_commas(
     return cleaning.parse_columns(amounts, dict.fromkeys(columns, parse_decimal_comma))
 
 
+@job
 def parse_day_first_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn day-first date texts into dates and times, and count each row's malformed ones."""
     return cleaning.parse_columns(read_analysis_table(spark, data_dir).select(ROW_KEY, *DATE_PARSERS), DATE_PARSERS)
 
 
+@job
 def clean_numbers(spark: SparkSession, data_dir: str, *, recipe: Recipe = RECIPE) -> DataFrame:
     """Remove extreme rows, fill income and score with their means, band the income, derive the postal area."""
     raw = read_analysis_table(spark, data_dir)
@@ -75,33 +80,39 @@ def clean_numbers(spark: SparkSession, data_dir: str, *, recipe: Recipe = RECIPE
     return numbers.select(ROW_KEY, INCOME, "faixa_renda_bruta", SCORE, ENQUIRIES, "cep3")
 
 
+@job
 def cap_losses(spark: SparkSession, data_dir: str, *, recipe: Recipe = RECIPE) -> DataFrame:
     """Count the payers and defaulters that each cleaning cap removes."""
     raw = read_analysis_table(spark, data_dir)
     return Cleaner.fit(raw, recipe).cap_losses(raw)
 
 
+@job
 def fill_categories(spark: SparkSession, data_dir: str, *, recipe: Recipe = RECIPE) -> DataFrame:
     """Repair the padded status column and give every missing category its agreed fill value."""
     return read_analysis_table(spark, data_dir).select(ROW_KEY, *named(cleaning.filled_categories(recipe)))
 
 
+@job
 def ordinal_codes(spark: SparkSession, data_dir: str, *, recipe: Recipe = RECIPE) -> DataFrame:
     """Turn the grade, the check outcomes and education into ordered numeric codes."""
     filled = read_analysis_table(spark, data_dir).withColumns(cleaning.filled_categories(recipe))
     return filled.select(ROW_KEY, *named(cleaning.ordinal_codes(recipe)))
 
 
+@job
 def bureau_flags(spark: SparkSession, data_dir: str, *, recipe: Recipe = RECIPE) -> DataFrame:
     """Derive yes/no flags from the bureau's record counts and the name-match bits."""
     return read_analysis_table(spark, data_dir).select(ROW_KEY, *named(cleaning.flags(recipe)))
 
 
+@job
 def impute_modes(spark: SparkSession, data_dir: str, *, columns: tuple[str, ...] = MODE_FILLED) -> DataFrame:
     """Fill the nulls of some columns with their most frequent value, learned from the data."""
     return cleaning.fill_with_modes(read_analysis_table(spark, data_dir).select(ROW_KEY, *columns), columns)
 
 
+@job
 def default_rate_by_level(spark: SparkSession, data_dir: str, *, recipe: Recipe = RECIPE) -> DataFrame:
     """Show the default rate at each level of every cleaned category, postal area and income band."""
     cleaned = cleaned_table(spark, data_dir, recipe)
@@ -109,6 +120,7 @@ def default_rate_by_level(spark: SparkSession, data_dir: str, *, recipe: Recipe
     return profiling.rates_by_level(cleaned, levels, LABEL, MISSING)
 
 
+@job
 def ordinal_levels(spark: SparkSession, data_dir: str, *, recipe: Recipe = RECIPE) -> DataFrame:
     """List each distinct raw value of the ordinal columns, null included, with the code that it gets.
 
@@ -117,6 +129,7 @@ def ordinal_levels(spark: SparkSession, data_dir: str, *, recipe: Recipe = RECIP
     return cleaning.coded_levels(read_analysis_table(spark, data_dir), recipe)
 
 
+@job
 def cleaned_correlations(spark: SparkSession, data_dir: str, *, recipe: Recipe = RECIPE) -> DataFrame:
     """Correlate the label, measures and ordinal codes of the cleaned table, to spot redundant features."""
     return numeric_correlations(cleaned_table(spark, data_dir, recipe).drop(ROW_KEY))

@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firstbill.catalog import job
 from firstbill.operators import cohorts, profiling
 from firstbill.operators.frames import broadcast_if_small, union_all
-from firstbill.plans.intake import proposal_variables
+from firstbill.plans.proposals import proposal_variables
 from firstbill.session import concurrently
 from firstbill.sources import files, schemas
 from firstbill.sources.delimited import write_delimited
@@ -40,6 +41,7 @@ def _deliver(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     return write_table(cohorts.by_registration(rows), output_folder(rows.sparkSession, output_dir, name), name)
 
 
+@job
 def defaulter_cohort(
     spark: SparkSession,
     data_dir: str,
@@ -58,6 +60,7 @@ def defaulter_cohort(
     return _deliver(rows, output_dir, "defaulter_cohort")
 
 
+@job
 def good_standing_cohort(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, registered_since: date = COHORT_CUTOFF
 ) -> DataFrame:
@@ -66,6 +69,7 @@ def good_standing_cohort(
     return _deliver(rows, output_dir, "good_standing_cohort")
 
 
+@job
 def defaulter_store_report(
     spark: SparkSession,
     data_dir: str,
@@ -79,6 +83,7 @@ def defaulter_store_report(
     return _deliver(rows, output_dir, "defaulter_store_report")
 
 
+@job
 def labelled_base(
     spark: SparkSession,
     data_dir: str,
@@ -104,6 +109,7 @@ def labelled_base(
     return stored
 
 
+@job
 def holder_collections(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Give every card holder's collection history and open debt, including holders who have none."""
     names = ("t_titular", "t_clientecobranca", "t_lancamento")
@@ -111,6 +117,7 @@ def holder_collections(spark: SparkSession, data_dir: str, *, as_of: date = AS_O
     return cohorts.collection_history(holders, cases, entries, as_of)
 
 
+@job
 def cohort_assignment(
     spark: SparkSession,
     data_dir: str,
@@ -124,6 +131,7 @@ def cohort_assignment(
     return assigned.select(cohorts.HOLDER, "outcome")
 
 
+@job
 def default_rate_by_store(
     spark: SparkSession,
     data_dir: str,
@@ -137,12 +145,14 @@ def default_rate_by_store(
     return cohorts.default_rates(db, cohorts.assignments(db, as_of, registered_since, min_days))
 
 
+@job
 def profession_search(spark: SparkSession, data_dir: str, *, pattern: str = "%AUXILIAR%") -> DataFrame:
     """Find the persons whose profession matches a wildcard pattern."""
     persons = read_table(spark, data_dir, "t_pessoafisica")
     return cohorts.persons_by_profession(persons, _code_lists(spark, data_dir), pattern)
 
 
+@job
 def source_table_export(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pattern: str = "%"
 ) -> DataFrame:

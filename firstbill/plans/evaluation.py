@@ -5,6 +5,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firstbill.catalog import job
 from firstbill.functions.numbers import finite
 from firstbill.operators import metrics
 from firstbill.operators.frames import summary_rows
@@ -29,11 +30,13 @@ def _matrices(spark: SparkSession, data_dir: str, scorers: tuple[str, ...], cuto
     return metrics.confusion(read_analysis_table(spark, data_dir), LABEL, predictions, "scorer")
 
 
+@job
 def roc_auc(spark: SparkSession, data_dir: str, *, scorers: tuple[str, ...] = SCORERS) -> DataFrame:
     """Measure exactly how well each outside score ranks defaulters ahead of payers."""
     return metrics.roc_auc(read_analysis_table(spark, data_dir), LABEL, _risks(scorers), "scorer")
 
 
+@job
 def approx_roc_auc(
     spark: SparkSession, data_dir: str, *, scorers: tuple[str, ...] = SCORERS, max_error: float = 0.002
 ) -> DataFrame:
@@ -42,6 +45,7 @@ def approx_roc_auc(
     return metrics.estimated_roc_auc(raw, LABEL, _risks(scorers), "scorer", max_error)
 
 
+@job
 def confusion_matrix(
     spark: SparkSession, data_dir: str, *, scorers: tuple[str, ...] = SCORERS, cutoff: float = CUTOFF
 ) -> DataFrame:
@@ -49,6 +53,7 @@ def confusion_matrix(
     return metrics.confusion_cells(_matrices(spark, data_dir, scorers, cutoff), ["scorer"])
 
 
+@job
 def classification_report(
     spark: SparkSession, data_dir: str, *, scorers: tuple[str, ...] = SCORERS, cutoff: float = CUTOFF
 ) -> DataFrame:
@@ -56,6 +61,7 @@ def classification_report(
     return metrics.class_report(_matrices(spark, data_dir, scorers, cutoff), ["scorer"])
 
 
+@job
 def prediction_metrics(
     spark: SparkSession, data_dir: str, *, scorers: tuple[str, ...] = SCORERS, cutoffs: tuple[int, ...] = CUTOFFS
 ) -> DataFrame:

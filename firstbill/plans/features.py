@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firstbill.catalog import job
 from firstbill.functions.vectors import nonzero_entries
-from firstbill.operators import sampling
-from firstbill.operators.encoding import FEATURES, Encoder, FeatureSet, feature_table
+from firstbill.operators import encoding, sampling
+from firstbill.operators.encoding import FEATURES, MAX_FEATURES, Encoder, FeatureSet, TooManyFeatures
 from firstbill.operators.frames import named
 from firstbill.operators.sampling import SEED, TEST_SHARE
 from firstbill.operators.scaling import ColumnScaler
@@ -17,25 +18,43 @@ from firstbill.sources.workspace import output_folder
 FEATURE_SET = FeatureSet()
 
 
-def feature_dictionary(spark: SparkSession, data_dir: str, *, features: FeatureSet = FEATURE_SET) -> DataFrame:
+@job
+def feature_dictionary(
+    spark: SparkSession, data_dir: str, *, features: FeatureSet = FEATURE_SET, max_broadcast: int = MAX_FEATURES
+) -> DataFrame:
     """Name and number the features: the numeric ones, then an indicator for each category level."""
-    return feature_table(spark, Encoder.fit(cleaned_table(spark, data_dir), features).features)
+    cleaned = cleaned_table(spark, data_dir)
+    try:
+        return encoding.feature_table(spark, Encoder.fit(cleaned, features, max_broadcast).features)
+    except TooManyFeatures:
+        return encoding.joined_dictionary(cleaned, features)
 
 
-def feature_matrix(spark: SparkSession, data_dir: str, *, features: FeatureSet = FEATURE_SET) -> DataFrame:
-    """Give each cleaned customer's label and non-zero features, numbered as in the feature dictionary."""
-    cleaned = cleaned_table(spark, data_dir)
-    encoder = Encoder.fit(cleaned, features)
-    vectors = encoder.transform(cleaned, [ROW_KEY, LABEL])
-    return vectors.withColumn("entries", nonzero_entries(F.col(FEATURES))).select(
-        ROW_KEY,
-        LABEL,
-        F.lit(len(encoder.features)).alias("width"),
+@job
+def feature_matrix(
+    spark: SparkSession, data_dir: str, *, features: FeatureSet = FEATURE_SET, max_broadcast: int = MAX_FEATURES
+) -> DataFrame:
+    """Give each cleaned customer's label and non-zero features, numbered as in the feature dictionary.
+
+    Up to ``max_broadcast`` features the rows aren't shuffled; more are looked up by a join.
+    """
+    cleaned, key = cleaned_table(spark, data_dir), [ROW_KEY, LABEL]
+    try:
+        encoder = Encoder.fit(cleaned, features, max_broadcast)
+        width = len(encoder.features)
+        rows = encoder.transform(cleaned, key).withColumn("entries", nonzero_entries(F.col(FEATURES)))
+    except TooManyFeatures:
+        dictionary = encoding.joined_dictionary(cleaned, features)
+        width, rows = dictionary.count(), encoding.joined_entries(cleaned, features, dictionary, key)
+    return rows.select(
+        *key,
+        F.lit(width).alias("width"),
         F.col("entries.position").alias("feature_nos"),
         F.col("entries.value").alias("feature_values"),
     )
 
 
+@job
 def standardize_features(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, features: FeatureSet = FEATURE_SET
 ) -> DataFrame:
@@ -50,12 +69,14 @@ def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_analysis_table(spark, data_dir).select(ROW_KEY, LABEL)
 
 
+@job
 def downsample_majority(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
     """Mark the rows of an exactly balanced sample: the smaller class, and as many rows of the larger."""
     rows = _labels(spark, data_dir)
     return rows.withColumn("kept", sampling.in_balanced_sample(rows, ROW_KEY, LABEL, seed))
 
 
+@job
 def train_test_split(
     spark: SparkSession, data_dir: str, *, test_share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
@@ -64,6 +85,7 @@ def train_test_split(
     return rows.withColumn("role", sampling.split_role(rows, ROW_KEY, test_share, seed))
 
 
+@job
 def stratified_folds(spark: SparkSession, data_dir: str, *, folds: int = 5) -> DataFrame:
     """Assign the rows to cross-validation folds that keep the class proportions."""
     return sampling.with_folds(_labels(spark, data_dir), ROW_KEY, LABEL, folds)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firstbill.catalog import job
 from firstbill.operators.roles import ColumnRoles
 from firstbill.sources import files
 from firstbill.sources.delimited import MISSING_TOKENS, import_delimited
@@ -19,6 +20,7 @@ DECLARED_TYPES = {
 }
 
 
+@job
 def import_analysis_file(
     spark: SparkSession,
     data_dir: str,

@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firstbill.catalog import job
 from firstbill.models.classifiers import (
     Boosting,
     Classifier,
@@ -56,6 +57,7 @@ def _train_and_score(spark: SparkSession, data_dir: str, classifier: Classifier,
     return scored.select(ROW_KEY, LABEL, ROLE, "score", prediction(scorer).alias("prediction"))
 
 
+@job
 def logistic_regression(
     spark: SparkSession, data_dir: str, *, classifier: Logistic = LOGISTIC, setup: Setup = SETUP
 ) -> DataFrame:
@@ -63,11 +65,13 @@ def logistic_regression(
     return _train_and_score(spark, data_dir, classifier, setup)
 
 
+@job
 def decision_tree(spark: SparkSession, data_dir: str, *, classifier: Tree = TREE, setup: Setup = SETUP) -> DataFrame:
     """Train a shallow decision tree, and score every cleaned customer."""
     return _train_and_score(spark, data_dir, classifier, setup)
 
 
+@job
 def random_forest(
     spark: SparkSession, data_dir: str, *, classifier: Forest = FOREST, setup: Setup = SETUP
 ) -> DataFrame:
@@ -75,6 +79,7 @@ def random_forest(
     return _train_and_score(spark, data_dir, classifier, setup)
 
 
+@job
 def gradient_boosting(
     spark: SparkSession, data_dir: str, *, classifier: Boosting = BOOSTING, setup: Setup = SETUP
 ) -> DataFrame:
@@ -82,6 +87,7 @@ def gradient_boosting(
     return _train_and_score(spark, data_dir, classifier, setup)
 
 
+@job
 def neural_network(
     spark: SparkSession, data_dir: str, *, classifier: Network = NETWORK, setup: Setup = SETUP
 ) -> DataFrame:
@@ -89,6 +95,7 @@ def neural_network(
     return _train_and_score(spark, data_dir, classifier, setup)
 
 
+@job
 def linear_svm(
     spark: SparkSession, data_dir: str, *, classifier: LinearSvm = LINEAR_SVM, setup: Setup = SETUP
 ) -> DataFrame:
@@ -96,6 +103,7 @@ def linear_svm(
     return _train_and_score(spark, data_dir, classifier, setup)
 
 
+@job
 def rbf_svm(
     spark: SparkSession, data_dir: str, *, classifier: RadialSvm = RADIAL_SVM, setup: Setup = SETUP
 ) -> DataFrame:
@@ -103,6 +111,7 @@ def rbf_svm(
     return _train_and_score(spark, data_dir, classifier, setup)
 
 
+@job
 def logistic_coefficients(
     spark: SparkSession, data_dir: str, *, classifier: Logistic = LOGISTIC, setup: Setup = SETUP
 ) -> DataFrame:
@@ -128,6 +137,7 @@ def _segmented(matrix: Matrix, segments: int, *extra_columns: str) -> DataFrame:
     return segmenter.transform(everyone.rows).withColumn("distance", segmenter.distance())
 
 
+@job
 def kmeans_segments(
     spark: SparkSession, data_dir: str, *, segments: int = SEGMENTS, setup: Setup = SETUP
 ) -> DataFrame:
@@ -135,6 +145,7 @@ def kmeans_segments(
     return _segmented(read_matrix(spark, data_dir, setup), segments).select(ROW_KEY, LABEL, SEGMENT, "distance")
 
 
+@job
 def segment_profile(
     spark: SparkSession, data_dir: str, *, segments: int = SEGMENTS, setup: Setup = SETUP
 ) -> DataFrame:
@@ -157,6 +168,7 @@ def segment_profile(
     return totals.join(quartiles.toDF(SEGMENT, "cep3_q1", "cep3_q2", "cep3_q3"), SEGMENT)
 
 
+@job
 def select_features(
     spark: SparkSession,
     data_dir: str,
@@ -175,6 +187,7 @@ def select_features(
     return selector.report(spark, matrix.encoder.names)
 
 
+@job
 def train_default_models(
     spark: SparkSession,
     data_dir: str,
@@ -213,6 +226,7 @@ def train_default_models(
     return leaderboard
 
 
+@job
 def compare_preprocessing(spark: SparkSession, data_dir: str, *, setup: Setup = SETUP) -> DataFrame:
     """Measure what class balancing and feature scaling do for three classifiers."""
     matrix = read_matrix(spark, data_dir, setup)
@@ -236,6 +250,7 @@ def stored_scorecard(spark: SparkSession, data_dir: str, model_dir: str, setup:
     return Scorecard.load(spark, model_dir)
 
 
+@job
 def score_applicants(
     spark: SparkSession,
     data_dir: str,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, NumericType, StringType
 
+from firstbill.catalog import job
 from firstbill.functions.numbers import finite, nan_as_null
 from firstbill.functions.text import lookup, parse_decimal_comma
 from firstbill.operators import distribution, profiling, sketches
@@ -24,6 +25,7 @@ TENURES = (EMPLOYED, RESIDENT)
 CAPPED_MEASURES = (EMPLOYED, RESIDENT, INCOME)
 
 
+@job
 def profile_analysis_table(spark: SparkSession, data_dir: str, *, roles: ColumnRoles = ROLES) -> DataFrame:
     """Profile every column: its role, missing values, and summary statistics or most frequent level."""
     raw = read_analysis_table(spark, data_dir)
@@ -38,6 +40,7 @@ def profile_analysis_table(spark: SparkSession, data_dir: str, *, roles: ColumnR
     return profile.select(COLUMN, "role", *(name for name in profile.columns if name not in (COLUMN, "role")))
 
 
+@job
 def missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the columns that have null or NaN values, with their type and how many."""
     counts = profiling.fill_counts(read_analysis_table(spark, data_dir))
@@ -45,6 +48,7 @@ def missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.where(missing > 0).select(COLUMN, "data_type", missing.alias("n_missing"))
 
 
+@job
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the size and share of each class, largest first, beside the shape of the whole table."""
     raw = read_analysis_table(spark, data_dir)
@@ -53,6 +57,7 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.withColumn("share", F.col("n") / F.col("table_rows")).orderBy(F.desc("n"), LABEL)
 
 
+@job
 def describe_by_label(
     spark: SparkSession, data_dir: str, *, percents: tuple[int, ...] = TAIL_PERCENTS, roles: ColumnRoles = ROLES
 ) -> DataFrame:
@@ -62,6 +67,7 @@ def describe_by_label(
     return distribution.describe(counts, [COLUMN, LABEL], percents).drop("n_null")
 
 
+@job
 def frequency_table(
     spark: SparkSession,
     data_dir: str,
@@ -75,6 +81,7 @@ def frequency_table(
     return profiling.frequencies(raw, as_text(raw, names))
 
 
+@job
 def column_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the most frequent values, ties included, of every text or integer column with nulls to fill."""
     raw = read_analysis_table(spark, data_dir)
@@ -82,6 +89,7 @@ def column_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.modes(counts).where("has_nulls").select(COLUMN, F.col("value").alias("mode_value"), "n")
 
 
+@job
 def label_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the payers and defaulters who meet each risk condition."""
     raw = read_analysis_table(spark, data_dir)
@@ -97,6 +105,7 @@ def label_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.counts_by_class(raw, LABEL, conditions, "condition_name")
 
 
+@job
 def filled_counts_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each column's filled values per class. One that only one class has would leak the label."""
     raw = read_analysis_table(spark, data_dir)
@@ -110,12 +119,14 @@ def filled_counts_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def low_information_report(spark: SparkSession, data_dir: str, *, max_percent: float = 99) -> DataFrame:
     """Flag the constant and nearly constant columns that aren't worth keeping."""
     raw = read_analysis_table(spark, data_dir).drop(ROW_KEY)
     return profiling.dominance(value_counts(raw, as_text(raw, raw.columns)), max_percent)
 
 
+@job
 def high_income_defaulters(
     spark: SparkSession, data_dir: str, *, income_above: float = 5000, rows: int = 10
 ) -> DataFrame:
@@ -125,6 +136,7 @@ def high_income_defaulters(
     return profiling.preview(shown.where(F.col("income") > income_above), [ROW_KEY], rows)
 
 
+@job
 def boxplot_stats(
     spark: SparkSession, data_dir: str, *, reach: float = WHISKER_REACH, roles: ColumnRoles = ROLES
 ) -> DataFrame:
@@ -133,6 +145,7 @@ def boxplot_stats(
     return distribution.box_plots(materialize(value_counts(raw, roles.measures(raw))), reach)
 
 
+@job
 def histogram_counts(
     spark: SparkSession, data_dir: str, *, columns: tuple[str, ...] = TENURES, max_bins: int = MAX_BINS
 ) -> DataFrame:
@@ -141,6 +154,7 @@ def histogram_counts(
     return distribution.histograms(materialize(value_counts(raw, ROLES.measures(raw, columns))), max_bins)
 
 
+@job
 def iqr_outliers(
     spark: SparkSession, data_dir: str, *, columns: tuple[str, ...] = CAPPED_MEASURES, reach: float = WHISKER_REACH
 ) -> DataFrame:
@@ -152,6 +166,7 @@ def iqr_outliers(
     return outliers.select(COLUMN, ROW_KEY, F.col("value").alias("outlier_value"), "side", LABEL)
 
 
+@job
 def outlier_profile(
     spark: SparkSession, data_dir: str, *, columns: tuple[str, ...] = CAPPED_MEASURES, reach: float = WHISKER_REACH
 ) -> DataFrame:
@@ -163,6 +178,7 @@ def outlier_profile(
     )
 
 
+@job
 def encoding_correlation(
     spark: SparkSession,
     data_dir: str,
@@ -176,11 +192,13 @@ def encoding_correlation(
     return pairs.select(F.col("column_a").alias(COLUMN), "n", "r")
 
 
+@job
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate all pairs of numeric columns, each pair on the rows where both are filled."""
     return numeric_correlations(read_analysis_table(spark, data_dir).drop(ROW_KEY))
 
 
+@job
 def narrowest_integer_types(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Write the table with each numeric column in the narrowest lossless integer type, and list the types."""
     raw = read_analysis_table(spark, data_dir)
@@ -191,6 +209,7 @@ def narrowest_integer_types(spark: SparkSession, data_dir: str, *, output_dir: s
     return stored
 
 
+@job
 def approx_percentiles(
     spark: SparkSession,
     data_dir: str,
@@ -204,6 +223,7 @@ def approx_percentiles(
     return sketches.percentiles(raw, roles.measures(raw), percents, rank_error)
 
 
+@job
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the number of levels of every text column, to tell categories from identifiers."""
     raw = read_analysis_table(spark, data_dir)

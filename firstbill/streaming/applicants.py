@@ -12,11 +12,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firstbill.catalog import job
 from firstbill.functions.dates import as_event_time, local_time
 from firstbill.operators import applicants
 from firstbill.operators.applicants import GRACE, HOUR, IntakeRules
 from firstbill.operators.frames import union_all
-from firstbill.plans.intake import RULES, add_new_hours, open_counters, read_routes
+from firstbill.plans.intake import add_new_hours, open_counters
+from firstbill.plans.proposals import RULES, read_routes
 from firstbill.sources import files
 from firstbill.sources.tables import stream_table, table_path
 from firstbill.sources.workspace import materialize, output_folder
@@ -95,6 +97,7 @@ class _HourlyCounts:
         run(writer, self.folder, self.name, every)
 
 
+@job
 def stream_hourly_applicants(
     spark: SparkSession,
     data_dir: str,
@@ -119,6 +122,7 @@ def stream_hourly_applicants(
     return read_batches(spark, path, f"{HOUR} timestamp_ntz, loja_id bigint, applicants bigint")
 
 
+@job
 def stream_daily_counters(
     spark: SparkSession,
     data_dir: str,

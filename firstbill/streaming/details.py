@@ -10,6 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firstbill.catalog import job
 from firstbill.functions.dates import local_time
 from firstbill.operators import responses
 from firstbill.session import concurrently
@@ -55,6 +56,7 @@ def pair_batch(landed: DataFrame, batch_id: int, folder: str) -> None:
     write_batch(pairs, table_path(folder, "proposal_details"), batch_id)
 
 
+@job
 def stream_proposal_details(
     spark: SparkSession,
     data_dir: str,

@@ -4,6 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firstbill.catalog import job
 from firstbill.models.dataset import Setup
 from firstbill.plans.modelling import SETUP, stored_scorecard
 from firstbill.sources import files, schemas
@@ -12,6 +13,7 @@ from firstbill.sources.workspace import output_folder
 from firstbill.streaming.running import run
 
 
+@job
 def stream_score_applicants(
     spark: SparkSession,
     data_dir: str,

@@ -11,7 +11,7 @@ from firstbill.plans import cleaning as jobs
 from firstbill.plans import features
 from firstbill.sources.delimited import read_delimited
 from firstbill.sources.tables import read_analysis_table, read_table
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_meets_specification, assert_same_rows
 from tests.tables import frame
 
 NUMBERS = "tempoempregado int, tempomoradiaanos int, prop_valor_renda_bruta string, score_bv double"
@@ -85,6 +85,11 @@ def test_levels_are_in_code_point_order_and_unseen_ones_set_nothing(spark):
     }
 
 
+@pytest.mark.parametrize("job", [features.feature_dictionary, features.feature_matrix])
+def test_features_too_many_to_broadcast_are_numbered_alike(spark, damaged_data, job):
+    assert_meets_specification(job(spark, damaged_data, max_broadcast=50), job.__name__, damaged_data)
+
+
 @pytest.mark.parametrize("leak", ["flg_naopagou", "linha", "vlr_entrada", "dias_atraso"])
 def test_leaking_columns_are_refused_as_features(leak):
     with pytest.raises(ValueError, match=leak):

@@ -1,6 +1,7 @@
 import pytest
 
-from firstbill.cli import build_parser, jobs, main
+from firstbill.catalog import jobs
+from firstbill.cli import build_parser, main
 from firstbill.sources.tables import read_table
 from tests import tables
 from tests.proposals import LOOKUPS, PROPOSALS, as_responses, totals

@@ -3,7 +3,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from firstbill.operators.applicants import IntakeRules
-from firstbill.plans import intake
+from firstbill.plans import intake, proposals
 from firstbill.sources import files
 from firstbill.sources.counter_table import CounterTable
 from tests import tables
@@ -37,31 +37,31 @@ def subfolders(path):
 
 
 def test_an_applicant_counts_once_per_hour_for_their_first_store(spark, data):
-    assert_same_rows(intake.applicants_per_store(spark, data), [(at(9), 1, 1), (at(9), 2, 1), (at(10), 1, 1)])
+    assert_same_rows(proposals.applicants_per_store(spark, data), [(at(9), 1, 1), (at(9), 2, 1), (at(10), 1, 1)])
     other_rules = IntakeRules(policy="CARTAO_P2", first_hour=0)
-    assert_same_rows(intake.applicants_per_store(spark, data, rules=other_rules), [(at(9), 2, 1)])
+    assert_same_rows(proposals.applicants_per_store(spark, data, rules=other_rules), [(at(9), 2, 1)])
 
 
 def test_ties_go_to_the_lowest_operation_then_store_with_nulls_last(spark, tmp_path):
     rows = [proposal(None, "09:00", "a", "001"), proposal(2, "09:00", "a", None), proposal(2, "09:00", "a", "002")]
     data = tables.write_tables(tmp_path, propostas=rows, **LOOKUPS)
-    assert_same_rows(intake.applicants_per_store(spark, data), [(at(9), 2, 1)])
+    assert_same_rows(proposals.applicants_per_store(spark, data), [(at(9), 2, 1)])
 
 
 def test_funnel(spark, data):
-    assert_same_rows(intake.intake_funnel(spark, data), [(at(9), 4, 3, 2, 2, 2), (at(10), 3, 3, 2, 1, 1)])
+    assert_same_rows(proposals.intake_funnel(spark, data), [(at(9), 4, 3, 2, 2, 2), (at(10), 3, 3, 2, 1, 1)])
 
 
 def test_arrival_at_the_deadline_is_on_time(spark, tmp_path):
     delays = [timedelta(minutes=70, microseconds=extra) for extra in (0, 1, 1_999_999)]
     rows = [proposal(number, "14:00", "a", "001", delay=delay) for number, delay in enumerate(delays)]
-    late = intake.late_proposals(spark, tables.write_tables(tmp_path, propostas=rows))
+    late = proposals.late_proposals(spark, tables.write_tables(tmp_path, propostas=rows))
     assert_same_rows(late.select("codigooperacao", "seconds_late"), [(1, 0), (2, 1)])
 
 
 def test_forty_one_ids_make_three_batches(spark, tmp_path):
     rows = [proposal(code, "14:00", "a", "001") for code in [*range(41), 3, None]]
-    batches = intake.detail_request_batches(spark, tables.write_tables(tmp_path, propostas=rows))
+    batches = proposals.detail_request_batches(spark, tables.write_tables(tmp_path, propostas=rows))
     assert [row.codes for row in batches.orderBy("batch_no").collect()] == [[*range(20)], [*range(20, 40)], [40]]
 
 

@@ -9,8 +9,8 @@ from firstbill.operators import distribution, profiling, sketches
 from firstbill.operators.correlation import numeric_correlations
 from firstbill.operators.profiling import value_counts
 from firstbill.operators.roles import ColumnRoles
-from firstbill.plans import intake
 from firstbill.plans import profiling as reports
+from firstbill.plans import proposals
 from firstbill.specifications import specification
 from tests.comparison import assert_same_rows, connect
 from tests.tables import frame
@@ -141,4 +141,4 @@ def test_estimated_distinct_counts_are_close(spark, request, data):
     assert_close_counts(reports.approx_distinct_counts(spark, data_dir).collect(), levels.fetchall())
 
     reach = connect(data_dir).sql(specification("exact_applicant_reach"))
-    assert_close_counts(intake.approx_applicant_reach(spark, data_dir).collect(), reach.fetchall())
+    assert_close_counts(proposals.approx_applicant_reach(spark, data_dir).collect(), reach.fetchall())

@@ -7,11 +7,11 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from firstbill.cli import jobs
+from firstbill.catalog import jobs
 from firstbill.functions.dates import local_time
 from firstbill.operators import cohorts, responses
 from firstbill.operators.frames import broadcast_if_small, spread
-from firstbill.plans import intake
+from firstbill.plans import proposals
 from firstbill.plans.cohorts import card_database
 from firstbill.sources.tables import read_table, write_table
 from tests.comparison import assert_meets_specification, physical_plan
@@ -71,10 +71,10 @@ def test_hot_tax_ids_and_operations_are_split_among_tasks(spark, no_automatic_br
         hot = F.xxhash64(*unique) % 3 == 0
         return rows.withColumns({name: F.when(hot, value).otherwise(F.col(name)) for name, value in values.items()})
 
-    db, variables = card_database(spark, large_data), intake.proposal_variables(spark, large_data)
+    db, variables = card_database(spark, large_data), proposals.proposal_variables(spark, large_data)
     good = cohorts.good_standing(replace(db, persons=with_hot(db.persons, ["nome"], {"cpf": "1"})), COHORT_RULES[1])
     one_proposal = {"codigooperacao": 1, "janela": local_time(datetime(2018, 11, 24))}
-    headers = with_hot(intake.proposal_headers(spark, large_data), ["idresposta", "item_no"], one_proposal)
+    headers = with_hot(proposals.proposal_headers(spark, large_data), ["idresposta", "item_no"], one_proposal)
     for joined in (cohorts.labelled(good.limit(0), good, variables), responses.pair(headers, variables)):
         joined.collect()
         assert "skew=true" in physical_plan(joined, capsys)

@@ -4,7 +4,7 @@ import json
 from datetime import datetime
 
 from firstbill.operators import responses
-from firstbill.plans import intake
+from firstbill.plans import proposals
 from tests import tables
 from tests.comparison import assert_same_rows
 
@@ -83,7 +83,7 @@ def test_five_retries_are_allowed_and_every_response_is_filed(spark, tmp_path):
     attempts = {1: [(1, "{}"), (1, "{}")], 2: [(1, None), (6, "{}")], 3: [(7, "{}")], 4: [(1, '{"errorMessage": 1}')]}
     rows = [{"idrequisicao": key, "tentativa": n, "corpo": body} for key in attempts for n, body in attempts[key]]
     data = tables.write_tables(tmp_path / "data", api_respostas=rows)
-    outcomes = intake.request_outcomes(spark, data, output_dir=str(tmp_path))
+    outcomes = proposals.request_outcomes(spark, data, output_dir=str(tmp_path))
     assert_same_rows(
         outcomes.select("idrequisicao", "n_attempts", "outcome"),
         [(1, 1, "ok"), (2, 2, "retried"), (3, 1, "failed"), (4, 1, "failed")],
