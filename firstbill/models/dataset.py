@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from firstbill.operators.cleaning import Cleaner
 from firstbill.operators.encoding import Encoder, FeatureSet
+from firstbill.operators.frames import spread
 from firstbill.operators.recipe import Recipe
 from firstbill.operators.sampling import SEED, TEST, TEST_SHARE, TRAIN, modelling_role
 from firstbill.operators.scaling import VectorScaler
@@ -94,7 +95,7 @@ class Matrix:
         return len(self.encoder.features)
 
     def vectors(self, *extra_columns: str) -> DataFrame:
-        return self.encoder.transform(self.cleaned, [ROW_KEY, LABEL, *extra_columns])
+        return self.encoder.transform(spread(self.cleaned, ROW_KEY), [ROW_KEY, LABEL, *extra_columns])
 
     def with_roles(self, balance: bool = True) -> "Matrix":
         """Give each row its ``role``: train, test or unused."""
@@ -103,7 +104,7 @@ class Matrix:
 
     def sample(self, condition: Column, *extra_columns: str) -> Sample:
         """Rows are chosen before they are encoded, since no filter moves past MLlib's vector assembler."""
-        chosen = self.cleaned.where(condition)
+        chosen = spread(self.cleaned, ROW_KEY).where(condition)
         return Sample.store(self.encoder.transform(chosen, [ROW_KEY, LABEL, *extra_columns]), self.width)
 
     def holdout(self, balance: bool = True) -> Holdout:

@@ -6,7 +6,7 @@ fits. Here Spark sums the exact gradients of all fits in one pass, and each take
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -19,7 +19,9 @@ from firstbill.models.classifiers import Scorer
 from firstbill.models.dataset import Sample
 from firstbill.models.passes import NO_FOLD, as_matrix, log_odds_scorer, sigmoid, sum_over_rows
 from firstbill.operators.encoding import FEATURES
-from firstbill.sources.schemas import LABEL
+from firstbill.operators.frames import spread
+from firstbill.sources.schemas import LABEL, ROW_KEY
+from firstbill.sources.workspace import materialize
 
 PASSES = 50
 START_RATE = 0.05
@@ -162,6 +164,8 @@ class _Trainer:
 
 def held_out_hits(candidates: Sequence[TunableNetwork], train: Sample, folds: int, seed: int) -> np.ndarray:
     """Per candidate and fold: the fold's rows that are predicted right after training on the other folds."""
+    # Hundreds of fits make a row costly, so even a small sample is worth all cores.
+    train = replace(train, rows=materialize(spread(train.rows, ROW_KEY)))
     trainer = _Trainer(train, [(network, fold) for network in candidates for fold in range(folds)], seed)
     trainer.train()
     hits = trainer.held_out_hits()

@@ -18,8 +18,8 @@ from firstbill.sources.workspace import ship_package
 Slot = tuple[int, np.ndarray]
 _SLOTS = "slot bigint, numbers array<double>"
 
-# The sums of this many tasks are fetched directly, which saves the shuffle.
-MAX_COLLECTED_PARTS = 2
+# The sums of up to this many partitions are fetched directly, which saves the shuffle.
+MAX_COLLECTED_PARTS = 8
 
 # The held-out fold of a fit that learns from all rows.
 NO_FOLD = -1

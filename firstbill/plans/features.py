@@ -7,7 +7,7 @@ from firstbill.catalog import job
 from firstbill.functions.vectors import nonzero_entries
 from firstbill.operators import encoding, sampling
 from firstbill.operators.encoding import FEATURES, MAX_FEATURES, Encoder, FeatureSet, TooManyFeatures
-from firstbill.operators.frames import named
+from firstbill.operators.frames import named, spread
 from firstbill.operators.sampling import SEED, TEST_SHARE
 from firstbill.operators.scaling import ColumnScaler
 from firstbill.plans.cleaning import cleaned_table
@@ -41,8 +41,8 @@ def feature_matrix(
     cleaned, key = cleaned_table(spark, data_dir), [ROW_KEY, LABEL]
     try:
         encoder = Encoder.fit(cleaned, features, max_broadcast)
-        width = len(encoder.features)
-        rows = encoder.transform(cleaned, key).withColumn("entries", nonzero_entries(F.col(FEATURES)))
+        width, vectors = len(encoder.features), encoder.transform(spread(cleaned, ROW_KEY), key)
+        rows = vectors.withColumn("entries", nonzero_entries(F.col(FEATURES)))
     except TooManyFeatures:
         dictionary = encoding.joined_dictionary(cleaned, features)
         width, rows = dictionary.count(), encoding.joined_entries(cleaned, features, dictionary, key)

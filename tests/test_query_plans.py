@@ -88,8 +88,10 @@ def test_only_a_table_of_few_files_is_spread(spark, tmp_path):
 
 
 @pytest.mark.parametrize("name", ["clean_features", "feature_matrix", "downsample_majority", "iqr_outliers"])
-def test_rows_are_not_shuffled(plan, name):
-    assert "Exchange" not in operators(plan(name))
+def test_rows_of_a_table_that_fills_the_cores_are_not_shuffled(spark, small_data, tmp_path, capsys, name):
+    rows = read_table(spark, small_data, "base_tratada")
+    write_table(rows.repartition(spark.sparkContext.defaultParallelism), str(tmp_path), "base_tratada")
+    assert "Exchange" not in operators(physical_plan(jobs()[name](spark, str(tmp_path)), capsys))
 
 
 @pytest.mark.parametrize("name", ["missing_report", "low_information_report", "correlation_matrix", "approx_roc_auc"])
