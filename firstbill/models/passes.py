@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstbill.models.classifiers import FormulaScorer
@@ -89,3 +89,18 @@ def log_odds_scorer(log_odds: Callable[[np.ndarray], np.ndarray]) -> FormulaScor
         return pa.array(sigmoid(log_odds(as_matrix(features))), pa.float64())
 
     return FormulaScorer(lambda vector: probability(vector_to_array(vector)))
+
+
+def widening_udf(widen: Callable[..., np.ndarray], *columns: Column) -> Column:
+    """An array column from a function that turns narrow columns of the training rows into a wide matrix.
+
+    A task reads all its input before it answers. A worker that writes megabytes while a backlog fills its
+    socket can stall that connection for good, and training partitions are of bounded size.
+    """
+
+    @F.arrow_udf("array<double>")
+    def widened(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in list(batches):
+            yield as_lists(widen(*batch.flatten()))
+
+    return widened(F.struct(*columns))

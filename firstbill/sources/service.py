@@ -39,6 +39,9 @@ Preparation = Callable[[str, DataFrame], DataFrame]
 
 LANDED = f"{schemas.INTAKE_TABLES['api_respostas']}, payload string"
 
+# A connection works through its requests in portions of about this size, which it holds in memory.
+REQUESTS_PER_PORTION = 5000
+
 
 @dataclass(frozen=True)
 class HttpTransport:
@@ -125,12 +128,14 @@ class ProposalService:
         layout = to_arrow_schema(StructType.fromDDL(LANDED))
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            # Reading ahead keeps long answers and a backlog of requests from stalling the worker's socket.
+            for batch in list(batches):
                 for request in batch.to_pylist():
                     yield pa.RecordBatch.from_pylist(list(self._attempts(request)), layout)
 
         ship_package(spark)
-        answers = numbered.repartition(self.connections, "number").mapInArrow(send, LANDED)
+        portions = max(self.connections, numbered.count() // REQUESTS_PER_PORTION)
+        answers = numbered.repartition(portions, "number").mapInArrow(send, LANDED).coalesce(self.connections)
         answers.write.mode("append").parquet(table_path(data_dir, "api_respostas"))
 
     def fetch(self, hours: DataFrame, data_dir: str, prepare: Preparation = lambda _, requests: requests) -> DataFrame:
