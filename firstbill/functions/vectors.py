@@ -22,10 +22,15 @@ def stored_positions(vector: Column) -> Column:
     return F.coalesce(F.unwrap_udt(vector)["indices"], every_position)
 
 
-def nonzero_entries(vector: Column) -> Column:
-    """An array of ``(position, value)``, ascending by position."""
-    entries = F.arrays_zip(stored_positions(vector).alias("position"), stored_values(vector).alias("value"))
-    return F.filter(entries, lambda entry: entry["value"] != 0)
+def nonzero_values(vector: Column) -> Column:
+    return F.array_remove(stored_values(vector), 0.0)
+
+
+def nonzero_positions(vector: Column) -> Column:
+    """The positions that ``nonzero_values`` belong to. Most vectors store no zeros, and need no search."""
+    positions, values = stored_positions(vector), stored_values(vector)
+    searched = F.array_compact(F.zip_with(positions, values, lambda position, value: F.when(value != 0, position)))
+    return F.when(F.array_contains(values, 0.0), searched).otherwise(positions)
 
 
 def distance_to(vector: Column, point: np.ndarray) -> Column:

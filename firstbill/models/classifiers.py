@@ -90,6 +90,8 @@ def l2_penalty(cost: float, rows: int) -> dict:
 
 @dataclass(frozen=True)
 class LinearSvm:
+    """Minimises half the squared weights plus ``cost`` times the summed hinge loss."""
+
     cost: float = 10.0
     max_passes: int = 100
 
@@ -132,6 +134,8 @@ class Forest:
 
 @dataclass(frozen=True)
 class Boosting:
+    """Boosted trees on the log loss. Each level of each tree is a Spark job, so even a small sample takes a while."""
+
     trees: int = 500
     max_depth: int = 2
     learning_rate: float = 0.01

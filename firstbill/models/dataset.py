@@ -67,6 +67,8 @@ class Sample:
 
 @dataclass(frozen=True)
 class Holdout:
+    """Train rows, and test rows from which nothing is ever learned."""
+
     train: Sample
     test: Sample
 

@@ -129,6 +129,8 @@ class _Stack:
 
 
 class _Trainer:
+    """Trains pairs of a network and the fold that it must not see, on centred features."""
+
     def __init__(self, train: Sample, fits: Sequence[tuple[TunableNetwork, int]], seed: int):
         by_shape = {}
         for network, fold in fits:

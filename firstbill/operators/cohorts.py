@@ -42,6 +42,8 @@ ACCOUNT_COLUMNS = ("vlr_entrada", "datacadastro", "datainicioatraso", "limite",
 
 @dataclass(frozen=True)
 class CardDatabase:
+    """The seven card tables. A holder's id is that of their person."""
+
     persons: DataFrame
     holders: DataFrame
     limits: DataFrame

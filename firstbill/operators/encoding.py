@@ -125,7 +125,7 @@ def joined_dictionary(cleaned: DataFrame, columns: FeatureSet) -> DataFrame:
 
 
 def joined_entries(cleaned: DataFrame, columns: FeatureSet, dictionary: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per unique ``key``, the non-zero ``entries`` of its vector, found by a join instead of a broadcast."""
+    """Per unique ``key``, the positions and values of its non-zero features, by a join instead of a broadcast."""
     levels = long_form(cleaned, {name: F.col(name) for name in columns.categories}, key)
     indicators = levels.withColumnRenamed("value", "level").join(dictionary, [COLUMN, "level"])
 
@@ -135,4 +135,5 @@ def joined_entries(cleaned: DataFrame, columns: FeatureSet, dictionary: DataFram
     switched_on = indicators.groupBy(*key).agg(F.collect_list(entry(F.col("feature_no"), F.lit(1.0))).alias("on"))
     numbers = F.array(*(entry(F.lit(at), number) for at, (_, number) in enumerate(sorted(columns.numbers().items()))))
     entries = F.concat(F.filter(numbers, lambda number: number["value"] != 0), F.coalesce("on", F.array()))
-    return cleaned.join(switched_on, list(key), "left").select(*key, F.sort_array(entries).alias("entries"))
+    rows = cleaned.join(switched_on, list(key), "left").withColumn("entries", F.sort_array(entries))
+    return rows.select(*key, "entries.position", "entries.value")

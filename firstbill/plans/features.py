@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstbill.catalog import job
-from firstbill.functions.vectors import nonzero_entries
+from firstbill.functions.vectors import nonzero_positions, nonzero_values
 from firstbill.operators import encoding, sampling
 from firstbill.operators.encoding import FEATURES, MAX_FEATURES, Encoder, FeatureSet, TooManyFeatures
 from firstbill.operators.frames import named, spread
@@ -42,16 +42,12 @@ def feature_matrix(
     try:
         encoder = Encoder.fit(cleaned, features, max_broadcast)
         width, vectors = len(encoder.features), encoder.transform(spread(cleaned, ROW_KEY), key)
-        rows = vectors.withColumn("entries", nonzero_entries(F.col(FEATURES)))
+        rows = vectors.select(*key, nonzero_positions(F.col(FEATURES)), nonzero_values(F.col(FEATURES)))
     except TooManyFeatures:
         dictionary = encoding.joined_dictionary(cleaned, features)
         width, rows = dictionary.count(), encoding.joined_entries(cleaned, features, dictionary, key)
-    return rows.select(
-        *key,
-        F.lit(width).alias("width"),
-        F.col("entries.position").alias("feature_nos"),
-        F.col("entries.value").alias("feature_values"),
-    )
+    arrays = ["feature_nos", "feature_values"]
+    return rows.toDF(*key, *arrays).select(*key, F.lit(width).alias("width"), *arrays)
 
 
 @job

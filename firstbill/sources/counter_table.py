@@ -34,6 +34,8 @@ class _Version:
 
 
 class CounterTable:
+    """Counters by store and day, to which named batches of counts are added exactly once."""
+
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._versions = files.join(path, "versions")

@@ -54,17 +54,18 @@ def read_delimited(spark: SparkSession, path: str, schema: str | StructType) ->
 
 def _inferred_types(fields: DataFrame) -> dict[int, str]:
     """By position, the first type that fits all of a column's values. Leading zeros mark an identifier."""
-    text = F.col("col")
-    whole = text.rlike(r"\A-?(0|[1-9][0-9]*)\z")
-    fits = {
-        "int": whole & text.try_cast("int").isNotNull(),
-        "bigint": whole & text.try_cast("bigint").isNotNull(),
-        "double": ~whole & text.rlike(r"\A-?(Infinity|(0|[1-9][0-9]*)(\.[0-9]+)?([eE][-+]?[0-9]+)?)\z"),
-        "string": F.lit(True),
-    }
-    first_fit = F.coalesce(*(F.when(test, rank) for rank, test in enumerate(fits.values())))
+    text, kinds = F.col("col"), ["int", "bigint", "double", "string"]
+    whole = F.when(text.try_cast("int").isNotNull(), "int").when(text.try_cast("bigint").isNotNull(), "bigint")
+    kind = (
+        F.when(F.ascii(text) > ord("9"), "string")
+        .when(text.rlike(r"\A-?(0|[1-9][0-9]*)\z"), whole.otherwise("string"))
+        .when(text.rlike(r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"), "double")
+        .otherwise("string")
+    )
     cells = fields.select(F.posexplode_outer("fields")).where(text.isNotNull())
-    return {position: list(fits)[rank] for position, rank in cells.groupBy("pos").agg(F.max(first_fit)).collect()}
+    found = cells.select("pos", kind).distinct().collect()
+    # In order of generality, so that a column's most general kind is the one that stays.
+    return dict(sorted(found, key=lambda row: kinds.index(row[1])))
 
 
 def import_delimited(

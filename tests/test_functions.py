@@ -68,10 +68,11 @@ def test_instants_are_read_as_python_reads_them(spark, texts):
 def test_vectors_are_read_alike_whether_dense_or_sparse(spark):
     dense, sparse = Vectors.dense(0, 3000.1, 0, -4), Vectors.sparse(4, [1, 3], [3000.1, -4])
     rows = spark.createDataFrame([(dense,), (sparse,)], ["v"])
-    for entries, to_itself, to_other in rows.select(
-        vectors.nonzero_entries(F.col("v")),
+    for positions, values, to_itself, to_other in rows.select(
+        vectors.nonzero_positions(F.col("v")),
+        vectors.nonzero_values(F.col("v")),
         vectors.distance_to(F.col("v"), np.array([0, 3000.1, 0, -4])),
         vectors.distance_to(F.col("v"), np.array([3, 3000.1, 0, 0])),
     ).collect():
-        assert entries == [(1, 3000.1), (3, -4.0)]
+        assert (positions, values) == ([1, 3], [3000.1, -4.0])
         assert (to_itself, to_other) == (0.0, pytest.approx(5))

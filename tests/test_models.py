@@ -1,6 +1,7 @@
 """Models are judged on held-out rows against the bureau's score, and against direct solutions where one exists."""
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow.compute as pc
@@ -93,6 +94,24 @@ def test_tree_scores_are_the_shares_of_defaulters_in_its_leaves(spark, damaged_d
     assert all(score == pytest.approx(share) for score, share in leaves)
 
 
+@pytest.mark.parametrize(
+    ("job", "threshold"),
+    [
+        (modelling.random_forest, 0.5),
+        (partial(modelling.gradient_boosting, classifier=QUICK_BOOSTING), 0.5),
+        (modelling.neural_network, 0.5),
+        (modelling.linear_svm, 0),
+        (modelling.rbf_svm, 0),
+    ],
+)
+def test_a_model_job_scores_every_cleaned_row_and_ranks_the_held_out_ones(spark, medium_data, job, threshold):
+    scored = job(spark, medium_data).toPandas()
+    assert len(scored) == cleaning.cleaned_table(spark, medium_data).count()
+    assert scored.score.notna().all() and (scored.prediction == (scored.score > threshold)).all()
+    held_out = scored[scored.role == "test"]
+    assert pairwise_auc(held_out[LABEL], held_out.score) > 0.68
+
+
 def test_every_classifier_beats_the_bureau_on_all_features(spark, large_data, bureau_auc):
     holdout = modelling.read_matrix(spark, large_data, Setup()).holdout().standardized()
     classifiers = [Tree(), Forest(), QUICK_BOOSTING, Network(), LinearSvm(), RadialSvm()]

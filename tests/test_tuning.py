@@ -74,6 +74,14 @@ def test_boosting_equals_the_textbook_algorithm(spark):
     assert scores.to_numpy() == pytest.approx(plain_boosting(x, y, settings), abs=1e-5)
 
 
+def test_each_stage_draws_its_own_share_of_the_rows():
+    lots = np.random.default_rng(1).integers(-(2**63), 2**63, 50_000)
+    draws = np.array([boosting_grid.in_subsample(lots, stage, 0.5) for stage in range(1, 301)])
+    assert draws.mean(axis=1) == pytest.approx(0.5, abs=0.01)
+    assert abs(np.corrcoef(draws) - np.eye(300)).max() < 0.03
+    assert boosting_grid.in_subsample(lots, 1, 1).all()
+
+
 def test_boosting_by_rows_and_by_fits_grow_the_same_trees(spark):
     train = sample(spark, *ring(300, seed=1), folds=2)
     grid = list(product([TunableBoosting(3, 3, 10, 0.1, 0.5), TunableBoosting(2, 2, 2, 0.5, 1)], [NO_FOLD, 1]))
