@@ -1,3 +1,5 @@
+from datetime import date, datetime, timedelta
+
 import pytest
 
 from firstbill.catalog import jobs
@@ -15,6 +17,17 @@ def test_every_job_explains_itself(capsys):
     assert "--setup.recipe.max-income" in capsys.readouterr().out
 
 
+def test_options_are_read_by_the_type_of_their_parameter():
+    def parsed(*arguments):
+        return build_parser().parse_args([arguments[0], "data", *arguments[1:]])
+
+    assert abs(parsed("hourly_intake", "--run-time", "now").run_time - datetime.now()) < timedelta(minutes=1)
+    assert parsed("defaulter_cohort", "--as-of", "2019-01-31").as_of == date(2019, 1, 31)
+    assert parsed("tune_svm", "--costs", "1", "5").costs == [1, 5]
+    stream = parsed("stream_daily_counters", "--grace", "2.5", "--close")
+    assert (stream.grace, stream.close) == (timedelta(seconds=150), True)
+
+
 def test_options_reach_the_job_and_steps_are_logged(spark, tmp_path, caplog):
     data = tables.write_tables(tmp_path / "data", api_respostas=as_responses(PROPOSALS), **LOOKUPS)
     options = ["--run-time", "2018-11-24T10:05", "--rules.policy", "CARTAO_P2", "--output-dir", str(tmp_path)]
