@@ -7,7 +7,7 @@ A job's options are its keyword parameters. Settings that come in a group take a
 import argparse
 import inspect
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import fields, is_dataclass, replace
 from datetime import date, datetime, timedelta
 from types import UnionType
@@ -72,10 +72,10 @@ def _value(name: str, default: object, given: dict) -> object:
     return replace(default, **changes)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(catalog: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="firstbill", description="First-payment default analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (catalog or jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder with the input tables")
@@ -86,12 +86,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, catalog: Mapping[str, Job] | None = None) -> int:
     """Run one job. The status is 1 if it failed, so that a scheduler can try again."""
-    given = vars(build_parser().parse_args(arguments))
+    given = vars(build_parser(catalog).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
-    job = jobs()[given["job"]]
+    job = (catalog or jobs())[given["job"]]
     try:
         keywords = {keyword.name: _value(keyword.name, keyword.default, given) for keyword in _keywords(job)}
         result = job(build_session(f"firstbill {job.__name__}"), given["data_dir"], **keywords)

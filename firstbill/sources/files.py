@@ -36,6 +36,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a working folder that the caller has made in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted entries of a folder, without hidden ones; none if the folder is absent."""
     file_system, location = _locate(spark, folder)

@@ -1,8 +1,12 @@
 """Intermediate results. They go to the shared folder in ``spark.checkpoint.dir`` and so outlive executors."""
 
+import atexit
 import io
+import shutil
 import tempfile
 import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from uuid import uuid4
 from zipfile import ZipFile
@@ -11,18 +15,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firstbill.sources import files
 
+Store = Callable[[DataFrame], DataFrame]
+
 _ARCHIVE = "firstbill.zip"
 _shipping = threading.Lock()
 
 
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="firstbill-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may leave it unset."""
+    """The session's checkpoint folder. A local session may leave it unset, and gets one that ends with the process."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
         if not configured and context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="firstbill-"))
+        context.setCheckpointDir(configured or _temporary_folder())
     return configured or context.getCheckpointDir()
 
 
@@ -37,6 +49,27 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def _write_and_read(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def store(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a table: later steps read only their columns, and joins know its true size."""
+    return _write_and_read(df, output_folder(df.sparkSession, None, "table"))
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Store]:
+    """Gives a ``store`` whose tables lie in a new folder, which is removed when the block ends."""
+    folder = output_folder(spark, None, "scratch")
+    files.make_folder(spark, folder)
+    try:
+        yield lambda df: _write_and_read(df, files.join(folder, uuid4().hex))
+    finally:
+        files.remove(spark, folder)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in tasks, once per application, so that executors need no install."""
     package = Path(__file__).parents[1]
