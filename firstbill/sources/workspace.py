@@ -50,7 +50,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def _write_and_read(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
