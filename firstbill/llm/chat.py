@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from firstbill.llm.chat_templates import Template, Turn, instruction_template
-from firstbill.llm.tables import with_running_sums
+from firstbill.llm.tables import lookup, with_running_sums
 from firstbill.llm.texts import rows_of
 from firstbill.sources.workspace import ship_package, store
 
@@ -96,7 +96,7 @@ def locate_turns(
 def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
     """Give each turn its ``part``, and repeat the last turns of a part as the ``context`` of the next."""
     whole = {"part": F.lit(0).cast("long"), "context": F.lit(False)}
-    long = store(turns.groupBy("conversation").count().where(F.col("count") > part_turns))
+    long = lookup(store(turns.groupBy("conversation").count().where(F.col("count") > part_turns)))
     if long.isEmpty():
         return turns.withColumns(whole)
     order, number = [F.asc_nulls_last("turn"), "role", "text"], F.col("number")

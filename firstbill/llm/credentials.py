@@ -6,6 +6,8 @@ near them in the same scope: a paragraph, a section of an INI file, or a YAML do
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +22,8 @@ IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 class Detector:
     """Takes ``group`` of the leftmost non-overlapping matches of a Java pattern, unless it is too short.
 
-    The group must end its match. A ``weak`` candidate counts only beside a complementary part.
+    The group must end its match. A ``weak`` candidate counts only beside a complementary part. Every match holds one
+    of the ``marks``, if any are given, so texts without them are spared the pattern.
     """
 
     kind: str
@@ -29,6 +32,10 @@ class Detector:
     group: int = 0
     min_length: int = 1
     weak: bool = False
+    marks: tuple[str, ...] = ()
+
+    def occurs_in(self, text: Column) -> Column:
+        return reduce(or_, map(text.contains, self.marks), F.lit(not self.marks)) & text.rlike(self.pattern)
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
@@ -39,22 +46,25 @@ def _setting(*names: str) -> str:
     return rf"(?i)(?<![a-z])(?:{'|'.join(names)}){_IS}"
 
 
+_SIGNS, _URL = (":", "="), ("://",)
+_ASSIGNMENT = rf"(?i)(password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)"
 STRONG = (
-    Detector("assign", SECRET, rf"(?i)(password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)", 2, 6),
-    Detector("access", IDENTIFIER, r"AKIA[A-Z0-9]{16,}"),
+    Detector("assign", SECRET, _ASSIGNMENT, group=2, min_length=6, marks=_SIGNS),
+    Detector("access", IDENTIFIER, r"AKIA[A-Z0-9]{16,}", marks=("AKIA",)),
     Detector("hex", SECRET, r"[0-9a-f]{24,}"),
 )
+_HOST = _setting("host(?:name)?", "server", "endpoint")
 _LOGIN = _setting("user(?:_?name| id)?", "uid", "login", "account(?:_?name)?", "(?:client|app|key|account)_?s?id")
 _PASSPHRASE = _setting("pwd", "pass(?:word|wd|phrase)?", "(?:access|account|secret|private)_?key")
 _RANDOM_KEY = r"(?<![A-Za-z0-9+/])(?=[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=]))(?=.{0,39}[a-z])(?=.{0,39}[A-Z]).{40}"
 WEAK = (
-    Detector("login", IDENTIFIER, _LOGIN + _VALUE, 1, 2, weak=True),
-    Detector("url_user", IDENTIFIER, r"://([^\s:/@]++)(?=:[^\s/@]++@)", 1, weak=True),
-    Detector("passphrase", SECRET, _PASSPHRASE + _VALUE, 1, 3, weak=True),
-    Detector("url_password", SECRET, r"://[^\s:/@]*+:([^\s/@]++)(?=@)", 1, weak=True),
+    Detector("login", IDENTIFIER, _LOGIN + _VALUE, group=1, min_length=2, weak=True, marks=_SIGNS),
+    Detector("url_user", IDENTIFIER, r"://([^\s:/@]++)(?=:[^\s/@]++@)", group=1, weak=True, marks=_URL),
+    Detector("passphrase", SECRET, _PASSPHRASE + _VALUE, group=1, min_length=3, weak=True, marks=_SIGNS),
+    Detector("url_password", SECRET, r"://[^\s:/@]*+:([^\s/@]++)(?=@)", group=1, weak=True, marks=_URL),
     Detector("random_key", SECRET, _RANDOM_KEY, weak=True),
-    Detector("url_host", ENDPOINT, r"://(?:[^\s/@]*+@)?([\w.-]*\w(?::\d+)?)", 1, weak=True),
-    Detector("host", ENDPOINT, _setting("host(?:name)?", "server", "endpoint") + r"([\w.-]++)(?!://)", 1, weak=True),
+    Detector("url_host", ENDPOINT, r"://(?:[^\s/@]*+@)?([\w.-]*\w(?::\d+)?)", group=1, weak=True, marks=_URL),
+    Detector("host", ENDPOINT, _HOST + r"([\w.-]++)(?!://)", group=1, weak=True, marks=_SIGNS),
 )
 # A blank line, a [section] line or a --- line.
 _SCOPE_BREAK = Detector("scope", None, r"\n(?=[\x20\t]*+(?:\[[^\[\]\n]++\]|---)?[\x20\t\r]*+\n)")
@@ -74,7 +84,7 @@ def _match_lengths(text: Column, detector: Detector, rank: int) -> Column:
         length = F.length(piece["value"]).alias("length")
         return F.struct(F.lit(rank).alias("rank"), ordinal.alias("ordinal"), advance, length)
 
-    return F.when(text.rlike(detector.pattern), F.transform(pieces, measure)).otherwise(F.array())
+    return F.when(detector.occurs_in(text), F.transform(pieces, measure)).otherwise(F.array())
 
 
 def _parts(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstbill.llm.tables import bounded_sample, row_key, with_running_sums
+from firstbill.llm.tables import bounded_sample, lookup, row_key, with_running_sums
 from firstbill.llm.texts import WordSplitter, chained, slices
 from firstbill.sources.workspace import scratch, ship_package, store
 
@@ -118,7 +118,7 @@ class Selection:
 
     def documents(self) -> DataFrame:
         """The selected rows, unchanged."""
-        rejected = self.decisions.where(~F.col("kept")).select("row")
+        rejected = lookup(store(self.decisions.where(~F.col("kept")).select("row").distinct()))
         return self.docs.join(rejected, row_key(self.docs["doc_id"], self.docs["text"]) == rejected["row"], "anti")
 
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstbill.llm.tables import row_key, with_running_sums
+from firstbill.llm.tables import lookup, row_key, with_running_sums
 from firstbill.sources.workspace import Store, scratch, store
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -37,7 +37,7 @@ class Mix:
     def report(self) -> DataFrame:
         """Per input row: its ``size``, its source's size and ``target``, and the size and ``copies`` ``taken``."""
         copies = self.slots.groupBy("row").agg(F.count("*").alias("copies"), F.sum("size").alias("taken"))
-        rows = self.sizes.join(copies, "row", "left").fillna(0, ["copies", "taken"]).join(self.targets, "queue")
+        rows = self.sizes.join(copies, "row", "left").fillna(0, ["copies", "taken"]).join(lookup(self.targets), "queue")
         return rows.select("document.doc_id", "size", "source_size", "target", "taken", "queue.source", "copies")
 
     def documents(self, position: str | None = None) -> DataFrame:
@@ -119,5 +119,5 @@ def mix_sources(
         sources = keep(sizes.groupBy("queue").agg(F.sum("size").alias("source_size")))
         budget = float(share * sources.agg(F.zeroifnull(F.sum("source_size"))).first()[0])
         targets = store(_with_targets(keep(_weighted(sources, weights, keep)), budget, max_epochs, keep))
-        queued = sizes.where(F.col("size") > 0).join(targets.where(F.col("target") > 0), "queue")
+        queued = sizes.where(F.col("size") > 0).join(lookup(targets).where(F.col("target") > 0), "queue")
         return Mix(docs, sizes, targets, store(_schedule(queued, budget, max_epochs, seed, keep)))

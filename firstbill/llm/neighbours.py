@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firstbill.llm.binary_codes import Coder, SubstringTables
-from firstbill.llm.tables import bounded_sample
+from firstbill.llm.tables import bounded_sample, lookup
 from firstbill.llm.task_files import QuerySet
+from firstbill.sources.tables import constant_table
 from firstbill.sources.workspace import scratch, ship_package, store
 
 # The radius of a search grows through these shares of the code length until its query is settled.
@@ -87,17 +88,18 @@ class HashIndex:
         spark, bits = queries.sparkSession, self.coder.bits
         coded = _one_per_id(_usable(queries), len(self.coder.projection)).withColumn("code", _code(self.coder))
         pending = coded.withColumn("needed", F.lit(bits))
-        settled = spark.createDataFrame([], "query_id long, rank int, vec_id long, score double").limit(0)
+        settled = constant_table(spark, [], "query_id long, rank int, vec_id long, score double")
         with scratch(spark) as keep:
             for share in RADIUS_STEPS:
-                pending = keep(pending.withColumn("radius", F.least("needed", F.lit(int(share * bits)))))
+                widened = pending.withColumn("radius", F.least("needed", F.lit(int(share * bits))))
+                pending = keep(widened.coalesce(spark.sparkContext.defaultParallelism))
                 if pending.isEmpty():
                     break
                 found = keep(self._nearest_within_radius(pending, k))
                 last = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), _radius(self.coder))
-                updated = pending.drop("needed").join(last, "vec_id", "left").fillna(bits, ["needed"])
-                pending = keep(updated.where(F.col("needed") > F.col("radius")).hint("rebalance"))
-                unsettled = pending.select(F.col("vec_id").alias("query_id"))
+                updated = pending.drop("needed").join(lookup(keep(last)), "vec_id", "left").fillna(bits, ["needed"])
+                pending = keep(updated.where(F.col("needed") > F.col("radius")))
+                unsettled = lookup(pending).select(F.col("vec_id").alias("query_id"))
                 settled = settled.unionByName(found.join(unsettled, "query_id", "anti"))
             return store(settled)
 

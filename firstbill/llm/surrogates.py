@@ -6,7 +6,6 @@ proposals by itself, so only the few entities that needed more are joined back t
 """
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,8 @@ from pyspark.sql.types import DataType
 
 from firstbill.llm.entities import GIVEN_NAME, GIVEN_NAMES, EntityFinder, Mention
 from firstbill.llm.surrogate_values import Surrogates, dress, shape_of
-from firstbill.llm.tables import row_key
+from firstbill.llm.tables import lookup, row_key
+from firstbill.operators.frames import union_all
 from firstbill.sources.workspace import Store, scratch, ship_package, store
 
 MAX_ATTEMPTS = 100
@@ -60,19 +60,21 @@ def _further_attempts(entities: DataFrame, surrogates: Surrogates, keep: Store)
     def proposal_digest(kinds: pa.Array, shapes: pa.Array, digests: pa.Array, attempts: pa.Array) -> pa.Array:
         proposals = map(surrogates.propose, *(column.to_pylist() for column in (kinds, shapes, digests, attempts)))
         usable = [None if value in surrogates.given_names else surrogates.digest(value) for value in proposals]
-        return pa.array(usable, pa.binary())
+        # Proposing a given name counts as proposing the entity's own value, which is always taken.
+        return pc.coalesce(pa.array(usable, pa.binary()), digests)
 
+    # A value that is taken stands for itself in the queue of its claimants, and so comes first.
+    claimants = Window.partitionBy("proposal").orderBy(*map(F.asc_nulls_first, _ENTITY))
     pending, taken, settled = entities, entities.select(F.col("digest").alias("proposal")), []
     for attempt in range(MAX_ATTEMPTS):
-        proposed = pending.withColumn("proposal", proposal_digest.asNondeterministic()(*_ENTITY, F.lit(attempt)))
-        free = proposed.dropna(subset="proposal").join(taken, "proposal", "anti")
-        first_claim = F.row_number().over(Window.partitionBy("proposal").orderBy(*_ENTITY)) == 1
-        winners = keep(free.withColumn("wins", first_claim).where("wins"))
-        settled.append(winners.select(*_ENTITY, F.lit(attempt).alias("attempt")))
-        taken = taken.unionByName(winners.select("proposal"))
-        pending = keep(pending.join(winners, _ENTITY, "anti"))
+        proposed = pending.withColumn("proposal", proposal_digest(*_ENTITY, F.lit(attempt)))
+        claims = proposed.unionByName(taken, allowMissingColumns=True)
+        decided = keep(claims.withColumn("wins", F.row_number().over(claimants) == 1).dropna(subset="kind"))
+        settled.append(decided.where("wins").select(*_ENTITY, F.lit(attempt).alias("attempt")))
+        taken = taken.unionByName(decided.where("wins").select("proposal"))
+        pending = decided.where("NOT wins").select(*_ENTITY)
         if pending.isEmpty():
-            return reduce(DataFrame.unionByName, settled).where("attempt > 0")
+            return union_all(settled).where("attempt > 0")
     raise RuntimeError(f"no free surrogate is left in the format of a {pending.first().kind}")
 
 
@@ -129,9 +131,10 @@ def replace_personal_data(docs: DataFrame, key: str | bytes, given_names: Sequen
     with scratch(docs.sparkSession) as keep:
         mentioned = keep(rows.select("row", F.inline(_entities(text, finder, surrogates))))
         retried = keep(_further_attempts(keep(mentioned.select(*_ENTITY).distinct()), surrogates, keep))
-        per_row = mentioned.join(retried, _ENTITY).groupBy("row")
+        per_row = mentioned.join(lookup(retried), _ENTITY).groupBy("row")
         retries = store(per_row.agg(F.collect_set(F.struct("kind", "digest", "attempt")).alias("retries")))
 
-    new = rows.join(retries, "row", "left").withColumn("new", _rewritten(text, F.col("retries"), finder, surrogates))
+    rewritten = _rewritten(text, F.col("retries"), finder, surrogates)
+    new = rows.join(lookup(retries), "row", "left").withColumn("new", rewritten)
     columns = F.col("columns").withField("text", F.coalesce("new.text", text))
     return new.select(columns.withField("entities", F.coalesce("new.entities", F.array())).alias("all")).select("all.*")

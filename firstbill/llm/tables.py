@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from firstbill.sources.workspace import Store, store
 
+MAX_LOOKUP_BYTES = 2**22
 _HASH_RANGE = 2**62
 
 
@@ -20,6 +21,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def lookup(stored: DataFrame) -> DataFrame:
+    """Mark a stored table of distinct keys for broadcast if its files are within the bound.
+
+    Beyond it the join shuffles, and adaptive execution splits its hot keys.
+    """
+    size = int(str(stored._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    return F.broadcast(stored) if size <= MAX_LOOKUP_BYTES else stored
+
+
 def bounded_sample(df: DataFrame, rows: int, key: str) -> DataFrame:
     """At most ``rows`` rows: those whose key hashes lowest, whatever the partitioning.
 

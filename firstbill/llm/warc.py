@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from firstbill.llm import task_files
-from firstbill.llm.tables import bounded_sample
+from firstbill.llm.tables import bounded_sample, lookup
 from firstbill.llm.texts import SLICE_BYTES, rows_of
 from firstbill.llm.warc_records import IDENTICAL_PAYLOAD, Record, WarcError, build_record, decode_digest, parse_record
 from firstbill.llm.zstd_frames import FrameReader, dictionary_frame
@@ -114,7 +114,7 @@ def write_archives(
     copies = rows.where(F.col("bytes") >= min_revisit_bytes).groupBy("digest")
     shared = copies.agg(F.max("page_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
     with scratch(spark) as keep:
-        marked = rows.join(keep(shared), "digest", "left")
+        marked = rows.join(lookup(keep(shared)), "digest", "left")
         records = marked.select("page_id", "url", "payload", "original", F.col("original") == F.col("page_id"))
         records.mapInArrow(write_partition, "path string").write.format("noop").mode("append").save()
     files.publish(spark, files.join(folder, "_SUCCESS"), b"")
