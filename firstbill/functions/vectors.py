@@ -33,6 +33,13 @@ def nonzero_positions(vector: Column) -> Column:
     return F.when(F.array_contains(values, 0.0), searched).otherwise(positions)
 
 
+def dot(vector: Column, weights: Iterable[float]) -> Column:
+    """The dot product with fixed weights, at a cost that grows with the stored values only."""
+    literal = double_array(weights)
+    terms = F.zip_with(stored_positions(vector), stored_values(vector), lambda at, value: literal[at] * value)
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+
 def distance_to(vector: Column, point: np.ndarray) -> Column:
     """The Euclidean distance to a fixed point, at a cost that grows with the stored values only."""
     opposite = F.transform(stored_positions(vector), lambda position: double_array(point)[position])

@@ -1,15 +1,13 @@
-"""The classifiers that MLlib trains, behind one small interface.
+"""The interface of all classifiers, and the tree models, which MLlib trains.
 
 A classifier is its settings. Fitting it to a sample with both classes gives a scorer.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LinearSVC, LinearSVCModel, MultilayerPerceptronClassifier
-from pyspark.ml.feature import StandardScaler
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
@@ -39,29 +37,32 @@ def prediction(scorer: Scorer, name: str = "score") -> Column:
 
 
 @dataclass(frozen=True)
-class FormulaScorer:
-    """Scores with an expression of the feature vector."""
+class ConstantScorer:
+    """Gives every row the same probability, or none."""
 
-    formula: Callable[[Column], Column]
-    threshold: float = 0.5
+    probability: float | None
+    threshold = 0.5
 
     def score(self, df: DataFrame, name: str = "score") -> DataFrame:
-        return df.withColumn(name, self.formula(F.col(FEATURES)))
+        return df.withColumn(name, F.lit(self.probability).cast("double"))
 
 
-NO_SCORE = FormulaScorer(lambda _: F.lit(None).cast("double"))
+NO_SCORE = ConstantScorer(None)
 
 
 def fit_if_possible(classifier: Classifier, train: Sample, seed: int) -> Scorer:
-    """Fit the classifier. If the sample lacks a class there is nothing to learn, and scores are null."""
-    return classifier.fit(train, seed) if train.has_both_classes else NO_SCORE
+    """Fit the classifier. Scores are null if the sample lacks a class, and its default rate if it has no features."""
+    if not train.has_both_classes:
+        return NO_SCORE
+    return classifier.fit(train, seed) if train.width else ConstantScorer(train.defaulters / train.size)
 
 
 @dataclass(frozen=True)
 class MllibScorer:
-    """Scores with the probability of default, or with the margin if the model gives no probabilities."""
+    """Scores with the probability of default."""
 
     model: PipelineModel
+    threshold = 0.5
 
     @classmethod
     def fit(cls, train: Sample, *stages) -> "MllibScorer":
@@ -72,33 +73,12 @@ class MllibScorer:
     def estimate(self):
         return self.model.stages[-1]
 
-    @property
-    def threshold(self) -> float:
-        return 0.0 if isinstance(self.estimate, LinearSVCModel) else 0.5
-
     def score(self, df: DataFrame, name: str = "score") -> DataFrame:
         scored = self.model.transform(df)
-        per_class = [column for column in ("probability", "rawPrediction") if column in scored.columns]
-        score = vector_to_array(per_class[0])[1] if per_class else F.col("prediction")
+        score = vector_to_array("probability")[1] if "probability" in scored.columns else F.col("prediction")
         return scored.select(*df.columns, score.alias(name))
 
 
-def l2_penalty(cost: float, rows: int) -> dict:
-    """MLlib's settings for minimising half the squared weights plus ``cost`` times the summed loss."""
-    return {"regParam": 1 / (cost * rows), "standardization": False}
-
-
-@dataclass(frozen=True)
-class LinearSvm:
-    """Minimises half the squared weights plus ``cost`` times the summed hinge loss."""
-
-    cost: float = 10.0
-    max_passes: int = 100
-
-    def fit(self, train: Sample, seed: int) -> MllibScorer:
-        return MllibScorer.fit(train, LinearSVC(maxIter=self.max_passes, **l2_penalty(self.cost, train.size)))
-
-
 @dataclass(frozen=True)
 class Tree:
     """A Gini tree whose leaves give their share of defaulters.
@@ -134,7 +114,10 @@ class Forest:
 
 @dataclass(frozen=True)
 class Boosting:
-    """Boosted trees on the log loss. Each level of each tree is a Spark job, so even a small sample takes a while."""
+    """Boosted trees on the log loss. MLlib starts from a whole first tree, and shrinks the others by the rate.
+
+    Each level of each tree is a Spark job, so even a small sample takes a while.
+    """
 
     trees: int = 500
     max_depth: int = 2
@@ -145,18 +128,3 @@ class Boosting:
             maxIter=self.trees, maxDepth=self.max_depth, stepSize=self.learning_rate, seed=seed
         )
         return MllibScorer.fit(train, boosting)
-
-
-@dataclass(frozen=True)
-class Network:
-    """Sigmoid layers. MLlib has no weight penalty for them, so stopping early is what limits overfitting."""
-
-    hidden_layers: tuple[int, ...] = (30, 30, 30)
-    max_passes: int = 20
-
-    def fit(self, train: Sample, seed: int) -> MllibScorer:
-        centre = StandardScaler(withMean=True, withStd=False, inputCol=FEATURES, outputCol="_centred")
-        network = MultilayerPerceptronClassifier(
-            featuresCol="_centred", layers=[train.width, *self.hidden_layers, 2], maxIter=self.max_passes, seed=seed
-        )
-        return MllibScorer.fit(train, centre, network)

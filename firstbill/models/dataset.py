@@ -7,20 +7,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstbill.operators.cleaning import Cleaner
-from firstbill.operators.encoding import Encoder, FeatureSet
+from firstbill.operators.encoding import MAX_FEATURES, Encoder, FeatureSet
 from firstbill.operators.frames import spread
 from firstbill.operators.recipe import Recipe
 from firstbill.operators.sampling import SEED, TEST, TEST_SHARE, TRAIN, modelling_role
 from firstbill.operators.scaling import VectorScaler
 from firstbill.session import concurrently
 from firstbill.sources.schemas import LABEL, ROW_KEY
-from firstbill.sources.workspace import materialize
+from firstbill.sources.workspace import materialize, store
 
 ROLE = "role"
 
 # Training makes hundreds of passes. Below the first size a further task costs more time than it saves.
 MIN_ROWS_PER_TASK = 4_000
 MAX_ROWS_PER_TASK = 250_000
+# Between those sizes, rows are spread over this many tasks. A forest resamples per task, so it is no core count.
+USUAL_TASKS = 8
 
 
 @dataclass(frozen=True)
@@ -31,6 +33,7 @@ class Setup:
     features: FeatureSet = field(default_factory=FeatureSet)
     test_share: float = TEST_SHARE
     seed: int = SEED
+    max_features: int = MAX_FEATURES
 
 
 @dataclass(frozen=True)
@@ -44,10 +47,9 @@ class Sample:
 
     @classmethod
     def store(cls, rows: DataFrame, width: int) -> "Sample":
-        """Lay the rows out by their key alone, so that a seed gives the same model however they were read."""
+        """Lay the rows out by their key and number alone, so that a seed gives the same model on any cluster."""
         size, defaulters = rows.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first()
-        slots = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(1, min(slots, size // MIN_ROWS_PER_TASK), math.ceil(size / MAX_ROWS_PER_TASK))
+        tasks = max(1, min(USUAL_TASKS, size // MIN_ROWS_PER_TASK), math.ceil(size / MAX_ROWS_PER_TASK))
         return cls(materialize(rows.repartition(tasks, ROW_KEY).sortWithinPartitions(ROW_KEY)), size, defaulters, width)
 
     @property
@@ -85,12 +87,14 @@ class Matrix:
     cleaner: Cleaner
     encoder: Encoder
     cleaned: DataFrame
+    role: Column | None = None
 
     @classmethod
     def build(cls, raw: DataFrame, setup: Setup) -> "Matrix":
+        """The raw table is scanned twice: for the means to fill in, and to store its cleaned rows."""
         cleaner = Cleaner.fit(raw, setup.recipe)
-        cleaned = cleaner.transform(raw)
-        return cls(setup, cleaner, Encoder.fit(cleaned, setup.features), cleaned)
+        cleaned = store(cleaner.transform(raw))
+        return cls(setup, cleaner, Encoder.fit(cleaned, setup.features, setup.max_features), cleaned)
 
     @property
     def width(self) -> int:
@@ -102,13 +106,17 @@ class Matrix:
     def with_roles(self, balance: bool = True) -> "Matrix":
         """Give each row its ``role``: train, test or unused."""
         role = modelling_role(self.cleaned, ROW_KEY, LABEL, balance, self.setup.test_share, self.setup.seed)
-        return replace(self, cleaned=self.cleaned.withColumn(ROLE, role))
+        return replace(self, cleaned=self.cleaned.withColumn(ROLE, role), role=role)
 
     def sample(self, condition: Column, *extra_columns: str) -> Sample:
         """Rows are chosen before they are encoded, since no filter moves past MLlib's vector assembler."""
         chosen = spread(self.cleaned, ROW_KEY).where(condition)
         return Sample.store(self.encoder.transform(chosen, [ROW_KEY, LABEL, *extra_columns]), self.width)
 
-    def holdout(self, balance: bool = True) -> Holdout:
+    def split(self) -> Holdout:
+        """The train and test rows of a matrix that has its roles."""
         roles = [F.col(ROLE) == TRAIN, F.col(ROLE) == TEST]
-        return Holdout(*concurrently(self.cleaned.sparkSession, self.with_roles(balance).sample, roles))
+        return Holdout(*concurrently(self.cleaned.sparkSession, self.sample, roles))
+
+    def holdout(self, balance: bool = True) -> Holdout:
+        return self.with_roles(balance).split()

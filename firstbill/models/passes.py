@@ -1,4 +1,4 @@
-"""Passes over the training rows, for the searches whose settings MLlib lacks.
+"""Passes over the training rows, for the solvers and settings that MLlib lacks.
 
 Each task sums some statistics of its own rows, and a shuffle adds up the tasks' sums. Rows stay where they
 are; only arrays of the size of the models travel. One pass serves every candidate and fold of a search.
@@ -8,13 +8,15 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstbill.models.classifiers import FormulaScorer
+from firstbill.functions.vectors import stored_positions, stored_values
+from firstbill.operators.encoding import FEATURES
 from firstbill.sources.workspace import ship_package
 
+Block = tuple[slice, np.ndarray, np.ndarray]
+Entries = tuple[np.ndarray, np.ndarray]
 Slot = tuple[int, np.ndarray]
 _SLOTS = "slot bigint, numbers array<double>"
 
@@ -24,6 +26,31 @@ MAX_COLLECTED_PARTS = 8
 # The held-out fold of a fit that learns from all rows.
 NO_FOLD = -1
 
+# A dense block of sparse rows is halved while it has more columns than this, down to so many rows.
+_BLOCK_COLUMNS, _BLOCK_ROWS = 768, 256
+_UNMERGED_ENTRIES = 2**22
+
+
+class NotConverged(RuntimeError):
+    """A fit has reached its safety limit."""
+
+
+def sparse_features() -> list[Column]:
+    return [stored_positions(F.col(FEATURES)).alias("positions"), stored_values(F.col(FEATURES)).alias("values")]
+
+
+def dense_blocks(positions: pa.Array, values: pa.Array, first: int = 0) -> Iterator[Block]:
+    """Runs of sparse rows as matrices over only the columns that each run uses, however wide the vectors are."""
+    position, size = positions.flatten().to_numpy(), len(positions)
+    columns = np.flatnonzero(np.bincount(position))
+    if len(columns) > _BLOCK_COLUMNS and size > _BLOCK_ROWS:
+        for half in (slice(0, size // 2), slice(size // 2, size)):
+            yield from dense_blocks(positions[half], values[half], first + half.start)
+        return
+    matrix, row = np.zeros((size, len(columns))), np.repeat(np.arange(size), positions.value_lengths())
+    matrix[row, np.searchsorted(columns, position)] = values.flatten().to_numpy()
+    yield slice(first, first + size), columns, matrix
+
 
 def as_matrix(lists: pa.Array) -> np.ndarray:
     """An Arrow column of equally long lists as a matrix."""
@@ -69,26 +96,39 @@ def sum_over_rows(
         return _to_batches((slot, finish(slot, total) if finish else total) for slot, total in totals)
 
     ship_package(rows.sparkSession)
-    # One task per core, so that the amount of partial sums doesn't grow with the rows.
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    parts = rows.coalesce(cores).mapInArrow(measure_partition, _SLOTS)
+    parts = rows.mapInArrow(measure_partition, _SLOTS)
     if finish or rows.rdd.getNumPartitions() > MAX_COLLECTED_PARTS:
         parts = parts.repartition(cores, "slot").mapInArrow(combine_partition, _SLOTS)
     return [total for _, total in _add_up(_from_batches(parts.toArrow().to_batches()))]
 
 
-def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * x)
+def _merged(parts: list[Entries]) -> Entries:
+    keys, place = np.unique(np.concatenate([keys for keys, _ in parts]), return_inverse=True)
+    return keys, np.bincount(place, np.concatenate([numbers for _, numbers in parts]))
+
 
+def sum_by_key(rows: DataFrame, measure: Callable[[pa.RecordBatch], Iterable[Entries]]) -> Entries:
+    """The sparse form of ``sum_over_rows``: ``measure`` gives arrays of whole-number keys and their numbers."""
 
-def log_odds_scorer(log_odds: Callable[[np.ndarray], np.ndarray]) -> FormulaScorer:
-    """Scores with the probability of default, given its log odds for a matrix of feature rows."""
+    def measure_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = []
+        for entries in (entries for batch in batches for entries in measure(batch)):
+            parts.append(entries)
+            if sum(len(keys) for keys, _ in parts[1:]) > _UNMERGED_ENTRIES:
+                parts = [_merged(parts)]
+        if parts:
+            yield pa.record_batch(list(_merged(parts)), names=["key", "number"])
 
-    @F.arrow_udf("double")
-    def probability(features: pa.Array) -> pa.Array:
-        return pa.array(sigmoid(log_odds(as_matrix(features))), pa.float64())
+    ship_package(rows.sparkSession)
+    sums = rows.mapInArrow(measure_partition, "key bigint, number double")
+    if rows.rdd.getNumPartitions() > MAX_COLLECTED_PARTS:
+        sums = sums.groupBy("key").sum("number")
+    return _merged([tuple(column.to_numpy() for column in sums.toArrow().columns)])
 
-    return FormulaScorer(lambda vector: probability(vector_to_array(vector)))
+
+def sigmoid(x: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(0.5 * x)
 
 
 def widening_udf(widen: Callable[..., np.ndarray], *columns: Column) -> Column:

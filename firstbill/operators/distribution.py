@@ -76,9 +76,9 @@ def _as_written(number: float) -> Fraction:
     return Fraction(repr(number))
 
 
-def _exact_quartiles(counts: DataFrame) -> list[tuple[Row, list[Fraction]]]:
+def _exact_quartiles(counts: DataFrame, by: Sequence[str] = ()) -> list[tuple[Row, list[Fraction]]]:
     """Each column's size and range, and its quartiles as fractions; it has none if it has no values."""
-    per_column = _ranked(counts, [COLUMN]).groupBy(COLUMN)
+    per_column = _ranked(counts, [*by, COLUMN]).groupBy(*by, COLUMN)
     columns = per_column.agg(
         F.max("rows_total").alias("n"),
         F.min("value").alias("low"),
@@ -93,34 +93,35 @@ def _exact_quartiles(counts: DataFrame) -> list[tuple[Row, list[Fraction]]]:
     return [(column, [interpolate(around) for around in column.quartiles if column.n]) for column in columns]
 
 
-def fences(counts: DataFrame, reach: float = WHISKER_REACH) -> DataFrame:
-    """Per column: its quartiles, and the fences that lie ``reach`` interquartile ranges beyond them.
+def fences(counts: DataFrame, reach: float = WHISKER_REACH, by: Sequence[str] = ()) -> DataFrame:
+    """Per group and column: its quartiles, and the fences that lie ``reach`` interquartile ranges beyond them.
 
     Amounts in cents often fall exactly on a fence, and floating-point arithmetic would push them to either
     side. The fences are therefore worked out in fractions, from the decimals as they were written.
     """
     rows = []
-    for column, quartiles in _exact_quartiles(counts):
+    for column, quartiles in _exact_quartiles(counts, by):
         figures = [None] * 5
         if quartiles:
             margin = _as_written(reach) * (quartiles[2] - quartiles[0])
             low, high = max(quartiles[0] - margin, -float_info.max), min(quartiles[2] + margin, float_info.max)
             figures = map(float, [*quartiles, low, high])
-        rows.append((column[COLUMN], *figures))
-    schema = f"{COLUMN} string, q1 double, q2 double, q3 double, low_fence double, high_fence double"
+        rows.append((*(column[name] for name in by), column[COLUMN], *figures))
+    groups = "".join(f"{name} {dict(counts.dtypes)[name]}, " for name in by)
+    schema = f"{groups}{COLUMN} string, q1 double, q2 double, q3 double, low_fence double, high_fence double"
     return constant_table(counts.sparkSession, rows, schema)
 
 
-def with_side(values: DataFrame, column_fences: DataFrame) -> DataFrame:
+def with_side(values: DataFrame, column_fences: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the fences, and the ``side`` on which a value lies strictly beyond them: low, high or null."""
     value = F.col("value")
     side = F.when(value < F.col("low_fence"), "low").when(value > F.col("high_fence"), "high")
-    # One row per column, so the size is bounded by the schema.
-    return values.join(F.broadcast(column_fences), COLUMN).withColumn("side", side)
+    # One row per box, so the size is bounded by the schema and the groups that are plotted.
+    return values.join(F.broadcast(column_fences), [*by, COLUMN]).withColumn("side", side)
 
 
-def box_plots(counts: DataFrame, reach: float = WHISKER_REACH) -> DataFrame:
-    """Quartiles, whiskers and outlier counts per column."""
+def box_plots(counts: DataFrame, reach: float = WHISKER_REACH, by: Sequence[str] = ()) -> DataFrame:
+    """Quartiles, whiskers and outlier counts per column, and for each of a few non-null groups such as segments."""
     inside = F.when(F.isnull("side"), F.col("value"))
 
     def rows_where(condition: Column) -> Column:
@@ -134,7 +135,7 @@ def box_plots(counts: DataFrame, reach: float = WHISKER_REACH) -> DataFrame:
         "n_below": rows_where(F.col("side") == "low"),
         "n_above": rows_where(F.col("side") == "high"),
     }
-    return with_side(counts, fences(counts, reach)).groupBy(COLUMN).agg(*named(figures))
+    return with_side(counts, fences(counts, reach, by), by).groupBy(*by, COLUMN).agg(*named(figures))
 
 
 def _bin_count(n: int, spread: Fraction, iqr: Fraction, max_bins: int) -> int:

@@ -4,30 +4,24 @@ import logging
 import math
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstbill.catalog import job
-from firstbill.models.classifiers import (
-    Boosting,
-    Classifier,
-    Forest,
-    LinearSvm,
-    Network,
-    Tree,
-    fit_if_possible,
-    prediction,
-)
+from firstbill.models.classifiers import Boosting, Classifier, Forest, Scorer, Tree, fit_if_possible, prediction
 from firstbill.models.comparison import evaluate, fit_all
 from firstbill.models.dataset import ROLE, Matrix, Setup
 from firstbill.models.kernel import RadialSvm
-from firstbill.models.logistic import Logistic, weights_and_intercept
+from firstbill.models.linear import LinearSvm, Logistic
+from firstbill.models.networks import Network
 from firstbill.models.scorecard import Scorecard
 from firstbill.models.segments import SEGMENT, SEGMENTS, Segmenter
 from firstbill.models.selection import MIN_IMPORTANCE, Selector, Shortlist
 from firstbill.operators import distribution, metrics
-from firstbill.operators.frames import union_all
-from firstbill.operators.sampling import TRAIN
+from firstbill.operators.frames import spread, union_all
+from firstbill.operators.profiling import value_counts
+from firstbill.operators.sampling import TRAIN, UNUSED
 from firstbill.operators.scaling import VectorScaler
 from firstbill.session import concurrently
 from firstbill.sources import files
@@ -40,6 +34,19 @@ log = logging.getLogger(__name__)
 SETUP = Setup()
 LOGISTIC, TREE, FOREST, BOOSTING = Logistic(), Tree(), Forest(), Boosting()
 NETWORK, LINEAR_SVM, RADIAL_SVM = Network(), LinearSvm(), RadialSvm()
+CLASSIFIERS = {
+    "logistic_regression": LOGISTIC,
+    "decision_tree": TREE,
+    "random_forest": FOREST,
+    "neural_network": NETWORK,
+    "rbf_svm": RADIAL_SVM,
+    "gradient_boosting": BOOSTING,
+}
+SELECTING_FOREST = "forest_all_features"
+SEGMENT_MEASURES = (
+    *("cep3", "tempoempregado", "tempomoradiaanos", "num_dependentes", "num_filhos", "limite", "score_bv"),
+    *("prop_valor_renda_bruta", "gtwr_0182_qtde_scpc_tot_psgs"),
+)
 RESULT_COLUMNS = ("model", "n_train", "n_test", "tn", "fp", "fn", "tp", "accuracy", "balanced_accuracy", "auc")
 
 
@@ -125,8 +132,8 @@ def logistic_coefficients(
     train = matrix.sample(F.col(LABEL).isin(0, 1))
     if train.has_both_classes:
         scaler = VectorScaler.fit(matrix.vectors())
-        weights, intercept = weights_and_intercept(classifier.fit(train.scaled(scaler), setup.seed))
-        odds_ratios = map(math.exp, [*weights, intercept + weights @ scaler.scaled_means])
+        model = classifier.fit(train.scaled(scaler), setup.seed)
+        odds_ratios = map(math.exp, [*model.weights, model.intercept + np.dot(model.weights, scaler.scaled_means)])
     return constant_table(spark, zip(terms, odds_ratios), "term string, odds_ratio double")
 
 
@@ -168,6 +175,21 @@ def segment_profile(
     return totals.join(quartiles.toDF(SEGMENT, "cep3_q1", "cep3_q2", "cep3_q3"), SEGMENT)
 
 
+@job
+def segment_boxplots(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    segments: int = SEGMENTS,
+    measures: tuple[str, ...] = SEGMENT_MEASURES,
+    setup: Setup = SETUP,
+) -> DataFrame:
+    """Compare the segments by box plots of the postal area and the cleaned measures, each with its own fences."""
+    customers = _segmented(read_matrix(spark, data_dir, setup), segments, *measures)
+    counts = value_counts(customers, {name: F.col(name).cast("double") for name in measures}, [SEGMENT])
+    return distribution.box_plots(materialize(counts), by=[SEGMENT])
+
+
 @job
 def select_features(
     spark: SparkSession,
@@ -187,6 +209,17 @@ def select_features(
     return selector.report(spark, matrix.encoder.names)
 
 
+def _compare(shortlist: Shortlist, boosting: Boosting) -> tuple[dict[str, Scorer], DataFrame]:
+    """Fit all classifiers to the selected features, and measure them beside the forest that did the selecting."""
+    train, seed = shortlist.selected.train, shortlist.matrix.setup.seed
+    log.info("training on %d of %d features", train.width, len(shortlist.names))
+    forest = {SELECTING_FOREST: shortlist.selector.forest}
+    scorers = fit_all(CLASSIFIERS | {"gradient_boosting": boosting}, train, seed)
+    contests = [(forest, shortlist.all_features), (scorers, shortlist.selected)]
+    results = concurrently(train.rows.sparkSession, lambda contest: evaluate(*contest), contests)
+    return forest | scorers, union_all(results).select(*RESULT_COLUMNS)
+
+
 @job
 def train_default_models(
     spark: SparkSession,
@@ -202,24 +235,10 @@ def train_default_models(
     model's precision, recall and F1.
     """
     shortlist = Shortlist.build(read_matrix(spark, data_dir, setup))
-    classifiers = {
-        "logistic_regression": LOGISTIC,
-        "decision_tree": TREE,
-        "random_forest": FOREST,
-        "neural_network": NETWORK,
-        "rbf_svm": RADIAL_SVM,
-        "gradient_boosting": boosting,
-    }
-    log.info("training on %d of %d features", shortlist.selected.train.width, len(shortlist.names))
-    contests = [
-        ({"forest_all_features": shortlist.selector.forest}, shortlist.all_features),
-        (fit_all(classifiers, shortlist.selected.train, setup.seed), shortlist.selected),
-    ]
-    results = union_all(concurrently(spark, lambda contest: evaluate(*contest), contests))
-
+    _, results = _compare(shortlist, boosting)
     folder = output_folder(spark, output_dir, "train_default_models")
     # Without test rows no model is ahead of another.
-    ranked = metrics.with_place(results.select(*RESULT_COLUMNS), "accuracy").fillna(1, "place")
+    ranked = metrics.with_place(results, "accuracy").fillna(1, "place")
     leaderboard = write_table(ranked, folder, "leaderboard")
     write_table(metrics.class_report(leaderboard, ["model"]), folder, "class_report")
     write_table(shortlist.selector.report(spark, shortlist.names), folder, "feature_importances")
@@ -242,11 +261,58 @@ def compare_preprocessing(spark: SparkSession, data_dir: str, *, setup: Setup =
     return union_all(concurrently(spark, measure, variants))
 
 
-def stored_scorecard(spark: SparkSession, data_dir: str, model_dir: str, setup: Setup) -> Scorecard:
-    """Load the scorecard in ``model_dir``, after training a logistic regression if the folder holds none."""
+def _require_model(model: str, *others: str) -> None:
+    if model not in (names := [*CLASSIFIERS, *others]):
+        raise ValueError(f"unknown model {model!r}; choose among {', '.join(names)}")
+
+
+def score_with_stored(scorecard: Scorecard, raw: DataFrame, role: Column, folder: str) -> DataFrame:
+    """Store the scorecard as the folder's next version, and score the raw rows with what loads from there."""
+    spark = raw.sparkSession
+    model_dir = files.join(folder, f"version-{len(files.list_names(spark, folder)) + 1}")
+    scorecard.save(spark, model_dir)
+    log.info("stored %s in %s", scorecard.settings, model_dir)
+    scores = Scorecard.load(spark, model_dir).score(spread(raw, ROW_KEY), [ROW_KEY, LABEL])
+    role = F.when(F.col("within_caps"), role).otherwise(UNUSED).alias(ROLE)
+    return scores.select(ROW_KEY, LABEL, "within_caps", role, "score", "prediction")
+
+
+@job
+def score_best_model(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    model: str | None = None,
+    boosting: Boosting = BOOSTING,
+    setup: Setup = SETUP,
+) -> DataFrame:
+    """Store the best model of the comparison as a scorecard, and score every raw applicant row with it.
+
+    Best means by accuracy, then AUC, then name, unless ``model`` names one. The comparison is written too.
+    """
+    if model:
+        _require_model(model, SELECTING_FOREST)
+    raw, folder = read_analysis_table(spark, data_dir), output_folder(spark, output_dir, "score_best_model")
+    shortlist = Shortlist.build(Matrix.build(raw, setup))
+    scorers, results = _compare(shortlist, boosting)
+    ranked = write_table(results, folder, "comparison").orderBy(F.desc("accuracy"), F.desc("auc"), "model")
+    model = model or ranked.first().model
+    scorecard = Scorecard.of(shortlist, scorers[model], model)
+    scores = score_with_stored(scorecard, raw, shortlist.matrix.role, files.join(folder, "model"))
+    name = F.lit(model if shortlist.selected.train.has_both_classes else None).cast("string").alias("model")
+    named = scores.select(ROW_KEY, LABEL, "within_caps", ROLE, name, "score", "prediction")
+    return write_table(named, folder, "scores")
+
+
+def stored_scorecard(
+    spark: SparkSession, data_dir: str, model_dir: str, setup: Setup, model: str = "logistic_regression"
+) -> Scorecard:
+    """Load the scorecard in ``model_dir``, after training the named classifier if the folder holds none."""
     if not Scorecard.exists(spark, model_dir):
+        _require_model(model)
         log.info("training a scorecard for %s", model_dir)
-        Scorecard.train(read_analysis_table(spark, data_dir), LOGISTIC, setup).save(spark, model_dir)
+        Scorecard.train(read_analysis_table(spark, data_dir), CLASSIFIERS[model], setup).save(spark, model_dir)
     return Scorecard.load(spark, model_dir)
 
 
@@ -257,12 +323,13 @@ def score_applicants(
     *,
     output_dir: str | None = None,
     model_dir: str | None = None,
+    model: str = "logistic_regression",
     setup: Setup = SETUP,
 ) -> DataFrame:
     """Score raw applicant rows with a stored model that carries its own cleaning, encoding and scaling.
 
-    If ``model_dir`` holds no model yet, one is trained on the labelled rows and stored there first.
+    If ``model_dir`` holds no scorecard yet, ``model`` is trained on the labelled rows and stored there first.
     """
     folder = output_folder(spark, output_dir, "score_applicants")
-    scorecard = stored_scorecard(spark, data_dir, model_dir or files.join(folder, "model"), setup)
+    scorecard = stored_scorecard(spark, data_dir, model_dir or files.join(folder, "model"), setup, model)
     return write_table(scorecard.score(read_analysis_table(spark, data_dir)), folder, "scores")

@@ -8,11 +8,12 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from firstbill.models.classifiers import Boosting, Forest, LinearSvm, Network, Tree
+from firstbill.models.classifiers import Boosting, Forest, Tree
 from firstbill.models.comparison import evaluate, fit_all
 from firstbill.models.dataset import Holdout, Setup
 from firstbill.models.kernel import Landmarks, RadialSvm
-from firstbill.models.logistic import Logistic, weights_and_intercept
+from firstbill.models.linear import LinearSvm, Logistic
+from firstbill.models.networks import Network
 from firstbill.models.scorecard import Scorecard
 from firstbill.models.segments import Segmenter
 from firstbill.plans import cleaning, features, modelling
@@ -79,12 +80,11 @@ def test_odds_ratios_are_those_of_the_exact_optimum(spark, request, data):
     assert_same_rows(modelling.logistic_coefficients(spark, data_dir), expected, tolerance=1e-6)
 
 
-@pytest.mark.parametrize("max_newton_features", [0, 3])
-def test_both_logistic_solvers_reach_the_optimum_of_separable_rows(spark, max_newton_features):
+def test_logistic_regression_reaches_the_optimum_of_separable_rows(spark):
     x, _ = ring(60, seed=1)
     x[:, 2], y = 0, (x[:, 0] > 0.3).astype(int)
-    weights, intercept = weights_and_intercept(Logistic(10, max_newton_features).fit(sample(spark, x, y), 42))
-    assert [*weights, intercept] == pytest.approx(solve_logistic(x, y), abs=1e-5)
+    model = Logistic().fit(sample(spark, x, y), 42)
+    assert [*model.weights, model.intercept] == pytest.approx(solve_logistic(x, y), abs=1e-5)
 
 
 def test_tree_scores_are_the_shares_of_defaulters_in_its_leaves(spark, damaged_data):

@@ -3,11 +3,11 @@ from itertools import product
 import numpy as np
 import pytest
 
-from firstbill.models import boosting_grid, network_grid
+from firstbill.models import boosting_grid, networks
 from firstbill.models.boosting_grid import Fit, TunableBoosting, train_fits
 from firstbill.models.classifiers import Tree
 from firstbill.models.comparison import cross_validate, separate_fits
-from firstbill.models.network_grid import ACTIVATIONS, Shape, TunableNetwork
+from firstbill.models.networks import ACTIVATIONS, Network, Shape
 from firstbill.models.passes import MAX_COLLECTED_PARTS, NO_FOLD, sum_over_rows
 from firstbill.plans import tuning
 from firstbill.sources.tables import read_table
@@ -37,12 +37,12 @@ def test_network_gradients_equal_finite_differences(activation):
 
 def test_activation_and_penalty_decide_whether_a_network_learns_a_ring(spark):
     candidates = [
-        TunableNetwork((10,), "relu", "constant", 0.0001),
-        TunableNetwork((10,), "relu", "adaptive", 0.0001),
-        TunableNetwork((10,), "identity", "constant", 0.0001),
-        TunableNetwork((10,), "relu", "constant", 1000),
+        Network((10,), "relu", "constant", 0.0001),
+        Network((10,), "relu", "adaptive", 0.0001),
+        Network((10,), "identity", "constant", 0.0001),
+        Network((10,), "relu", "constant", 1000),
     ]
-    accuracy = network_grid.held_out_hits(candidates, sample(spark, *ring(600, 1), folds=2), 2, 42).sum(axis=1) / 600
+    accuracy = networks.held_out_hits(candidates, sample(spark, *ring(600, 1), folds=2), 2, 42).sum(axis=1) / 600
     assert accuracy[:2].min() > 0.9 and accuracy[2:].max() < 0.7
 
 
@@ -86,12 +86,12 @@ def test_boosting_by_rows_and_by_fits_grow_the_same_trees(spark):
     train = sample(spark, *ring(300, seed=1), folds=2)
     grid = list(product([TunableBoosting(3, 3, 10, 0.1, 0.5), TunableBoosting(2, 2, 2, 0.5, 1)], [NO_FOLD, 1]))
 
-    def outcome(max_broadcast_bytes):
+    def outcome(max_copied_bytes):
         fits = [Fit(settings, fold, slot) for slot, (settings, fold) in enumerate(grid)]
-        _, fits = train_fits(fits, train, 42, [2, 3], max_broadcast_bytes)
+        _, fits = train_fits(fits, train, 42, [2, 3], max_copied_bytes)
         return [(fit.hits, [(list(tree.split), list(tree.value)) for tree in fit.trees]) for fit in fits]
 
-    assert outcome(max_broadcast_bytes=0) == outcome(max_broadcast_bytes=2**20)
+    assert outcome(max_copied_bytes=0) == outcome(max_copied_bytes=2**20)
 
 
 def test_sharing_one_fit_between_tree_counts_changes_no_result(spark):
