@@ -12,6 +12,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from firstbill.operators.upsert import additive_upsert
 from firstbill.sources import files, schemas
@@ -30,7 +31,7 @@ class _Version:
     number: int = 0
     last_id: int = 0
     load_of_day: dict[str, str] = field(default_factory=dict)
-    batches: list[str] = field(default_factory=list)
+    load_of_batch: dict[str, str] = field(default_factory=dict)
 
 
 class CounterTable:
@@ -41,6 +42,7 @@ class CounterTable:
         self._versions = files.join(path, "versions")
         self._rows = files.join(path, "rows")
         self._staging = files.join(path, "staging")
+        self._ledger = files.join(path, "ledger")
 
     @classmethod
     def open(cls, path: str, initial_rows: DataFrame) -> "CounterTable":
@@ -53,22 +55,32 @@ class CounterTable:
 
     def batches(self) -> set[str]:
         """The names of the batches that have been added."""
-        return set(self._current().batches)
+        return set(self._current().load_of_batch)
 
     def read(self) -> DataFrame:
         version = self._current()
         return self._read_days(version, version.load_of_day)
 
-    def add(self, batches: Collection[str], counts: DataFrame) -> bool:
-        """Add the counts of the named batches, all or nothing. Returns False if they were in already."""
+    def ledger(self, batches: Collection[str], schema: StructType) -> DataFrame:
+        """The entries of all loads that brought one of the named batches."""
+        load_of_batch = self._current().load_of_batch
+        paths = {table_path(self._ledger, load_of_batch[name]) for name in batches}
+        return self._spark.read.schema(schema).parquet(*paths) if paths else constant_table(self._spark, [], schema)
+
+    def add(self, batches: Collection[str], counts: DataFrame, entries: DataFrame | None = None) -> bool:
+        """Add the counts of the named batches, all or nothing. Returns False if they were in already.
+
+        ``entries`` go to the ledger, to tell later what the counts consisted of.
+        """
         version = self._current()
-        known = set(batches) & set(version.batches)
+        known = set(batches) & set(version.load_of_batch)
         if known == set(batches):
             return False
         if known:
             raise ValueError(f"the counts include batches that were added before: {sorted(known)}")
 
         load = uuid4().hex
+        write_table(counts if entries is None else entries, self._ledger, load)
         staged = write_table(counts, self._staging, load)
         days = dict(staged.groupBy(F.col(DAY).cast("string")).count().collect())
         log.info("staged %d store-days", sum(days.values()))
@@ -76,6 +88,7 @@ class CounterTable:
         if days:
             rows = additive_upsert(rows, staged, KEYS, COUNTER, version.last_id)
         self._commit(version, load, rows, batches)
+        files.remove(self._spark, table_path(self._staging, load))
         return True
 
     def _current(self) -> _Version:
@@ -102,7 +115,7 @@ class CounterTable:
             number=previous.number + 1,
             last_id=max([previous.last_id, *last_id_of_day.values()]),
             load_of_day=previous.load_of_day | dict.fromkeys(last_id_of_day, load),
-            batches=sorted({*previous.batches, *batches}),
+            load_of_batch=previous.load_of_batch | dict.fromkeys(batches, load),
         )
         path = files.join(self._versions, f"{version.number:010d}.json")
         files.publish_json(self._spark, path, asdict(version))

@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 from firstbill.sources import files, schemas
 
 SUFFIX = ".parquet"
+# A backlog is worked off in batches of this many files, so that a stream's state doesn't grow with it.
+FILES_PER_BATCH = 16
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -27,13 +29,10 @@ def read_analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, schemas.ANALYSIS_TABLE)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Follow a table as a stream. Its files are taken in the order in which they landed."""
     reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = table_path(data_dir, name)
     if not files.is_folder(spark, path):
         # A file stream refuses the path of a single file, but takes a pattern that matches only it.

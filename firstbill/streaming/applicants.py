@@ -17,10 +17,10 @@ from firstbill.functions.dates import as_event_time, local_time
 from firstbill.operators import applicants
 from firstbill.operators.applicants import GRACE, HOUR, IntakeRules
 from firstbill.operators.frames import union_all
-from firstbill.plans.intake import add_new_hours, open_counters
+from firstbill.plans.intake import open_counters, settle_hours
 from firstbill.plans.proposals import RULES, read_routes
 from firstbill.sources import files
-from firstbill.sources.tables import stream_table, table_path
+from firstbill.sources.tables import FILES_PER_BATCH, read_table, stream_table, table_path
 from firstbill.sources.workspace import materialize, output_folder
 from firstbill.streaming.running import read_batches, run, write_batch
 
@@ -69,7 +69,7 @@ class _HourlyCounts:
     name: str
     rules: IntakeRules
     grace: timedelta
-    files_per_batch: int | None
+    files_per_batch: int
 
     def _feed(self) -> DataFrame:
         clock = files.join(self.folder, "clock", self.name)
@@ -89,10 +89,17 @@ class _HourlyCounts:
                 sink(applicants.credit_stores(per_code, read_routes(self.spark, self.data_dir, self.rules)), batch_id)
 
         writer = closed_first_proposals(self._feed(), self.rules, self.grace).writeStream.foreachBatch(count)
-        if close and not every:
-            if self.files_per_batch:
+        landed = len(read_table(self.spark, self.data_dir, "propostas").inputFiles())
+        notice = files.join(self.folder, "closed", f"{self.name}.json")
+        closed = files.exists(self.spark, notice)
+        if closed and (every or files.read_json(self.spark, notice)["files"] != landed):
+            raise RuntimeError(f"the feed in {self.folder} was closed, and would drop new proposals; use a new folder")
+        if closed or close and not every:
+            if landed > self.files_per_batch:
                 # The closing tick must not overtake a backlog that takes several batches.
                 run(writer, self.folder, self.name)
+            if not closed:
+                files.publish_json(self.spark, notice, {"files": landed})
             tick(self.spark, self.folder, self.name, END_OF_FEED)
         run(writer, self.folder, self.name, every)
 
@@ -104,7 +111,7 @@ def stream_hourly_applicants(
     *,
     output_dir: str | None = None,
     grace: timedelta = GRACE,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     close: bool = False,
     every: timedelta | None = None,
     rules: IntakeRules = RULES,
@@ -129,7 +136,7 @@ def stream_daily_counters(
     *,
     output_dir: str | None = None,
     grace: timedelta = GRACE,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     close: bool = False,
     every: timedelta | None = None,
     rules: IntakeRules = RULES,
@@ -141,5 +148,5 @@ def stream_daily_counters(
     folder = output_folder(spark, output_dir, "stream_daily_counters")
     counters = open_counters(spark, data_dir, folder)
     stream = _HourlyCounts(spark, data_dir, folder, "daily_counters", rules, grace, files_per_batch)
-    stream.deliver(lambda counts, _: add_new_hours(counters, counts), close or not output_dir, every)
+    stream.deliver(lambda counts, _: settle_hours(counters, counts), close or not output_dir, every)
     return counters.read()

@@ -15,7 +15,7 @@ from firstbill.functions.dates import local_time
 from firstbill.operators import responses
 from firstbill.session import concurrently
 from firstbill.sources import files, schemas
-from firstbill.sources.tables import stream_table, table_path, write_partitions
+from firstbill.sources.tables import FILES_PER_BATCH, stream_table, table_path, write_partitions
 from firstbill.sources.workspace import output_folder
 from firstbill.streaming.running import read_batches, run, write_batch
 
@@ -62,7 +62,7 @@ def stream_proposal_details(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: timedelta | None = None,
 ) -> DataFrame:
     """Pair headers with their variables as responses land, setting aside errors and malformed bodies.

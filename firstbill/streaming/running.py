@@ -1,5 +1,6 @@
 """Starting streams and storing their batches."""
 
+import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,16 +10,28 @@ from pyspark.sql.types import StructType
 from firstbill.sources import files
 from firstbill.sources.tables import constant_table
 
+log = logging.getLogger(__name__)
+
+_REPORT_SECONDS = 5
+
 
 def run(writer: DataStreamWriter, folder: str, name: str, every: timedelta | None = None) -> None:
     """Process what has landed and return, or keep looking for more at the given interval.
 
     Progress is kept in the job's output folder, so the next run goes on where this one stopped.
+    Rows that the watermark drops are reported in the log.
     """
     trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
     query = writer.option("checkpointLocation", files.join(folder, "progress", name)).trigger(**trigger).start()
     try:
-        query.awaitTermination()
+        ended, reported = False, -1
+        while not ended:
+            ended = query.awaitTermination(_REPORT_SECONDS)
+            for progress in query.recentProgress:
+                dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+                if dropped and progress.batchId > reported:
+                    reported = progress.batchId
+                    log.warning("batch %d of %s dropped %d rows of hours that had closed", reported, name, dropped)
     finally:
         query.stop()
 

@@ -8,7 +8,7 @@ from firstbill.catalog import job
 from firstbill.models.dataset import Setup
 from firstbill.plans.modelling import SETUP, stored_scorecard
 from firstbill.sources import files, schemas
-from firstbill.sources.tables import stream_table, table_path
+from firstbill.sources.tables import FILES_PER_BATCH, stream_table, table_path
 from firstbill.sources.workspace import output_folder
 from firstbill.streaming.running import run
 
@@ -20,7 +20,7 @@ def stream_score_applicants(
     *,
     output_dir: str | None = None,
     model_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: timedelta | None = None,
     setup: Setup = SETUP,
 ) -> DataFrame:

@@ -123,3 +123,17 @@ def test_an_export_replaces_its_own_hours_and_leaves_the_others(spark, data, tmp
     exports = intake.hourly_file_export(spark, corrected, output_dir=str(tmp_path))
     expected = [("20181124_10", 99), ("20181124_11", 6), ("20181124_11", 7), ("20181124_11", 8)]
     assert_same_rows(exports.select("run_stamp", "codigooperacao"), expected)
+
+
+@pytest.mark.parametrize("load", [intake.intake_backfill, intake.counter_upsert])
+def test_an_hour_that_grows_after_its_load_ends_like_a_fresh_run(spark, tmp_path, load):
+    def loaded(rows):
+        data = tables.write_tables(tmp_path / str(len(rows)), propostas=rows, api_respostas=as_responses(rows), **LOOKUPS)
+        return load(spark, data, output_dir=str(tmp_path))
+
+    first = [proposal(2, "09:10", "a", "001"), proposal(3, "09:20", "moved", "001")]
+    later = [proposal(4, "09:30", "b", "001"), proposal(5, "09:40", "c", "001"), proposal(1, "09:00", "moved", "002")]
+    assert totals(loaded(first))[0] == (10, 1, 102)
+    grown = loaded(first + later)
+    assert totals(grown) == [(10, 1, 103), (20, 1, 203), (30, 2, 300), (31, 2, 1)]
+    assert_same_rows(loaded(first + later), grown)
