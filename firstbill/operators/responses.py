@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstbill.operators.frames import with_costly_column
+from firstbill.session import concurrently
+from firstbill.sources.workspace import store
 
 LIST_SERVICE, VARIABLES_SERVICE = "LISTA", "VARIAVEIS"
 USABLE, ERROR, MALFORMED = "usable", "error", "malformed"
@@ -19,6 +21,10 @@ HEADER_COLUMNS = tuple(field.lower() for field in HEADER_FIELDS)
 PROPOSAL_KEY = ["janela", "codigooperacao"]
 DETAIL_COLUMNS = ("janela", *HEADER_COLUMNS, "cpftitular", "codigoloja")
 
+# A key with more rows than this on both sides is paired block by block.
+MAX_PLAIN_REPEATS, BLOCK_ROWS = 16, 500
+_TILE = [*PROPOSAL_KEY, "header_block", "answer_block"]
+
 # Column names, and the keys under which the service sends them.
 VARIABLE_KEYS = {
     "cpftitular": "PROP_CPF_TITULAR",
@@ -106,14 +112,47 @@ def variables(classified: DataFrame) -> DataFrame:
     )
 
 
+def _crowded_keys(listed: DataFrame, answered: DataFrame) -> DataFrame:
+    """The keys that repeat often on both sides, and how many blocks each side's rows fill."""
+
+    def blocks(items: DataFrame, name: str) -> DataFrame:
+        repeats = items.groupBy(PROPOSAL_KEY).count().where(F.col("count") > MAX_PLAIN_REPEATS)
+        return repeats.select(*PROPOSAL_KEY, F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias(name))
+
+    return store(blocks(listed, "header_block").join(blocks(answered, "answer_block"), PROPOSAL_KEY))
+
+
+def _in_tiles(items: DataFrame, crowded: DataFrame, own: str, other: str) -> DataFrame:
+    """Put each row in one block of its own side, and send it to every block of the other."""
+    tiled = items.join(crowded, PROPOSAL_KEY).withColumn(own, F.pmod(F.hash("idresposta", "item_no"), F.col(own)))
+    tiled = tiled.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+    # With a stated number, adaptive execution doesn't merge these partitions for their small input.
+    tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return tiled.repartition(tasks, *_TILE)
+
+
 def pair(listed: DataFrame, answered: DataFrame) -> DataFrame:
-    """Give headers their applicant and store. Repeats multiply; adaptive execution splits a hot key."""
-    applicants = answered.select(*PROPOSAL_KEY, "cpftitular", "codigoloja")
-    return listed.select("janela", *HEADER_COLUMNS).join(applicants, PROPOSAL_KEY).select(*DETAIL_COLUMNS)
+    """Give stored headers their applicant and store. Repeats multiply.
+
+    Adaptive execution splits a key that is hot on one side. It can't see a product, so the pairs of a key that
+    repeats on both sides are cut into tiles of bounded size.
+    """
+
+    def joined(left: DataFrame, right: DataFrame, key: list[str]) -> DataFrame:
+        return left.join(right.select(*key, "cpftitular", "codigoloja"), key).select(*DETAIL_COLUMNS)
+
+    crowded = _crowded_keys(listed, answered)
+    if crowded.isEmpty():
+        return joined(listed, answered, PROPOSAL_KEY)
+    header_tiles = _in_tiles(listed, crowded, "header_block", "answer_block")
+    answer_tiles = _in_tiles(answered, crowded, "answer_block", "header_block")
+    plain = joined(listed.join(crowded, PROPOSAL_KEY, "left_anti"), answered, PROPOSAL_KEY)
+    return plain.unionByName(joined(header_tiles, answer_tiles, _TILE))
 
 
 def details(classified: DataFrame) -> DataFrame:
-    return pair(headers(classified), variables(classified))
+    """The pairs of all usable responses. Each body is parsed once."""
+    return pair(*concurrently(classified.sparkSession, store, [headers(classified), variables(classified)]))
 
 
 def pending(classified: DataFrame) -> DataFrame:

@@ -80,6 +80,18 @@ def test_hot_tax_ids_and_operations_are_split_among_tasks(spark, no_automatic_br
         assert "skew=true" in physical_plan(joined, capsys)
 
 
+def test_the_pairs_of_a_key_that_repeats_on_both_sides_are_spread_over_tasks(spark):
+    number = F.col("id")
+    columns = dict.fromkeys(responses.DETAIL_COLUMNS, F.lit("same")) | {"idresposta": number, "item_no": F.lit(1)}
+    columns |= {"codigooperacao": F.greatest(number, F.lit(3999)), "resultado": number, "cpftitular": number}
+    items = spark.range(4100).withColumns(columns)
+    pairs = responses.pair(items.drop("cpftitular", "codigoloja"), items)
+    product = F.sum(F.col("resultado") * F.col("cpftitular"))
+    _, rows, products = zip(*pairs.groupBy(F.spark_partition_id()).agg(F.count("*"), product).collect())
+    assert sum(rows) == 4000**2 + 100 and max(rows) < sum(rows) / 4
+    assert sum(products) == sum(range(4000)) ** 2 + sum(n * n for n in range(4000, 4100))
+
+
 def test_only_a_table_of_few_files_is_spread(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
     many = write_table(spark.range(1000, numPartitions=cores), str(tmp_path), "many")
