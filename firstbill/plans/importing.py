@@ -1,6 +1,8 @@
 """Bringing an analyst's text export into a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from firstbill.catalog import job
@@ -11,6 +13,8 @@ from firstbill.sources.schemas import ANALYSIS_TABLE, ROW_KEY
 from firstbill.sources.tables import write_table
 from firstbill.sources.workspace import output_folder
 
+log = logging.getLogger(__name__)
+
 # The columns whose type can't be told from their text: identifiers, amounts that cleaning parses, and money.
 DECLARED_TYPES = {
     **dict.fromkeys((ROW_KEY, "prop_cep_residencial"), "bigint"),
@@ -28,12 +32,19 @@ def import_analysis_file(
     output_dir: str | None = None,
     file_name: str = f"{ANALYSIS_TABLE}.csv",
     missing: tuple[str, ...] = MISSING_TOKENS,
+    must_split: bool = False,
 ) -> DataFrame:
     """Turn a semicolon-separated export into the analysis table that profiling, cleaning and modelling read.
 
-    An export without a row key gets one, which rises along each file.
+    An export without a row key gets one, which rises along each file. Numbers that can't be read become null, and
+    are counted in the log. A file with line breaks inside values takes one task; ``must_split`` refuses it instead.
     """
-    rows = import_delimited(spark, files.join(data_dir, file_name), DECLARED_TYPES, missing)
+    unreadable = Observation()
+    rows = import_delimited(spark, files.join(data_dir, file_name), DECLARED_TYPES, missing, must_split, unreadable)
     if ROW_KEY not in rows.columns:
         rows = rows.select((F.monotonically_increasing_id() + 1).alias(ROW_KEY), "*")
-    return write_table(rows, output_folder(spark, output_dir, "import_analysis_file"), ANALYSIS_TABLE)
+    table = write_table(rows, output_folder(spark, output_dir, "import_analysis_file"), ANALYSIS_TABLE)
+    for name, count in unreadable.get.items():
+        if count:
+            log.warning("%d values of %s could not be read, and are null", count, name)
+    return table

@@ -1,13 +1,16 @@
 """Semicolon-separated UTF-8 text with a header, the format that analysts exchange."""
 
+import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firstbill.sources import files
 
+log = logging.getLogger(__name__)
+
 # Quotes are doubled, and blanks and line breaks inside values are kept, so values survive the trip.
 _DIALECT = {
     "sep": ";",
@@ -43,8 +46,8 @@ def write_delimited_partitions(df: DataFrame, output_dir: str, name: str, partit
     return path
 
 
-def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+def _reader(spark: SparkSession, multi_line: bool = True) -> DataFrameReader:
+    return spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False, mode="FAILFAST")
 
 
 def read_delimited(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
@@ -68,18 +71,53 @@ def _inferred_types(fields: DataFrame) -> dict[int, str]:
     return dict(sorted(found, key=lambda row: kinds.index(row[1])))
 
 
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a line ends within a quoted field. Any number of tasks can share this scan of a file."""
+    line = F.col("value")
+    return not spark.read.text(path).where(line.contains('"') & line.rlike(r'(?:\A|;)"(?:[^"]++|"")*+\z')).isEmpty()
+
+
+def _number(text: Column, kind: str) -> Column:
+    """Accepts a decimal comma, and a whole number that is written with a fraction of zeros."""
+    with_point = F.replace(text, F.lit(","), F.lit("."))
+    return F.regexp_replace(with_point, r"(?<=[0-9])\.0*\z", "").try_cast(kind)
+
+
 def import_delimited(
-    spark: SparkSession, path: str, types: Mapping[str, str], missing: Sequence[str] = MISSING_TOKENS
+    spark: SparkSession,
+    path: str,
+    types: Mapping[str, str],
+    missing: Sequence[str] = MISSING_TOKENS,
+    must_split: bool = False,
+    unreadable: Observation | None = None,
 ) -> DataFrame:
     """Read text that another tool wrote, with any line ending and several words for a missing value.
 
-    Column names come from the header, in lower case. The types of those that ``types`` doesn't declare are
-    inferred from all rows, which costs a further scan.
+    Column names come from the header, in lower case. ``types`` declares text and number columns; the types of the
+    others are inferred from all rows, which costs a further scan. A declared number that can't be read is null, and
+    ``unreadable`` gets the count of those by column.
+
+    Files are split among tasks unless a quoted value holds a line break. Then each is read by one task, or with
+    ``must_split`` refused.
     """
-    text = _reader(spark).csv(path)
+    if multi_line := _has_quoted_line_breaks(spark, path):
+        if must_split:
+            raise ValueError(f"{path} has line breaks within quoted values, so its files can't be split")
+        log.warning("%s has line breaks within quoted values, so each of its files is read by one task", path)
+    text = _reader(spark, multi_line).csv(path)
     names = [name.lower() for name in text.columns]
     # One rule for all fields keeps the generated code small enough to be compiled, however wide the file.
     fields = text.select(F.transform(F.array("*"), lambda value: F.when(~value.isin(*missing), value)).alias("fields"))
     inferred = {} if types.keys() >= set(names) else _inferred_types(fields)
-    kinds = [types.get(name) or inferred.get(position, "string") for position, name in enumerate(names)]
-    return fields.select(*(F.get("fields", position).cast(kind) for position, kind in enumerate(kinds))).toDF(*names)
+
+    values, failures = [], []
+    for position, name in enumerate(names):
+        field = F.get("fields", position)
+        if types.get(name, "string") == "string":
+            values.append(field.cast(types.get(name) or inferred.get(position, "string")))
+        else:
+            values.append(_number(field, types[name]))
+            failures.append(F.count_if(field.isNotNull() & values[-1].isNull()).alias(name))
+    if unreadable is not None:
+        fields = fields.observe(unreadable, *(failures or [F.lit(0).alias(names[0])]))
+    return fields.select(*values).toDF(*names)

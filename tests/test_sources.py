@@ -72,3 +72,31 @@ def test_a_cluster_must_name_a_shared_folder():
 def test_each_run_gets_a_new_folder_in_the_shared_one(spark):
     first, second = (workspace.output_folder(spark, None, "job") for _ in range(2))
     assert first != second and first.startswith(workspace.shared_folder(spark))
+
+
+def test_float_postcodes_and_decimal_commas_import_and_the_unreadable_is_counted(spark, tmp_path, caplog):
+    lines = ["PROP_CEP_RESIDENCIAL;LIMITE", "1310100.0;350,5", "1310100.5;100.00", "7;R$ 5", ";"]
+    (tmp_path / "base_tratada.csv").write_text("\n".join(lines))
+    rows = import_analysis_file(spark, str(tmp_path)).orderBy("linha").drop("linha").collect()
+    assert rows == [(1310100, Decimal("350.50")), (None, Decimal(100)), (7, None), (None, None)]
+    assert "1 values of limite" in caplog.text and "1 values of prop_cep_residencial" in caplog.text
+
+
+def test_one_file_is_split_among_tasks_unless_a_value_holds_a_line_break(spark, tmp_path, configure):
+    configure({"files.maxPartitionBytes": "8k"})
+    path = tmp_path / "export.csv"
+    path.write_text("n;name\n" + "".join(f'{n};"a;""{n}"""\n' for n in range(3000)))
+    rows = import_delimited(spark, str(path), {}, must_split=True)
+    assert rows.rdd.getNumPartitions() > 4 and sorted(rows.collect()) == [(n, f'a;"{n}"') for n in range(3000)]
+
+    path.write_text('n;name\n1;"two\nlines"\n')
+    assert import_delimited(spark, str(path), {}).collect() == [(1, "two\nlines")]
+    with pytest.raises(ValueError, match="can't be split"):
+        import_delimited(spark, str(path), {}, must_split=True)
+
+
+def test_scratch_tables_go_with_their_block(spark):
+    with workspace.scratch(spark) as keep:
+        (path,) = keep(spark.range(3, numPartitions=1)).inputFiles()
+        assert files.exists(spark, path)
+    assert not files.exists(spark, path)
