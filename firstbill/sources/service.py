@@ -15,7 +15,7 @@ from http.client import HTTPException
 from urllib.error import HTTPError
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -34,9 +34,6 @@ log = logging.getLogger(__name__)
 # Takes a request, with its ``servico``, JSON ``payload`` and ``tentativa``, and gives the answer's body.
 Transport = Callable[[Mapping], str | None]
 
-# Takes a service's name and its requests, and adds columns for the transport, such as an address or a token.
-Preparation = Callable[[str, DataFrame], DataFrame]
-
 LANDED = f"{schemas.INTAKE_TABLES['api_respostas']}, payload string"
 
 # A connection works through its requests in portions of about this size, which it holds in memory.
@@ -61,6 +58,14 @@ class HttpTransport:
             return refusal.read().decode(errors="replace")
 
 
+def period_payload(first: Column, last: Column) -> Column:
+    return F.to_json(F.struct(format_instant(first).alias("instanteInicio"), format_instant(last).alias("instanteFim")))
+
+
+def ids_payload(ids: Column) -> Column:
+    return F.to_json(F.struct(ids.alias("codigoOperacao")))
+
+
 def list_requests(hours: DataFrame, slices: int = 1) -> DataFrame:
     """Requests for the proposals of each ``janela``. More slices keep the answers of a busy hour small."""
     if slices < 1 or 3600 % slices:
@@ -68,16 +73,13 @@ def list_requests(hours: DataFrame, slices: int = 1) -> DataFrame:
     sliced = hours.select("janela").distinct().withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
     length = timedelta(hours=1) / slices
     start = F.col("janela") + F.lit(length) * F.col("slice")
-    period = F.struct(
-        format_instant(start).alias("instanteInicio"),
-        format_instant(start + F.lit(length - timedelta(milliseconds=1))).alias("instanteFim"),
-    )
-    return sliced.select(F.lit(LIST_SERVICE).alias("servico"), "janela", F.to_json(period).alias("payload"))
+    period = period_payload(start, start + F.lit(length - timedelta(milliseconds=1)))
+    return sliced.select(F.lit(LIST_SERVICE).alias("servico"), "janela", period.alias("payload"))
 
 
 def variables_requests(proposals: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Requests for the variables of the given proposals, a batch of one hour's ids at a time."""
-    payload = F.to_json(F.struct(F.col("codes").alias("codigoOperacao")))
+    payload = ids_payload(F.col("codes"))
     batches = batch_keys(proposals, ["janela"], "codigooperacao", batch_size)
     return batches.select(F.lit(VARIABLES_SERVICE).alias("servico"), "janela", payload.alias("payload"))
 
@@ -115,7 +117,8 @@ class ProposalService:
             if _succeeded(body):
                 return
 
-    def _land(self, requests: DataFrame, data_dir: str) -> None:
+    def send(self, requests: DataFrame, data_dir: str) -> None:
+        """Send rows of ``servico``, ``janela`` and ``payload``, and land the answer of every attempt."""
         spark = requests.sparkSession
         last_ids = landed(spark, data_dir).agg(*(F.zeroifnull(F.max(name)) for name in ("idrequisicao", "idresposta")))
         last_request, last_response = last_ids.first()
@@ -127,7 +130,7 @@ class ProposalService:
         )
         layout = to_arrow_schema(StructType.fromDDL(LANDED))
 
-        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # Reading ahead keeps long answers and a backlog of requests from stalling the worker's socket.
             for batch in list(batches):
                 for request in batch.to_pylist():
@@ -135,10 +138,10 @@ class ProposalService:
 
         ship_package(spark)
         portions = max(self.connections, numbered.count() // REQUESTS_PER_PORTION)
-        answers = numbered.repartition(portions, "number").mapInArrow(send, LANDED).coalesce(self.connections)
+        answers = numbered.repartition(portions, "number").mapInArrow(ask, LANDED).coalesce(self.connections)
         answers.write.mode("append").parquet(table_path(data_dir, "api_respostas"))
 
-    def fetch(self, hours: DataFrame, data_dir: str, prepare: Preparation = lambda _, requests: requests) -> DataFrame:
+    def fetch(self, hours: DataFrame, data_dir: str) -> DataFrame:
         """Land the lists and then the variables of the given hours, and return all their landed answers.
 
         Only what has no usable answer yet is asked for, so a rerun fills the gaps.
@@ -152,11 +155,11 @@ class ProposalService:
         answered = responses.classify(answers()).where(F.col("status") == responses.USABLE).select("payload")
         log.info("asking for the lists of %d hours", hours.count())
         unanswered = list_requests(hours, self.slices_per_hour).join(answered, "payload", "left_anti")
-        self._land(prepare(LIST_SERVICE, unanswered), data_dir)
+        self.send(unanswered, data_dir)
 
         pending = materialize(responses.pending(responses.classify(answers())))
         log.info("asking for the variables of %d proposals", pending.count())
-        self._land(prepare(VARIABLES_SERVICE, variables_requests(pending, self.batch_size)), data_dir)
+        self.send(variables_requests(pending, self.batch_size), data_dir)
         return answers()
 
 
