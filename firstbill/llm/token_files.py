@@ -16,14 +16,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from firstbill.llm import rans, task_files
 from firstbill.llm.tables import shuffle_partitions, with_running_sums
-from firstbill.llm.texts import bounds_of, cut, rows_of, slices
+from firstbill.llm.texts import bounds_of, cut, rows_of, slices, utf8
 from firstbill.llm.tokenizing import shared_encoder
 from firstbill.sources import files
 from firstbill.sources.workspace import scratch, ship_package
@@ -42,15 +42,30 @@ _IDS_PER_FILE = 2**26
 Documents = tuple[np.ndarray, np.ndarray]
 
 
-def _tokenized(batches: Iterable[pa.RecordBatch], tokenizer: Broadcast, end_id: int) -> Iterator[Documents]:
-    encoder = shared_encoder(tokenizer.value)
-    for rows in (batch[part] for batch in batches for part in slices(batch["text"], _TEXT_SLICE_BYTES)):
-        ids, bounds = encoder.encode(rows["text"])
+def _tokenized(docs: DataFrame, definition: str, end_id: int, id_type: np.dtype) -> DataFrame:
+    """Each row's ``doc_id``, and the bytes of its ``ids``."""
+    tokenizer = docs.sparkSession.sparkContext.broadcast(definition)
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = shared_encoder(tokenizer.value)
+        for rows in (batch[part] for batch in batches for part in slices(batch["text"], _TEXT_SLICE_BYTES)):
+            ids, bounds = encoder.encode(rows["text"])
+            ended = np.insert(ids.astype(id_type), bounds[1:], end_id)
+            per_document = cut(ended, id_type.itemsize * (bounds + np.arange(len(bounds))))
+            yield pa.record_batch({"doc_id": rows["doc_id"], "ids": per_document.cast(pa.binary())})
+
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return texts.mapInArrow(tokenize, "doc_id long, ids binary")
+
+
+def _unpacked(batches: Iterable[pa.RecordBatch], id_type: np.dtype) -> Iterator[Documents]:
+    for rows in (batch[part] for batch in batches for part in slices(batch["ids"])):
+        data, bounds = utf8(rows["ids"])
         entries = np.empty(len(rows), _DOCUMENT)
         entries["doc_id"] = rows["doc_id"].fill_null(0)
         entries["no_id"] = rows["doc_id"].is_null()
-        entries["length"] = np.diff(bounds) + 1
-        yield entries, np.insert(ids, bounds[1:], end_id)
+        entries["length"] = np.diff(bounds) // id_type.itemsize
+        yield entries, np.frombuffer(data, id_type)
 
 
 def _in_blocks(tokenized: Iterable[Documents], block_ids: int) -> Iterator[Documents]:
@@ -87,17 +102,15 @@ def _load_block(path: str, offset: int, size: int, table: rans.FrequencyTable) -
     return entries, rans.Stream(body[_COUNT.size + entries.nbytes :], table)
 
 
-def _count_ids(texts: DataFrame, tokenizer: Broadcast, end_id: int) -> np.ndarray:
-    size = max(end_id, *Tokenizer.from_str(tokenizer.value).get_vocab().values()) + 1
-
+def _count_ids(tokenized: DataFrame, size: int, id_type: np.dtype) -> np.ndarray:
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size, np.int64)
-        for _, ids in _tokenized(batches, tokenizer, end_id):
+        for _, ids in _unpacked(batches, id_type):
             counts += np.bincount(ids, minlength=size)
         yield pa.record_batch({"id": np.flatnonzero(counts), "n": counts[counts > 0]})
 
     totals = np.zeros(size, np.int64)
-    for token, count in texts.mapInArrow(count_partition, "id long, n long").groupBy("id").sum("n").collect():
+    for token, count in tokenized.mapInArrow(count_partition, "id long, n long").groupBy("id").sum("n").collect():
         totals[token] = count
     return totals
 
@@ -112,23 +125,22 @@ def write_tokens(
 ) -> None:
     """Tokenize each document's ``text``, append ``end_id``, and write all ids to a new or empty folder.
 
-    The texts are tokenized twice, to count and to encode, which spares storing the uncompressed ids. They are
-    shuffled once. A block holds about ``block_ids`` ids, with a checkpoint every ``segment_ids``.
+    The texts are read and tokenized once; their ids are counted, and shuffled once into order. A block holds about
+    ``block_ids`` ids, with a checkpoint every ``segment_ids``.
 
     A null text is empty, and yields the end id alone. A text of any length stays whole, in one block. Every row is
-    written, repeats too: null ids come last, and rows of one id in the order of their texts' hashes. Other columns
+    written, repeats too: null ids come last, and rows of one id in the order of their hashes. Other columns
     are ignored. An empty table gives a folder that reads back empty.
     """
     spark = docs.sparkSession
     ship_package(spark)
     folder = task_files.new_folder(spark, folder)
-    tokenizer = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    counts = _count_ids(texts, tokenizer, end_id)
-    files.publish(spark, files.join(folder, FREQUENCIES), rans.FrequencyTable.from_counts(counts).stored)
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    size = max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1
+    id_type = np.dtype("<u2" if size <= 2**16 else "<u4")
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = _in_blocks(_tokenized(batches, tokenizer, end_id), block_ids)
+        blocks = _in_blocks(_unpacked(batches, id_type), block_ids)
         if (first := next(blocks, None)) is None:
             return
         table, name, written = _load_table(folder), f"part-{TaskContext.get().partitionId():08d}.rans", []
@@ -139,10 +151,13 @@ def write_tokens(
                 stream.write(block)
         yield pa.RecordBatch.from_pylist(written)
 
-    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    parts = max(shuffle_partitions(spark), int(counts.sum()) // _IDS_PER_FILE)
-    in_order = texts.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     with scratch(spark) as keep:
+        tokenized = keep(_tokenized(docs, definition, end_id, id_type))
+        counts = _count_ids(tokenized, size, id_type)
+        files.publish(spark, files.join(folder, FREQUENCIES), rans.FrequencyTable.from_counts(counts).stored)
+        order = [F.asc_nulls_last("doc_id"), F.xxhash64("ids")]
+        parts = max(shuffle_partitions(spark), int(counts.sum()) // _IDS_PER_FILE)
+        in_order = tokenized.repartitionByRange(parts, *order).sortWithinPartitions(*order)
         blocks = keep(in_order.mapInArrow(write_partition, "file string, offset long, bytes long, ids long"))
         placed = with_running_sums(blocks, ["file", "offset"], {"stop": F.col("ids")}, keep=keep)
         index = placed.withColumns({"start": F.col("stop") - F.col("ids"), "segment_ids": F.lit(segment_ids)})

@@ -1,5 +1,6 @@
 """Turning batches of texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
+import os
 import re
 from functools import lru_cache
 from itertools import chain
@@ -12,6 +13,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from firstbill.llm.texts import bounds_of, cut, utf8
 
 MAX_REMEMBERED_WORDS = 2**20
+_WORDS_PER_CALL = 128
 
 
 def _splits_before_spaces(tokenizer: Tokenizer) -> bool:
@@ -23,10 +25,18 @@ def _splits_before_spaces(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
+        and tokenizer.get_vocab().keys() >= set(pre_tokenizers.ByteLevel.alphabet())
         and not any(token.lstrip or token.rstrip or re.search(r"\s", token.content) for token in added)
     )
 
 
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes of text each id stands for. A byte-level vocabulary spells each byte as one character."""
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    sizes |= {number: len(token.content.encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+
+
 def _word_edges(data: bytes, bounds: np.ndarray) -> np.ndarray:
     """The text bounds, and each blank or line break that follows a character known to be visible."""
     byte = np.frombuffer(data, np.uint8)
@@ -48,10 +58,13 @@ class TextEncoder:
     """
 
     def __init__(self, definition: str):
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_word = _splits_before_spaces(self.tokenizer)
+        self.token_bytes = _token_bytes(self.tokenizer)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -66,10 +79,17 @@ class TextEncoder:
         return known.values.to_numpy(), known.offsets.to_numpy()[np.searchsorted(edges, bounds)]
 
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        strings = texts.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        ids = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in strings]
+        strings = texts.cast(pa.large_string()).to_pylist()
+        ids = [self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in strings]
         return np.fromiter(chain.from_iterable(ids), np.uint32), bounds_of(np.fromiter(map(len, ids), np.int64))
 
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Encode many words per call wherever they would part again, and cut the ids by the bytes they stand for."""
+        data, bounds = utf8(words)
+        calls = np.union1d(np.setdiff1d(bounds, _word_edges(data, bounds[:0])), bounds[::_WORDS_PER_CALL])
+        ids, _ = self._encode_each(cut(data, np.append(calls, len(data))))
+        return ids, np.searchsorted(bounds_of(self.token_bytes[ids]), bounds)
+
     def _forget(self) -> None:
         self.words = pa.array([], pa.large_binary())
         self.ids, self.id_bounds = np.empty(0, np.uint32), np.zeros(1, np.int64)
@@ -83,7 +103,7 @@ class TextEncoder:
         entries[places[places >= 0]] = np.flatnonzero(places >= 0)
         new = np.flatnonzero(entries < 0)
         entries[new] = len(self.words) + np.arange(len(new))
-        ids, bounds = self._encode_each(distinct.take(new))
+        ids, bounds = self._encode_words(distinct.take(new))
         self.words = pa.concat_arrays([self.words, distinct.take(new)])
         self.id_bounds = np.concatenate([self.id_bounds, len(self.ids) + bounds[1:]])
         self.ids = np.concatenate([self.ids, ids])
