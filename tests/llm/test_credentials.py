@@ -35,10 +35,11 @@ def found_in(spark, texts, **options):
 
 def test_strong_matches_equal_a_plain_scan(spark, tmp_path, capsys):
     draw = random.Random(1)
-    pieces = ["token", "TOKEN", "Api_Key", "ſecret", "=", ": ", '"', " ", "\n", "\n\n", "AKIA", ACCESS, HEX, HEX[:23], "😀"]
+    pieces = ["token", "TOKEN", "Api_Key", "ſecret", "=", ": ", '"', " ", "\n", "\n\n"]
+    pieces += ["AKIA", ACCESS, HEX, HEX[:23], "😀"]
     rows = [(key, "".join(draw.choices(pieces, k=30))) for key in range(300)]
-    rows += [(1, f"token={HEX}"), (1, f"token={HEX}"), (None, ACCESS), (None, None), (-1, ""), (-2, "token=token: abcdefg")]
-    rows += [(-3, prose(50_000, 1) + f" é {HEX}" * 3000)]
+    rows += [(1, f"token={HEX}"), (1, f"token={HEX}"), (None, ACCESS), (None, None), (-1, "")]
+    rows += [(-2, "token=token: abcdefg"), (-3, prose(50_000, 1) + f" é {HEX}" * 3000)]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     result = jobs.scan_secrets(spark, str(tmp_path))
 
@@ -57,7 +58,7 @@ def test_weak_parts_count_only_beside_a_complement(spark):
         "user = alice\nhost: db.example.com": [],
         f"pwd=abc {KEY}": [],
         f"access_key_id = {ACCESS}\n{KEY}": [("access", ACCESS), ("random_key", KEY)],
-        "Server=db.example.com;Uid=sa;Pwd=abc!1": [("host", "db.example.com"), ("login", "sa"), ("passphrase", "abc!1")],
+        "Server=db.example;Uid=sa;Pwd=abc!1": [("host", "db.example"), ("login", "sa"), ("passphrase", "abc!1")],
         "see pg://bob:s3c@db.example.com:5432/x": [
             ("url_user", "bob"),
             ("url_password", "s3c"),

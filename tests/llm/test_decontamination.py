@@ -12,12 +12,16 @@ from tests.comparison import assert_same_rows
 from tests.llm.corpus import documents, extras_survive, prose, table
 
 LONG = prose(25, 1)
-ITEMS = [(10, LONG), (9, "Über, SHORT item!"), (9, "Über, SHORT item!"), (3, " ... "), (4, None), (None, "nameless one"),
-         (5, "la " * 12), *((100 + seed, prose(seed, seed, vocabulary=2)) for seed in (7, 9, 11, 14, 30))]
+ITEMS = [
+    *[(10, LONG), (9, "Über, SHORT item!"), (9, "Über, SHORT item!")],
+    *[(3, " ... "), (4, None), (None, "nameless one"), (5, "la " * 12)],
+    *((100 + seed, prose(seed, seed, vocabulary=2)) for seed in (7, 9, 11, 14, 30)),
+]
 DOCS = [
-    (1, f"before {LONG.upper()} after"), (2, " ".join(LONG.split()[:9])), (3, " ".join(LONG.split()[9:19])),
-    (4, "Über short_item"), (4, "über short item"), (None, "a nameless one"), (6, None), (7, ""), (8, "la " * 5000),
-    (8, "la " * 5000), (9, prose(30_000, 2) + " " + LONG), *((key, prose(200, key, vocabulary=2)) for key in range(20, 30)),
+    *[(1, f"before {LONG.upper()} after"), (2, " ".join(LONG.split()[:9])), (3, " ".join(LONG.split()[9:19]))],
+    *[(4, "Über short_item"), (4, "über short item"), (None, "a nameless one"), (6, None), (7, "")],
+    *[(8, "la " * 5000), (8, "la " * 5000), (9, prose(30_000, 2) + " " + LONG)],
+    *((key, prose(200, key, vocabulary=2)) for key in range(20, 30)),
 ]
 
 

@@ -41,7 +41,8 @@ def test_the_learned_rotation_quantizes_better_than_a_random_one():
     points = random.normal(size=(8, 64))[random.integers(8, size=1000)] + 0.3 * random.normal(size=(1000, 64))
     projection = Coder.fit(points, 64, seed=0).projection
     assert np.allclose(projection.T @ projection, np.eye(64))
-    assert np.abs(points @ projection).sum() > 1.1 * np.abs(points @ np.linalg.qr(random.normal(size=(64, 64)))[0]).sum()
+    unlearned, _ = np.linalg.qr(random.normal(size=(64, 64)))
+    assert np.abs(points @ projection).sum() > 1.1 * np.abs(points @ unlearned).sum()
 
 
 def test_recall_on_the_sample(spark, large_data):

@@ -28,7 +28,7 @@ MENTIONS = {
     "123.456.789-00": "cpf",
 }
 STORY = "Maria Silva met Dr. Okafor and John F. O'Brien. Later SILVA thanked Maria. Анна Петрова и Иван Петров."
-CLEAN = "Version 4.0 of 2018-11-24, 12:30:45, costs 1,234.50 (3.14159265358979323); see 1.2.3.4.5 and the Public License."
+CLEAN = "Version 4.0 of 2018-11-24, 12:30:45, costs 1,234.50 (3.14159265358979323); 1.2.3.4.5, the Public License."
 
 
 def replaced(spark, rows, key="made-up key"):
@@ -65,7 +65,8 @@ def test_surrogates_keep_format_script_and_check_digits(surrogate):
 
 
 def test_names_keep_gender_script_and_coreference(surrogate):
-    pairs = [pair for pair in zip(*(re.findall(r"[\w']+", text) for text in (STORY, surrogate[STORY]))) if len(set(pair)) > 1]
+    before, after = (re.findall(r"[\w']+", text) for text in (STORY, surrogate[STORY]))
+    pairs = [(old, new) for old, new in zip(before, after) if old != new]
     new = dict(pairs)
     assert len(pairs) == 11 and len(set(pairs)) == len(set(new.values())) == 10
     for name in ("Maria", "John", "Анна", "Иван"):

@@ -77,7 +77,7 @@ def test_dictionaries_may_be_plain_compressed_or_absent():
 def test_reading_goes_on_after_damage():
     frame = zstandard.ZstdCompressor(write_checksum=True).compress(RECORD)
     flipped = frame[:-1] + bytes([frame[-1] ^ 1])
-    assert decoded(frame + flipped + frame + b"noise" + frame + frame[:-9]) == [RECORD, None, RECORD, None, RECORD, None]
+    assert decoded(frame + flipped + frame + b"noise" + frame + frame[:-9]) == [RECORD, None] * 3
 
 
 def test_pages_round_trip_through_split_files(spark, tmp_path):
