@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstbill.models.dataset import Sample
-from firstbill.operators.encoding import FEATURES
 from firstbill.sources.schemas import LABEL
 
 # Thresholds that a tree may choose from, per feature.

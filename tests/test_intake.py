@@ -128,7 +128,8 @@ def test_an_export_replaces_its_own_hours_and_leaves_the_others(spark, data, tmp
 @pytest.mark.parametrize("load", [intake.intake_backfill, intake.counter_upsert])
 def test_an_hour_that_grows_after_its_load_ends_like_a_fresh_run(spark, tmp_path, load):
     def loaded(rows):
-        data = tables.write_tables(tmp_path / str(len(rows)), propostas=rows, api_respostas=as_responses(rows), **LOOKUPS)
+        landed = {"propostas": rows, "api_respostas": as_responses(rows)}
+        data = tables.write_tables(tmp_path / str(len(rows)), **landed, **LOOKUPS)
         return load(spark, data, output_dir=str(tmp_path))
 
     first = [proposal(2, "09:10", "a", "001"), proposal(3, "09:20", "moved", "001")]

@@ -64,7 +64,8 @@ def test_logistic_regression_is_at_its_optimum_with_over_a_thousand_features(spa
     model = Logistic().fit(sparse_sample(spark, x, y), 42)
     x, point = np.column_stack([x, np.ones(len(x))]), np.array([*model.weights, model.intercept])
     p, penalised = 1 / (1 + np.exp(-x @ point)), np.arange(len(point)) < len(point) - 1
-    direct_step = np.linalg.solve(10 * (x.T * p * (1 - p)) @ x + np.diag(penalised), 10 * x.T @ (p - y) + penalised * point)
+    hessian = 10 * (x.T * p * (1 - p)) @ x + np.diag(penalised)
+    direct_step = np.linalg.solve(hessian, 10 * x.T @ (p - y) + penalised * point)
     assert abs(x @ direct_step).max() < 1e-7
 
 

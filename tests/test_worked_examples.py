@@ -45,18 +45,22 @@ def card(spark, tmp_path_factory):
 
     def answer(number, *items):
         body = [
-            {"codigoOperacao": code, "proposta": {"entradas": [{"PROP_CPF_TITULAR": cpf, "PROP_CEP_RESIDENCIAL": mark}]}}
-            for code, cpf, mark in items
+            {"codigoOperacao": code, "proposta": {"entradas": [{"PROP_CPF_TITULAR": cpf, "PROP_CEP_RESIDENCIAL": cep}]}}
+            for code, cpf, cep in items
         ]
         landed = {"idresposta": number, "servico": "VARIAVEIS", "janela": datetime(2018, 11, 24, 9)}
         return landed | {"corpo": json.dumps({"propostas": body})}
 
     return tables.write_tables(
         tmp_path_factory.mktemp("card"),
-        t_pessoafisica=[{"idpessoafisica": n, "cpf": str(n), "datacadastro": on, **codes} for n, on in registered.items()],
+        t_pessoafisica=[
+            {"idpessoafisica": key, "cpf": str(key), "datacadastro": day, **codes} for key, day in registered.items()
+        ],
         t_titular=[{"idtitular": key, "idlojacadastro": 1} for key in registered],
         t_limitecredito=[{"idtitular": key, "limiteaplicado": Decimal(500)} for key in [*registered, 2]],
-        t_clientecobranca=[dict(zip(("idclientecobranca", "idtitular", "status", "datainicioatraso"), c)) for c in cases],
+        t_clientecobranca=[
+            dict(zip(("idclientecobranca", "idtitular", "status", "datainicioatraso"), case)) for case in cases
+        ],
         t_lancamento=[{"idclientecobranca": case, "valor": amount} for case, amount in entries],
         t_pagamento=[],
         t_dominio=[{"id": 1, "dominio": name.upper(), "descricao": name} for name in (*PERSON_CODES, "loja")],
