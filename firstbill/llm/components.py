@@ -7,6 +7,7 @@ partial aggregation, and joined back; so a node with any number of neighbours ne
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firstbill.llm.tables import lookup
 from firstbill.sources.workspace import Store, scratch, store
 
 
@@ -14,30 +15,28 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("parent").alias("node"), F.col("node").alias("parent")))
 
 
-def _least_parents(edges: DataFrame, keep: Store) -> DataFrame:
-    # Stored, since adaptive execution splits a hot join key only if no aggregate stands between shuffle and join.
-    return keep(edges.groupBy(F.col("node").alias("centre")).agg(F.min("parent").alias("least")))
+def _neighbourhoods(edges: DataFrame, keep: Store) -> DataFrame:
+    """The ``least`` and ``greatest`` neighbour of each ``centre`` that has a smaller one.
+
+    Stored, since adaptive execution splits a hot join key only if no aggregate stands between shuffle and join.
+    """
+    bounds = [F.min("parent").alias("least"), F.max("parent").alias("greatest")]
+    return lookup(keep(edges.groupBy(F.col("node").alias("centre")).agg(*bounds).where("least < centre")))
 
 
-def _large_star(edges: DataFrame, keep: Store) -> DataFrame:
+def _large_star(edges: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
     """Connect each node's larger neighbours to the least of its neighbourhood."""
-    joined = edges.join(_least_parents(edges, keep), F.col("parent") == F.col("centre"), "left")
+    joined = edges.join(neighbourhoods, F.col("parent") == F.col("centre"), "left")
     return joined.select("node", F.coalesce("least", "parent").alias("parent"))
 
 
 def _small_star(edges: DataFrame, keep: Store) -> DataFrame:
     """Connect each node and its smaller neighbours to the least of them."""
-    joined = edges.join(_least_parents(edges, keep), F.col("node") == F.col("centre"))
+    joined = edges.join(_neighbourhoods(edges, keep), F.col("node") == F.col("centre"))
     moved = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
     return joined.select(moved.alias("node"), F.col("least").alias("parent")).distinct()
 
 
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a parent has no other neighbour."""
-    neighbours = _both_ways(edges).groupBy("node").agg(F.min("parent").alias("low"), F.max("parent").alias("high"))
-    return neighbours.where("low < node AND low < high").count() == 0
-
-
 def connected_components(links: DataFrame, keep: Store = store) -> DataFrame:
     """The smallest ``component`` member of every other ``node`` that the two columns of ``links`` connect.
 
@@ -46,6 +45,9 @@ def connected_components(links: DataFrame, keep: Store = store) -> DataFrame:
     ends = links.toDF("one", "other").where("one <> other")
     with scratch(links.sparkSession) as step:
         edges = step(ends.select(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("parent")))
-        while not _only_stars(edges):
-            edges = step(_small_star(_large_star(edges, step), step))
-        return keep(edges.distinct().withColumnRenamed("parent", "component"))
+        while True:
+            neighbourhoods = _neighbourhoods(_both_ways(edges), step)
+            # Only stars are left once no node has both a parent and another neighbour.
+            if neighbourhoods.where("least < greatest").count() == 0:
+                return keep(neighbourhoods.select("centre", "least").toDF("node", "component"))
+            edges = step(_small_star(_large_star(edges, neighbourhoods), step))

@@ -8,6 +8,7 @@
 Neither comparison emits the pairs of a bucket or family; see ``group_links``. ``minhash`` defines words and sets.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from firstbill.llm.components import connected_components
 from firstbill.llm.group_links import BLOCK_ROWS, spanning_links
 from firstbill.llm.minhash import Jaccard, MinHash, shingle_sets
-from firstbill.llm.tables import row_key
+from firstbill.llm.tables import lookup, row_key
 from firstbill.llm.texts import slices
 from firstbill.sources.workspace import Store, scratch, ship_package, store
 
@@ -47,7 +48,7 @@ def _sketch(shingle_words: int, minhash: MinHash) -> Column:
 def _with_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
     """Replace ``text`` by its whole set, as ``features``."""
 
-    def shingle(batches):
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
             sets = [shingles.tobytes() for shingles in shingle_sets(rows["text"], shingle_words)]
             yield rows.drop_columns("text").append_column("features", pa.array(sets, pa.binary()))
@@ -59,7 +60,7 @@ def _bucket_members(originals: DataFrame, keep: Store) -> DataFrame:
     """The ``group`` (bucket), ``id`` and bucket ``size`` of each band that a text shares with another."""
     banded = originals.select(F.col("doc_id").alias("id"), F.explode("bands").alias("group"))
     shared = keep(banded.groupBy("group").agg(F.count("*").alias("size")).where("size > 1"))
-    return keep(banded.join(shared, "group"))
+    return banded.join(lookup(shared), "group")
 
 
 def _families(originals: DataFrame, minhash: MinHash, block_rows: int, keep: Store) -> DataFrame:
@@ -73,7 +74,7 @@ def _families(originals: DataFrame, minhash: MinHash, block_rows: int, keep: Sto
         members = candidates.select(F.explode("groups").alias("group"), "id", "centrality", "features")
         found = connected_components(spanning_links(members, minhash.signature_test(), step, block_rows), step)
         heads = found.select(F.col("component").alias("node"), "component").distinct()
-        families = found.unionByName(heads).toDF("id", "group")
+        families = lookup(step(found.unionByName(heads).toDF("id", "group")))
         return keep(candidates.select("row", "id", "centrality").join(families, "id"))
 
 
@@ -87,15 +88,19 @@ class Duplicates:
 
     def report(self) -> DataFrame:
         """Per input row: ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``."""
-        placed = self.sizes.join(self.components, F.col("doc_id") == F.col("node"), "left")
+        placed = self.sizes.join(lookup(self.components), F.col("doc_id") == F.col("node"), "left")
         component = F.coalesce("component", "doc_id").alias("component_id")
         return placed.select("doc_id", "n_shingles", component, F.isnull("component").alias("kept"))
 
     def documents(self) -> DataFrame:
         """The rows with the smallest id of their component, unchanged. Of rows with equal id and text, one stays."""
-        rows = self.docs.select("doc_id", F.xxhash64("text").alias("content"), F.struct("*").alias("columns"))
-        kept = rows.join(self.components, F.col("doc_id") == F.col("node"), "anti")
-        return kept.dropDuplicates(["doc_id", "content"]).select("columns.*")
+        rows = self.docs.select(F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("id"), F.struct("*"))
+        kept = rows.toDF("id", "columns").join(lookup(self.components), F.col("id.doc_id") == F.col("node"), "anti")
+        repeated = lookup(store(self.sizes.groupBy(F.struct("doc_id").alias("id")).count().where("count > 1")))
+        if not repeated.isEmpty():
+            repeats = kept.join(repeated, "id", "semi").withColumn("content", F.xxhash64("columns.text"))
+            kept = kept.join(repeated, "id", "anti").union(repeats.dropDuplicates(["id", "content"]).drop("content"))
+        return kept.select("columns.*")
 
 
 def find_near_duplicates(
@@ -125,11 +130,11 @@ def find_near_duplicates(
         linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
         alike = linkable.groupBy("fingerprint").agg(F.min("row").alias("first"), F.count("*").alias("n"))
         repeated = keep(alike.where("n > 1").drop("n"))
-        marked = keep(linkable.join(repeated, "fingerprint", "left"))
+        marked = linkable.join(lookup(repeated), "fingerprint", "left")
         firsts = marked.where("row = first").dropDuplicates(["fingerprint"])
         originals = marked.where("first IS NULL").unionByName(keep(firsts))
 
-        families = _families(originals, minhash, block_rows, keep)
+        families = lookup(_families(originals, minhash, block_rows, keep))
         members = keep(_with_sets(texts.select("row", "text").join(families, "row").drop("row"), shingle_words))
         links = spanning_links(members, Jaccard(percent), keep, block_rows)
         components = connected_components(links.union(marked.select("doc_id", "first.doc_id")))
