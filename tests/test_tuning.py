@@ -124,3 +124,14 @@ def test_a_search_refits_and_tests_its_best_candidate_only(spark, medium_data, t
     assert (results.test_accuracy.notna() == results.is_best).all()
     assert read_table(spark, str(tmp_path), "winner").first().accuracy == best.test_accuracy
     assert read_table(spark, str(tmp_path), "winner_class_report").count() == 3
+
+
+def test_each_stored_winner_scores_every_raw_row(spark, small_data, tmp_path, monkeypatch):
+    small_grids = {"HIDDEN_LAYERS": ("5",), "ACTIVATIONS": ("tanh",), "N_TREES": (3,), "KERNELS": ("rbf",), "FOLDS": 2}
+    for name, values in small_grids.items():
+        monkeypatch.setattr(tuning, name, values)
+    scores = tuning.score_search_winners(spark, small_data, output_dir=str(tmp_path))
+    searches = ("tune_neural_network", "tune_gradient_boosting", "tune_svm")
+    rows = read_table(spark, small_data, "base_tratada").count()
+    assert dict(scores.dropna().groupBy("search").count().collect()) == dict.fromkeys(searches, rows)
+    assert all((tmp_path / name / "version-1" / "scorecard.json").exists() for name in searches)
