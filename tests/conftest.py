@@ -11,6 +11,7 @@ from tests import tables
 def spark():
     """The zone is one whose clocks jumped forward within the sample data, which must change no result."""
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Sao_Paulo",
         "spark.ui.showConsoleProgress": "false",
