@@ -2,7 +2,8 @@ r"""Mixing sources to target weights by weighted fair queueing. DataFrame functi
 
 Each source is a queue of its documents, shuffled anew for each epoch. A document's virtual finish time is the size
 of its queue up to and including it, divided by the source's target. All queues are range-sorted by that time and cut
-at the budget, so every prefix of the mix has the target proportions too. Only sizes and keys are sorted.
+at the budget, so every prefix of the mix has the target proportions too. Only sizes and keys are sorted: a document
+can tell from its own hash whether it stands before the cut in its queue, so the texts stay where they are.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,15 +17,31 @@ from firstbill.sources.workspace import Store, scratch, store
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
+_WORD = r"[^\x20\x09-\x0D]+"
+
 
 def word_count(text: Column) -> Column:
-    return F.zeroifnull(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")))
+    return F.zeroifnull(F.regexp_count(text, F.lit(_WORD)))
 
 
 def _document() -> Column:
     return row_key("doc_id", F.isnull("source"), "source", "text").alias("document")
 
 
+def _queue() -> Column:
+    return F.struct("source").alias("queue")
+
+
+def _draw(seed: int, epoch: str) -> Column:
+    """Where a document stands in its queue during an epoch."""
+    return F.xxhash64(F.lit(seed), epoch, "document")
+
+
+def _filled(slots: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ``position`` of each slot, and the ``columns`` of its document."""
+    return rows.drop("queue").dropDuplicates(["document"]).join(slots.select("document", "position"), "document")
+
+
 @dataclass(frozen=True)
 class Mix:
     """The size of every row, the target of every source, and the ``slots`` of the mix in their order."""
@@ -33,6 +50,8 @@ class Mix:
     sizes: DataFrame
     targets: DataFrame
     slots: DataFrame
+    has_size: Column
+    seed: int
 
     def report(self) -> DataFrame:
         """Per input row: its ``size``, its source's size and ``target``, and the size and ``copies`` ``taken``."""
@@ -41,15 +60,35 @@ class Mix:
         return rows.select("document.doc_id", "size", "source_size", "target", "taken", "queue.source", "copies")
 
     def documents(self, position: str | None = None) -> DataFrame:
-        """The input rows, each as often as it is taken. Of rows with equal id, source and text, one stands for all.
+        """The input rows, each as often as it is taken. Rows with equal id, source and text stand for one another.
 
         If ``position`` is given, that column gets the size of the mix before the row; sort by it for the mix's order.
+        That costs one shuffle of the texts.
         """
-        rows = self.docs.select(_document(), F.struct("*").alias("columns")).dropDuplicates(["document"])
-        taken = rows.join(self.slots.select("document", "position"), "document")
+        # In the type that it was stored with, the key needs no cast in a join, which would shuffle it again.
+        document = _document().cast(self.slots.schema["document"].dataType).alias("document")
+        rows = self.docs.where(self.has_size).select(document, _queue(), F.struct("*").alias("columns"))
         if position:
-            taken = taken.withColumn("columns", F.col("columns").withField(position, F.col("position")))
-        return taken.select("columns.*")
+            placed = F.col("columns").withField(position, F.col("position"))
+            return _filled(self.slots, rows).withColumn("columns", placed).select("columns.*")
+
+        cuts, draw = self._cuts(), _draw(self.seed, "last.epoch")
+        in_last_epoch = (draw < F.col("last.draw")) | (draw == F.col("last.draw")) & ~F.col("splits_repeats")
+        copies = F.array_repeat(F.lit(0), F.col("last.epoch") - 1 + in_last_epoch.cast("int"))
+        taken = rows.join(cuts, "queue").select("columns", F.explode(copies)).select("columns.*")
+        split = cuts.where("splits_repeats").select("last.epoch", "last.document")
+        if split.isEmpty():
+            return taken
+        repeats = _filled(self.slots.join(split, ["epoch", "document"], "semi"), rows.join(split, "document", "semi"))
+        return taken.union(repeats.select("columns.*"))
+
+    def _cuts(self) -> DataFrame:
+        """The ``last`` slot of each queue, and whether the cut after it falls between repeats of one row."""
+        last = F.max(F.struct("epoch", "draw", "row", "document")).alias("last")
+        left_out = (F.col("document") == F.col("last.document")) & (F.col("row") > F.col("last.row"))
+        with scratch(self.docs.sparkSession) as keep:
+            queued = self.sizes.join(lookup(keep(self.slots.groupBy("queue").agg(last))), "queue")
+            return lookup(store(queued.groupBy("queue", "last").agg(F.bool_or(left_out).alias("splits_repeats"))))
 
 
 def _weighted(sources: DataFrame, weights: Weights, keep: Store) -> DataFrame:
@@ -80,12 +119,12 @@ def _with_targets(sources: DataFrame, budget: float, max_epochs: int, keep: Stor
 def _schedule(queued: DataFrame, budget: float, max_epochs: int, seed: int, keep: Store) -> DataFrame:
     epochs = F.least(F.ceil(F.col("target") / F.col("source_size")), F.lit(max_epochs)).cast("int")
     copies = queued.withColumn("epoch", F.explode(F.sequence(F.lit(1), epochs)))
-    shuffled = copies.withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "document")).drop("source_size", "weight")
+    shuffled = copies.withColumn("draw", _draw(seed, "epoch")).drop("source_size", "weight")
     size = F.col("size")
     queues = with_running_sums(shuffled, ["epoch", "draw", "row"], {"served": size}, by=["queue"], keep=keep)
     # A source stops at its target, so it can't fill the room that another's oversized document leaves.
     due = queues.where(F.col("served") - size < F.col("target"))
-    timed = due.select("row", "document", "queue", "size", (F.col("served") / F.col("target")).alias("finish"))
+    timed = due.withColumn("finish", F.col("served") / F.col("target")).drop("served", "target")
     merged = with_running_sums(timed, ["finish", "queue"], {"mixed": size}, keep=keep)
     return merged.where(F.col("mixed") <= budget).withColumn("position", F.col("mixed") - size).drop("mixed")
 
@@ -112,12 +151,13 @@ def mix_sources(
     if not values or min(values) < 0 or share < 0 or max_epochs < 1:
         raise ValueError("a mix needs weights, none of them negative, a share of 0 or more and at least one epoch")
     measure = F.zeroifnull(word_count(F.col("text")) if size is None else size).cast("long").alias("size")
+    has_size = F.col("text").rlike(_WORD) if size is None else size.cast("long") > 0
     # The row number, stable once stored, only tells identical rows apart.
     row = F.monotonically_increasing_id().alias("row")
-    sizes = store(docs.select(row, _document(), F.struct("source").alias("queue"), measure))
+    sizes = store(docs.select(row, _document(), _queue(), measure))
     with scratch(docs.sparkSession) as keep:
         sources = keep(sizes.groupBy("queue").agg(F.sum("size").alias("source_size")))
         budget = float(share * sources.agg(F.zeroifnull(F.sum("source_size"))).first()[0])
         targets = store(_with_targets(keep(_weighted(sources, weights, keep)), budget, max_epochs, keep))
         queued = sizes.where(F.col("size") > 0).join(lookup(targets).where(F.col("target") > 0), "queue")
-        return Mix(docs, sizes, targets, store(_schedule(queued, budget, max_epochs, seed, keep)))
+        return Mix(docs, sizes, targets, store(_schedule(queued, budget, max_epochs, seed, keep)), has_size, seed)

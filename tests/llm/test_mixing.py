@@ -70,6 +70,24 @@ def test_every_prefix_of_the_mix_is_in_proportion(mix):
     assert extras_survive(mix.documents())
 
 
+def test_texts_are_taken_by_the_cut_of_their_queue(mix):
+    assert_same_rows(mix.documents(), mix.documents("offset").drop("offset"))
+
+
+def test_a_cut_between_repeats_of_a_row_takes_just_enough_of_them(spark):
+    rows = [(1, "same", "two words")] * 100 + [(key, None, "two words") for key in range(2, 102)]
+    mixed = mix_sources(table(spark, SCHEMA, rows), {"same": 3, None: 1}).documents()
+    assert dict(mixed.groupBy("source").count().collect()) == {"same": 150, None: 50}
+
+
+def test_no_text_is_shuffled_unless_positions_are_wanted(spark, capsys):
+    rows = [(key, "ab"[key % 2], prose(5, key)) for key in range(60)]
+    mix = mix_sources(table(spark, SCHEMA, rows), (5, 2), size=F.col("doc_id") % 3)
+    assert not re.search(r"\bExchange", physical_plan(mix.documents(), capsys))
+    taken = Counter(row.doc_id for row in mix.documents().collect())
+    assert taken == Counter({row.doc_id: row.copies for row in mix.report().collect()})
+
+
 def test_the_mix_is_the_same_under_another_partitioning(spark, mix, configure):
     configure({"shuffle.partitions": "3"})
     assert_same_rows(mix_sources(table(spark, SCHEMA, ROWS[::-1], partitions=1), (5, 2, 1)).report(), mix.report())
