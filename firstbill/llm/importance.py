@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstbill.llm.tables import bounded_sample, lookup, row_key, with_running_sums
+from firstbill.llm.tables import bounded_sample, row_key, with_running_sums
 from firstbill.llm.texts import WordSplitter, chained, slices
 from firstbill.sources.workspace import scratch, ship_package, store
 
@@ -107,19 +107,24 @@ def _kth_largest(drawn: DataFrame, k: int) -> float | None:
 
 @dataclass(frozen=True)
 class Selection:
-    """The outcome of a draw from ``docs``."""
+    """The outcome of a draw from ``docs``: a row is selected if its own draw reaches the ``threshold``."""
 
     docs: DataFrame
-    decisions: DataFrame
+    model: ImportanceModel
+    seed: int
+    drawn: DataFrame
+    threshold: float | None
+
+    def _reaches(self, draw: Column) -> Column:
+        return F.coalesce(draw >= F.lit(self.threshold).cast("double"), F.lit(False))
 
     def report(self) -> DataFrame:
         """Per input row: ``doc_id``, ``log_weight``, ``draw`` (that weight plus noise) and whether it is ``kept``."""
-        return self.decisions.select("row.doc_id", "log_weight", "draw", "kept")
+        return self.drawn.select("row.doc_id", "log_weight", "draw", self._reaches(F.col("draw")).alias("kept"))
 
     def documents(self) -> DataFrame:
-        """The selected rows, unchanged."""
-        rejected = lookup(store(self.decisions.where(~F.col("kept")).select("row").distinct()))
-        return self.docs.join(rejected, row_key(self.docs["doc_id"], self.docs["text"]) == rejected["row"], "anti")
+        """The selected rows, unchanged. Each is weighed again where it lies, so no text is shuffled at any size."""
+        return self.docs.where(self._reaches(self.model.log_weight(F.col("text")) + _gumbel(row_key(), self.seed)))
 
 
 def resample(
@@ -139,5 +144,4 @@ def resample(
     drawn = weighed.withColumn("draw", F.col("log_weight") + _gumbel(F.col("row"), seed))
     if k is None:
         k = drawn.where(F.col("log_weight") >= -tolerance * PASSAGE_NGRAMS).count()
-    kept = F.col("draw") >= F.lit(_kth_largest(drawn, k)).cast("double")
-    return Selection(docs, drawn.withColumn("kept", F.coalesce(kept, F.lit(False))))
+    return Selection(docs, model, seed, drawn, _kth_largest(drawn, k))
