@@ -1,33 +1,50 @@
 """Linking the similar members of groups of any size, without emitting their pairs.
 
 A task compares one or two bounded blocks of a group in memory, and emits a spanning forest of what it finds, so the
-output is never larger than the input. A group of several blocks is first compared with its most central member. The
-members linked to that pivot need no comparison among themselves, which settles a flood of copies in linear time.
-Each block of the other members then meets every block of the group, so no link is lost.
+output is never larger than the input. A group of several blocks is first laid out in rings around its most central
+member. Two things then spare most comparisons, and lose no link:
+
+- Members linked to that pivot need no comparison among themselves, which settles a flood of copies in linear time.
+  If many members remain after a flood, they get a pivot of their own.
+- By the triangle inequality, members whose rings are further apart than a link reaches can't be linked.
 """
 
 from collections.abc import Iterator, Sequence
+from fractions import Fraction
 from itertools import groupby
+from math import ceil
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from firstbill.llm.tables import lookup
 from firstbill.llm.texts import rows_of
+from firstbill.operators.frames import union_all
 from firstbill.sources.workspace import Store
 
 BLOCK_ROWS = 1024
 BLOCK_BYTES = 2**22
 
+# How many rings one link reaches across.
+_RINGS = 16
+# The rest of a group gets a new pivot if the last one settled this share of it, and more than a few blocks remain.
+_FLOOD_SHARE, _FEW_BLOCKS = 1 / 16, 4
+_TILE = ["group", "left", "right", "block", "id", "features"]
+
 
 class Similarity(Protocol):
+    """Links the features that are at most ``reach`` apart."""
+
+    reach: int
+
     def matrix(self, left: Sequence[bytes], right: Sequence[bytes]) -> np.ndarray:
         """Which of the left features are linked to which of the right ones."""
 
-    def pair(self, one: bytes, other: bytes) -> bool:
-        """Whether these two are linked."""
+    def distance(self, one: bytes, other: bytes) -> int | Fraction:
+        """An exact metric."""
 
 
 def _spanning_links(ids: np.ndarray, linked: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -64,51 +81,97 @@ def _links_in_tiles(tiles: DataFrame, similarity: Similarity) -> DataFrame:
             links.update(_spanning_links(np.array(ids), linked))
         yield pa.record_batch(list(np.array(list(links), np.int64).reshape(-1, 2).T), names=["id", "other"])
 
-    columns = ["group", "left", "right", "block", "id", "features"]
-    in_order = tiles.select(*columns).repartition(*columns[:3]).sortWithinPartitions(*columns[:4])
+    in_order = tiles.repartition(*_TILE[:3]).sortWithinPartitions(*_TILE[:4])
     return in_order.mapInArrow(compare, "id long, other long")
 
 
-def _blocks(members: Column, block_rows: int) -> Column:
-    """How many blocks the rows that meet a condition fill."""
-    load = F.greatest(F.lit(1 / block_rows), F.length("features") / BLOCK_BYTES)
-    return F.ceil(F.zeroifnull(F.sum(F.when(members, F.least(load, F.lit(1.0))))))
+def _load(block_rows: int) -> Column:
+    """The room that some rows take in blocks of ``BLOCK_BYTES``, which are to hold at most ``block_rows``."""
+    room = F.greatest(F.length("features"), F.lit(max(BLOCK_BYTES // block_rows, 1)))
+    return F.sum(F.least(room, F.lit(BLOCK_BYTES))).alias("load")
 
 
-def spanning_links(members: DataFrame, similarity: Similarity, keep: Store, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Links of ``id`` and ``other`` that connect exactly what all similar pairs within the groups would.
+def _one_tile_per_group(members: DataFrame) -> DataFrame:
+    return members.withColumns(dict.fromkeys(["left", "right", "block"], F.lit(0).cast("long"))).select(*_TILE)
 
-    ``members`` is a stored table of ``group``, ``id``, ``centrality`` and binary ``features``.
+
+def _in_rings(members: DataFrame, pivots: DataFrame, similarity: Similarity, keep: Store) -> DataFrame:
+    """The members of the groups that have a ``pivot``, with their ``ring``. Up to ``_RINGS``, they are linked to it."""
+
+    def ring_of(one: pa.Scalar, pivot: pa.Scalar) -> int:
+        distance = similarity.distance(one.as_py(), pivot.as_py())
+        return ceil(_RINGS * distance / similarity.reach) if similarity.reach else (_RINGS + 1) * (distance > 0)
+
+    @F.arrow_udf("long")
+    def ring(features: pa.Array, of_pivots: pa.Array) -> pa.Array:
+        return pa.array(map(ring_of, features, of_pivots), pa.int64())
+
+    candidates = members.select("group", F.col("id").alias("pivot"), F.col("features").alias("pivot_features"))
+    centres = lookup(keep(candidates.join(pivots, ["group", "pivot"]).dropDuplicates(["group"])))
+    return members.join(centres, "group").withColumn("ring", ring("features", "pivot_features")).drop("pivot_features")
+
+
+def _layout(ringed: DataFrame, block_rows: int) -> DataFrame:
+    """Lay each group's rings end to end. A ring takes up ``load`` from ``start``, and must meet ``low`` to ``high``.
+
+    ``deferred`` rings meet each other later, around their own pivot.
     """
+    load, near = F.col("load"), F.col("ring") <= _RINGS
+    group = Window.partitionBy("group")
+
+    def up_to(rings_further: int) -> Column:
+        inner = group.orderBy("ring").rangeBetween(Window.unboundedPreceding, rings_further)
+        return F.zeroifnull(F.sum(load).over(inner))
+
+    total, settled = F.sum(load).over(group), F.sum(F.when(near, load)).over(group)
+    deferred = ~near & (settled >= total * _FLOOD_SHARE) & (total - settled > _FEW_BLOCKS * BLOCK_BYTES)
+    places = {
+        "start": up_to(-1),
+        "low": F.when(near, settled).otherwise(up_to(-_RINGS - 1)),
+        "high": F.when(deferred, settled).otherwise(up_to(_RINGS)),
+        "deferred": deferred,
+    }
+    return ringed.groupBy("group", "ring").agg(_load(block_rows)).withColumns(places)
+
+
+def _tiles(placed: DataFrame) -> DataFrame:
+    """Deal each member to a block of its ring, and send it to meet the blocks that its ring must meet."""
+
+    def block_at(place: Column) -> Column:
+        return F.floor(place / BLOCK_BYTES)
+
+    block = block_at(F.col("start") + F.pmod(F.xxhash64("id", "features"), F.col("load")))
+    partners = F.sequence(block_at(F.col("low")), block_at(F.col("high") - 1))
+    sent = placed.where("low < high").withColumn("block", block).withColumn("partner", F.explode(partners))
+    sides = {"left": F.least("block", "partner"), "right": F.greatest("block", "partner")}
+    return sent.withColumns(sides).select(*_TILE)
 
-    @F.arrow_udf("boolean")
-    def is_linked(features: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array([similarity.pair(one.as_py(), other.as_py()) for one, other in zip(features, others)], "bool")
 
+def plan_comparisons(
+    members: DataFrame, similarity: Similarity, keep: Store, block_rows: int = BLOCK_ROWS
+) -> tuple[list[DataFrame], DataFrame]:
+    """The links to the pivots of each round, and the rows of the tiles that are left to compare."""
     most_central = F.max_by("id", F.col("centrality") + F.xxhash64("id") / 2.0**65).alias("pivot")
-    sized = members.groupBy("group").agg(_blocks(F.lit(True), block_rows).alias("blocks"), most_central)
-    large = keep(sized.where("blocks > 1").select("group", "pivot"))
-    one_tile = dict.fromkeys(["left", "right", "block"], F.lit(0).cast("long"))
-    if large.isEmpty():
-        return _links_in_tiles(members.withColumns(one_tile), similarity)
+    to_pivots, tiles = [], []
+    while True:
+        sized = members.groupBy("group").agg(_load(block_rows), most_central)
+        pivots = lookup(keep(sized.where(F.col("load") > BLOCK_BYTES).drop("load")))
+        if pivots.isEmpty():
+            return to_pivots, union_all([*tiles, _one_tile_per_group(members)])
+        ringed = keep(_in_rings(members, pivots, similarity, keep))
+        layout = lookup(keep(_layout(ringed, block_rows)))
+        placed = ringed.join(layout, ["group", "ring"])
+        to_pivots.append(ringed.where(F.col("ring") <= _RINGS).select("id", "pivot"))
+        tiles += [_one_tile_per_group(members.join(pivots, "group", "anti")), _tiles(placed)]
+        if layout.where("deferred").isEmpty():
+            return to_pivots, union_all(tiles)
+        members = placed.where("deferred").select("group", "id", "centrality", "features")
 
-    candidates = members.select("group", F.col("id").alias("pivot"), F.col("features").alias("pivot_features"))
-    pivots = keep(candidates.join(large, ["group", "pivot"]).dropDuplicates(["group"]))
-    with_pivot = members.join(pivots, "group").withColumn("near", is_linked("features", "pivot_features"))
-    compared = keep(with_pivot.drop("pivot_features"))
-
-    # The blocks of members far from the pivot come first, so the left block of a tile is always one of them.
-    near, block, far_blocks, near_blocks = map(F.col, ["near", "block", "far_blocks", "near_blocks"])
-    layout = compared.groupBy("group").agg(
-        _blocks(~near, block_rows).alias("far_blocks"), _blocks(near, block_rows).alias("near_blocks")
-    )
-    draw = F.xxhash64("id")
-    own_block = F.when(near, far_blocks + F.pmod(draw, near_blocks)).otherwise(F.pmod(draw, far_blocks))
-    partners = F.sequence(F.lit(0).cast("long"), far_blocks + F.when(near, 0).otherwise(near_blocks) - 1)
-    dealt = compared.join(keep(layout.where(far_blocks > 0)), "group").withColumn("block", own_block)
-    tiles = dealt.withColumn("partner", F.explode(partners)).withColumns(
-        {"left": F.least(block, "partner"), "right": F.greatest(block, "partner")}
-    )
-    small = members.join(large, "group", "anti").withColumns(one_tile)
-    links = _links_in_tiles(small.unionByName(tiles.select(*small.columns)), similarity)
-    return links.union(compared.where(near).select("id", "pivot"))
+
+def spanning_links(members: DataFrame, similarity: Similarity, keep: Store, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Links of ``id`` and ``other`` that connect exactly what all similar pairs within the groups would.
+
+    ``members`` is a stored table of ``group``, ``id``, ``centrality`` and binary ``features``.
+    """
+    to_pivots, tiles = plan_comparisons(members, similarity, keep, block_rows)
+    return union_all([_links_in_tiles(tiles, similarity), *(links.toDF("id", "other") for links in to_pivots)])

@@ -6,6 +6,7 @@ shingles. A text with fewer words than a shingle is one shingle, and a text with
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import cached_property
 from itertools import accumulate
 from math import comb
@@ -77,22 +78,22 @@ class MinHash:
     def signature_test(self) -> "SignatureAgreement":
         share, hashes = self.threshold, self.hashes
         at_most = accumulate(comb(hashes, n) * share**n * (1 - share) ** (hashes - n) for n in range(hashes))
-        return SignatureAgreement(sum(chance <= MISS_RATE for chance in at_most))
+        return SignatureAgreement(hashes - sum(chance <= MISS_RATE for chance in at_most))
 
 
 @dataclass(frozen=True)
 class SignatureAgreement:
-    """Links signatures, cut to one byte per minimum, that agree in enough places."""
+    """Links signatures, cut to one byte per minimum, that differ in at most ``reach`` places."""
 
-    min_equal: int
+    reach: int
 
     def matrix(self, left: Sequence[bytes], right: Sequence[bytes]) -> np.ndarray:
         rows, columns = (np.frombuffer(b"".join(side), np.uint8).reshape(len(side), -1) for side in (left, right))
-        equal = [(rows[at : at + 32, None] == columns).sum(axis=2, dtype=np.uint16) for at in range(0, len(rows), 32)]
-        return np.concatenate(equal) >= self.min_equal
+        apart = [(rows[at : at + 32, None] != columns).sum(axis=2, dtype=np.uint16) for at in range(0, len(rows), 32)]
+        return np.concatenate(apart) <= self.reach
 
-    def pair(self, one: bytes, other: bytes) -> bool:
-        return np.count_nonzero(np.frombuffer(one, np.uint8) == np.frombuffer(other, np.uint8)) >= self.min_equal
+    def distance(self, one: bytes, other: bytes) -> int:
+        return int(np.count_nonzero(np.frombuffer(one, np.uint8) != np.frombuffer(other, np.uint8)))
 
 
 @dataclass(frozen=True)
@@ -101,6 +102,10 @@ class Jaccard:
 
     percent: int
 
+    @property
+    def reach(self) -> int:
+        return 100 - self.percent
+
     def matrix(self, left: Sequence[bytes], right: Sequence[bytes]) -> np.ndarray:
         """Intersections are products of 0/1 matrices, with a column for each shingle that two sets or more hold."""
         sets = left if left is right else [*left, *right]
@@ -118,11 +123,10 @@ class Jaccard:
             holds = np.zeros((len(sets), column[part][-1] - first + 1), np.float32)
             holds[owner[part], column[part] - first] = 1
             common += (holds[: len(left)] @ holds[-len(right) :].T).astype(np.int64)
-        return self._reached(common, sizes[: len(left), None] + sizes[-len(right) :])
+        return 100 * common >= self.percent * (sizes[: len(left), None] + sizes[-len(right) :] - common)
 
-    def pair(self, one: bytes, other: bytes) -> bool:
+    def distance(self, one: bytes, other: bytes) -> Fraction:
+        """The percentage of the union that is not in the intersection."""
         both = np.sort(np.frombuffer(one + other, np.uint64))
-        return self._reached(np.count_nonzero(both[1:] == both[:-1]), len(both))
-
-    def _reached(self, common: np.ndarray | int, sizes: np.ndarray | int) -> np.ndarray | bool:
-        return 100 * common >= self.percent * (sizes - common)
+        common = int(np.count_nonzero(both[1:] == both[:-1]))
+        return Fraction(100 * (len(both) - 2 * common), max(len(both) - common, 1))

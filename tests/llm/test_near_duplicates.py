@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from firstbill.llm import jobs, specifications
 from firstbill.llm.components import connected_components
-from firstbill.llm.group_links import spanning_links
+from firstbill.llm.group_links import plan_comparisons, spanning_links
 from firstbill.llm.minhash import Jaccard, MinHash, shingle_sets
 from firstbill.llm.near_duplicates import find_near_duplicates
 from firstbill.sources.tables import constant_table
@@ -60,17 +60,18 @@ def test_sets_and_their_similarities_are_exact(texts, width):
     features, similarity = [hashes.tobytes() for hashes in sets], Jaccard(50)
     linked = [[2 * len(one & other) >= len(one | other) for other in expected] for one in expected]
     assert similarity.matrix(features, list(features)).tolist() == linked
-    assert [[similarity.pair(one, other) for other in features] for one in features] == linked
+    assert [[similarity.distance(a, b) <= similarity.reach for b in features] for a in features] == linked
 
 
 def test_signatures_estimate_the_similarity_and_miss_no_pair_at_the_threshold():
     minhash, random_hashes, agreement = MinHash(0.85, 128, 0), np.random.default_rng(0), []
+    test = minhash.signature_test()
     for _ in range(500):
         union = random_hashes.integers(2**64, size=200, dtype=np.uint64)
         signatures = np.stack([minhash.signature(union[15:]), minhash.signature(union[:-15])])
         agreement.append(np.mean(signatures[0] == signatures[1]))
         assert np.equal(*minhash.bands(signatures)).any()
-        assert minhash.signature_test().pair(*(row.tobytes() for row in signatures.astype(np.uint8)))
+        assert test.distance(*(row.tobytes() for row in signatures.astype(np.uint8))) <= test.reach
     assert np.mean(agreement) == pytest.approx(0.85, abs=0.005)
 
 
@@ -91,6 +92,32 @@ def test_a_flood_of_near_copies_gives_one_link_each(spark):
     assert links.agg(F.count("*"), F.min("other")).first() == (3000, 2999)
 
 
+def one_group(spark, sets):
+    ship_package(spark)
+    rows = [(1, key, key, np.array(sorted(own), np.uint64).tobytes()) for key, own in enumerate(sets)]
+    return store(constant_table(spark, rows, "group long, id long, centrality long, features binary"))
+
+
+def test_several_floods_in_one_group_cost_linear_work(spark):
+    sets = [{*range(50), *range(100 * (key % 3 + 1), 100 * (key % 3 + 1) + 20), 1000 + key} for key in range(3000)]
+    # This one lies between the first and the last flood, and is linked to neither.
+    sets[0] = {*range(50), *range(100, 110), *range(300, 310)}
+    to_pivots, tiles = plan_comparisons(one_group(spark, sets), Jaccard(85), store, block_rows=20)
+    assert [links.count() for links in to_pivots] == [1000, 1000, 999]
+    assert tiles.count() < len(sets)
+
+
+@pytest.mark.parametrize("percent", [80, 100])
+def test_rings_and_further_pivots_lose_no_link(spark, percent):
+    draw = random.Random(percent)
+    centres = [set(range(start, start + 60)) for start in (0, 9, 17, 40)]
+    sets = [draw.choice(centres) ^ set(draw.sample(range(100), draw.choice([0, 1, 4, 9, 14]))) for _ in range(240)]
+    pairs = combinations(enumerate(sets), 2)
+    expected = least_reachable([(a, b) for (a, x), (b, y) in pairs if 100 * len(x & y) >= percent * len(x | y)])
+    links = spanning_links(one_group(spark, sets), Jaccard(percent), store, block_rows=6)
+    assert least_reachable(links.where("id <> other").collect()) == expected
+
+
 @pytest.mark.parametrize("width, percent, block_rows", [(3, 85, 8), (5, 80, 1024)])
 def test_groups_equal_those_of_comparing_all_pairs(spark, width, percent, block_rows):
     rows = hard_corpus()
