@@ -25,7 +25,7 @@ CONTEXT_TURNS = 2
 
 _STAND_INS = ("A", "B")
 _EXAMPLES = (
-    "part long, revision int, text string, "
+    "part long, parts long, revision int, text string, "
     "turns array<struct<role:string,start:int,end:int,text_start:int,text_end:int,loss:boolean>>"
 )
 
@@ -95,7 +95,7 @@ def locate_turns(
 
 def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
     """Give each turn its ``part``, and repeat the last turns of a part as the ``context`` of the next."""
-    whole = {"part": F.lit(0).cast("long"), "context": F.lit(False)}
+    whole = {"part": F.lit(0).cast("long"), "parts": F.lit(1).cast("long"), "context": F.lit(False)}
     long = lookup(store(turns.groupBy("conversation").count().where(F.col("count") > part_turns)))
     if long.isEmpty():
         return turns.withColumns(whole)
@@ -104,7 +104,7 @@ def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
     own, following = (F.floor((number + ahead - 1) / part_turns) for ahead in (0, CONTEXT_TURNS))
     last = F.floor((F.col("count") - 1) / part_turns)
     dealt = numbered.withColumn("part", F.explode(F.sequence(own, F.least(following, last))))
-    parts = dealt.withColumn("context", F.col("part") > own).drop("number", "count")
+    parts = dealt.withColumns({"parts": last + 1, "context": F.col("part") > own}).drop("number", "count")
     return turns.join(long, "conversation", "anti").withColumns(whole).unionByName(parts)
 
 
@@ -116,11 +116,11 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as training examples.
 
-    An example has its ``conv_id``, ``part``, ``revision``, ``text`` and ``turns``. A turn has its ``role``, its span
-    and that of its text in code points, and whether that text is under the ``loss``. A ``revision`` above 0 means
-    that the template rewrote history; see ``locate_turns``.
+    An example has its ``conv_id``, ``part``, the number of ``parts``, ``revision``, ``text`` and ``turns``. A turn has
+    its ``role``, its span and that of its text in code points, and whether that text is under the ``loss``. A
+    ``revision`` above 0 means that the template rewrote history; see ``locate_turns``.
 
-    No task holds more than ``part_turns`` turns of a conversation. A longer one comes in several parts, whose texts
+    No task holds more than ``part_turns`` turns of a conversation. A longer one comes in several ``parts``, whose texts
     add up to the whole rendering if the template only appends and looks back no more than ``CONTEXT_TURNS``.
 
     Turns go by number, null last, then role and text; repeats stay. A null role or text is empty, and a text of any
@@ -132,8 +132,8 @@ def format_conversations(
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples = (
-            {"conv_id": conv_id, "part": part, "revision": revision, "text": example.text, "turns": example.turns}
-            for conv_id, part, context, roles, texts in rows_of(batches)
+            {"conv_id": conv_id, "part": part, "parts": parts, "revision": revision, **vars(example)}
+            for conv_id, part, parts, context, roles, texts in rows_of(batches)
             for revision, example in enumerate(locate_turns(template, [*map(Turn, roles, texts)], loss_roles, context))
             if example.turns
         )
@@ -143,5 +143,7 @@ def format_conversations(
     filled = [F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")]
     turns = conversations.select(F.struct("conv_id").alias("conversation"), "turn", *filled)
     in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text"))).alias("turns")
-    parts = _in_parts(turns, part_turns).groupBy("conversation", "part").agg(F.count_if("context").alias("n"), in_order)
-    return parts.select("conversation.conv_id", "part", "n", "turns.role", "turns.text").mapInArrow(render, layout)
+    per_part = _in_parts(turns, part_turns).groupBy("conversation", "part", "parts")
+    gathered = per_part.agg(F.count_if("context").alias("context"), in_order)
+    columns = ["conversation.conv_id", "part", "parts", "context", "turns.role", "turns.text"]
+    return gathered.select(*columns).mapInArrow(render, layout)
