@@ -78,27 +78,19 @@ def _add_up(parts: Iterable[Slot]) -> list[Slot]:
     return sorted(totals.items())
 
 
-def sum_over_rows(
-    rows: DataFrame,
-    measure: Callable[[pa.RecordBatch], Iterable[np.ndarray]],
-    finish: Callable[[int, np.ndarray], np.ndarray] | None = None,
-) -> list[np.ndarray]:
-    """The totals of the arrays that ``measure`` gives for each batch of rows, flattened.
-
-    ``finish`` takes an array's number and total, and boils a large total down in the task that summed it.
-    """
+def sum_over_rows(rows: DataFrame, measure: Callable[[pa.RecordBatch], Iterable[np.ndarray]]) -> list[np.ndarray]:
+    """The totals of the arrays that ``measure`` gives for each batch of rows, flattened."""
 
     def measure_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _to_batches(_add_up(part for batch in batches for part in enumerate(measure(batch))))
 
     def combine_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = _add_up(_from_batches(batches))
-        return _to_batches((slot, finish(slot, total) if finish else total) for slot, total in totals)
+        return _to_batches(_add_up(_from_batches(batches)))
 
     ship_package(rows.sparkSession)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     parts = rows.mapInArrow(measure_partition, _SLOTS)
-    if finish or rows.rdd.getNumPartitions() > MAX_COLLECTED_PARTS:
+    if rows.rdd.getNumPartitions() > MAX_COLLECTED_PARTS:
         parts = parts.repartition(cores, "slot").mapInArrow(combine_partition, _SLOTS)
     return [total for _, total in _add_up(_from_batches(parts.toArrow().to_batches()))]
 

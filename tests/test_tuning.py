@@ -1,3 +1,4 @@
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
@@ -10,6 +11,7 @@ from firstbill.models.comparison import cross_validate, separate_fits
 from firstbill.models.networks import ACTIVATIONS, Network, Shape
 from firstbill.models.passes import MAX_COLLECTED_PARTS, NO_FOLD, sum_over_rows
 from firstbill.plans import tuning
+from firstbill.sources import files
 from firstbill.sources.tables import read_table
 from tests.samples import ring, sample
 
@@ -82,16 +84,42 @@ def test_each_stage_draws_its_own_share_of_the_rows():
     assert boosting_grid.in_subsample(lots, 1, 1).all()
 
 
-def test_boosting_by_rows_and_by_fits_grow_the_same_trees(spark):
-    train = sample(spark, *ring(300, seed=1), folds=2)
-    grid = list(product([TunableBoosting(3, 3, 10, 0.1, 0.5), TunableBoosting(2, 2, 2, 0.5, 1)], [NO_FOLD, 1]))
+def test_neither_partitioning_nor_the_size_of_small_nodes_changes_an_ensemble(spark):
+    x, y = ring(6000, seed=1)
+    train = sample(spark, x, y, folds=2)
+    grid = list(product([TunableBoosting(2, 6, 10, 0.1, 0.5), TunableBoosting(5, 2, 2, 0.5, 1)], [NO_FOLD, 1]))
 
-    def outcome(max_copied_bytes):
+    def outcome(small_node_rows, partitions):
         fits = [Fit(settings, fold, slot) for slot, (settings, fold) in enumerate(grid)]
-        _, fits = train_fits(fits, train, 42, [2, 3], max_copied_bytes)
-        return [(fit.hits, [(list(tree.split), list(tree.value)) for tree in fit.trees]) for fit in fits]
+        dealt = replace(train, rows=train.rows.repartition(partitions))
+        bins, fits = train_fits(fits, dealt, 42, [2, 5], small_node_rows)
+        codes = bins.encode(x)
+        return [(fit.hits, [bins.predict(tree, codes).tolist() for tree in fit.trees]) for fit in fits]
 
-    assert outcome(max_copied_bytes=0) == outcome(max_copied_bytes=2**20)
+    assert outcome(0, partitions=3) == outcome(400, partitions=5) == outcome(len(y), partitions=1)
+
+
+def test_boosting_survives_the_loss_of_its_cache_and_leaves_none_behind(spark, monkeypatch):
+    train, settings = sample(spark, *ring(200, seed=1)), TunableBoosting(13, 2, 2, 0.3, 0.5)
+    undisturbed, add_trees, versions = settings.fit(train, 42), boosting_grid._Table.add_trees, []
+
+    def add_trees_after_a_loss(table, steps):
+        versions.append(table._blocks)
+        if steps[0].stage in (4, 12):
+            table._blocks.unpersist(blocking=True).cache()
+        add_trees(table, steps)
+
+    monkeypatch.setattr(boosting_grid._Table, "add_trees", add_trees_after_a_loss)
+    assert settings.fit(train, 42) == undisturbed
+    checkpoints = [path for blocks in versions if (path := blocks.getCheckpointFile())]
+    assert len(checkpoints) == 2 and not any(files.exists(spark, path) for path in checkpoints)
+    assert not any(blocks.is_cached for blocks in versions)
+
+
+def test_a_tree_that_draws_no_rows_adds_nothing_to_the_prior(spark):
+    train = sample(spark, np.arange(4.0)[:, None], np.array([0, 0, 0, 1]))
+    scored = TunableBoosting(2, 3, 2, 0.1, subsample=1e-9).fit(train, 42).score(train.rows)
+    assert [row.score for row in scored.collect()] == pytest.approx([0.25] * 4)
 
 
 def test_sharing_one_fit_between_tree_counts_changes_no_result(spark):
