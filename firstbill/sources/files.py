@@ -42,6 +42,12 @@ def remove(spark: SparkSession, path: str) -> None:
     file_system.delete(location, True)
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"{path} could not be moved to {target}")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted entries of a folder, without hidden ones; none if the folder is absent."""
     file_system, location = _locate(spark, folder)

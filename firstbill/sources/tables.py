@@ -29,10 +29,13 @@ def read_analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, schemas.ANALYSIS_TABLE)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Follow a table as a stream. Its files are taken in the order in which they landed."""
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = FILES_PER_BATCH
+) -> DataFrame:
+    """Follow a table as a stream. Its files are taken in the order in which they landed; all at once with None."""
     reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
-    reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = table_path(data_dir, name)
     if not files.is_folder(spark, path):
         # A file stream refuses the path of a single file, but takes a pattern that matches only it.

@@ -2,7 +2,8 @@
 
 The state is one first proposal per applicant and open hour. An hour closes once the feed's arrival times have
 passed its deadline; it is then emitted, exactly once, and its state is dropped. Whether a proposal is late
-follows from its own arrival time, so the way in which the feed is cut into batches changes nothing.
+follows from its own arrival time, and all that has landed is put in the order of arrival before it is counted,
+so the way in which a backlog is cut into files and batches changes nothing.
 """
 
 from collections.abc import Callable
@@ -22,11 +23,14 @@ from firstbill.plans.proposals import RULES, read_routes
 from firstbill.sources import files
 from firstbill.sources.tables import FILES_PER_BATCH, read_table, stream_table, table_path
 from firstbill.sources.workspace import materialize, output_folder
+from firstbill.streaming.backlog import OrderedFeed, piece
 from firstbill.streaming.running import read_batches, run, write_batch
 
 ARRIVAL = "recebido_em"
 END_OF_FEED = datetime.max
 
+_COUNTED_COLUMNS = ("codigooperacao", "instante", "nomepolitica", "cpftitular", "codigoloja", ARRIVAL)
+
 
 def closed_first_proposals(feed: DataFrame, rules: IntakeRules, grace: timedelta) -> DataFrame:
     """A stream with the hour and store code of each applicant's first proposal, emitted as the hour closes."""
@@ -71,11 +75,13 @@ class _HourlyCounts:
     grace: timedelta
     files_per_batch: int
 
-    def _feed(self) -> DataFrame:
+    def _landing(self) -> DataFrame:
+        """All new proposals and ticks at once, since any unread file may hold the earliest arrival."""
         clock = files.join(self.folder, "clock", self.name)
         files.make_folder(self.spark, clock)
         ticks = self.spark.readStream.schema(f"{ARRIVAL} timestamp_ntz").parquet(clock)
-        return union_all([stream_table(self.spark, self.data_dir, "propostas", self.files_per_batch), ticks])
+        proposals = stream_table(self.spark, self.data_dir, "propostas", files_per_batch=None)
+        return union_all([proposals.select(*_COUNTED_COLUMNS, piece()), ticks])
 
     def deliver(self, sink: Callable[[DataFrame, int], None], close: bool, every: timedelta | None) -> None:
         """Run the stream into ``sink``. With ``close``, the feed ends for good with what has landed."""
@@ -88,20 +94,23 @@ class _HourlyCounts:
             if not per_code.isEmpty():
                 sink(applicants.credit_stores(per_code, read_routes(self.spark, self.data_dir, self.rules)), batch_id)
 
-        writer = closed_first_proposals(self._feed(), self.rules, self.grace).writeStream.foreachBatch(count)
+        landing, copy = self._landing(), files.join(self.folder, "ordered", self.name)
+        feed = OrderedFeed(self.spark, copy, [ARRIVAL, "codigooperacao"], self.files_per_batch)
+        counting = closed_first_proposals(feed.follow(landing), self.rules, self.grace).writeStream.foreachBatch(count)
+
+        def work_off(backlog: DataFrame, number: int) -> None:
+            feed.release(backlog, number, lambda: run(counting, self.folder, self.name))
+
         landed = len(read_table(self.spark, self.data_dir, "propostas").inputFiles())
         notice = files.join(self.folder, "closed", f"{self.name}.json")
         closed = files.exists(self.spark, notice)
         if closed and (every or files.read_json(self.spark, notice)["files"] != landed):
             raise RuntimeError(f"the feed in {self.folder} was closed, and would drop new proposals; use a new folder")
         if closed or close and not every:
-            if landed > self.files_per_batch:
-                # The closing tick must not overtake a backlog that takes several batches.
-                run(writer, self.folder, self.name)
             if not closed:
                 files.publish_json(self.spark, notice, {"files": landed})
             tick(self.spark, self.folder, self.name, END_OF_FEED)
-        run(writer, self.folder, self.name, every)
+        run(landing.writeStream.foreachBatch(work_off), self.folder, f"{self.name}_landing", every)
 
 
 @job
