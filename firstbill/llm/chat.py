@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from firstbill.llm.chat_templates import Template, Turn, instruction_template
+from firstbill.llm.chat_templates import APPENDING, Template, Turn, instruction_template
 from firstbill.llm.tables import lookup, with_running_sums
 from firstbill.llm.texts import rows_of
 from firstbill.sources.workspace import ship_package, store
 
-# The turns before a part of a long conversation that the template is shown again.
+# The turns before a part of a long conversation that an appending template is shown again. Any other is shown all.
 CONTEXT_TURNS = 2
 
 _STAND_INS = ("A", "B")
@@ -64,12 +64,17 @@ def _text_span(template: Template, history: Sequence[Turn], role: str, rendered:
 
 
 def locate_turns(
-    template: Template, turns: Sequence[Turn], loss_roles: Collection[str] = ("assistant",), context: int = 0
+    template: Template,
+    turns: Sequence[Turn],
+    loss_roles: Collection[str] = ("assistant",),
+    context: int = 0,
+    continued: bool = False,
 ) -> list[Example]:
     """One example if the template only appends, and one more for each turn at which it rewrites history.
 
     An example is the last rendering in which its turns still read as when they were said, so each turn is located
     exactly once. The first ``context`` turns are not located, and their output is left out unless it is rewritten.
+    If the conversation is ``continued`` elsewhere, the last turn only tells where the one before it ends.
     """
     previous = template(turns[:context]) if context else ""
     fixed = _text_span(template, turns[: context - 1], turns[context - 1].role, previous)[1] if context else 0
@@ -78,6 +83,10 @@ def locate_turns(
         role, rendered = turns[count].role, template(turns[: count + 1])
         text_start, text_end = _text_span(template, turns[:count], role, rendered)
         start = min(_shared_length(previous, rendered), text_start)
+        if continued and count == len(turns) - 1:
+            if start >= fixed:
+                examples[-1].text, examples[-1].turns[-1]["end"] = previous[origin:start], start - origin
+            break
         if start < fixed:
             examples.append(Example())
             start, origin = text_start, 0
@@ -93,17 +102,18 @@ def locate_turns(
     return examples
 
 
-def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """Give each turn its ``part``, and repeat the last turns of a part as the ``context`` of the next."""
+def _in_parts(turns: DataFrame, part_turns: int, appending: bool) -> DataFrame:
+    """Give each turn its ``part``. A part also gets the turn after it, and earlier turns as its ``context``."""
     whole = {"part": F.lit(0).cast("long"), "parts": F.lit(1).cast("long"), "context": F.lit(False)}
     long = lookup(store(turns.groupBy("conversation").count().where(F.col("count") > part_turns)))
     if long.isEmpty():
         return turns.withColumns(whole)
     order, number = [F.asc_nulls_last("turn"), "role", "text"], F.col("number")
     numbered = with_running_sums(turns.join(long, "conversation"), order, {"number": F.lit(1)}, by=["conversation"])
-    own, following = (F.floor((number + ahead - 1) / part_turns) for ahead in (0, CONTEXT_TURNS))
+    preceding, own, following = (F.floor((number + ahead - 1) / part_turns) for ahead in (-1, 0, CONTEXT_TURNS))
     last = F.floor((F.col("count") - 1) / part_turns)
-    dealt = numbered.withColumn("part", F.explode(F.sequence(own, F.least(following, last))))
+    shown_in = F.sequence(F.greatest(preceding, F.lit(0)), F.least(following, last) if appending else last)
+    dealt = numbered.withColumn("part", F.explode(shown_in))
     parts = dealt.withColumns({"parts": last + 1, "context": F.col("part") > own}).drop("number", "count")
     return turns.join(long, "conversation", "anti").withColumns(whole).unionByName(parts)
 
@@ -120,8 +130,9 @@ def format_conversations(
     its ``role``, its span and that of its text in code points, and whether that text is under the ``loss``. A
     ``revision`` above 0 means that the template rewrote history; see ``locate_turns``.
 
-    No task holds more than ``part_turns`` turns of a conversation. A longer one comes in several ``parts``, whose texts
-    add up to the whole rendering if the template only appends and looks back no more than ``CONTEXT_TURNS``.
+    A conversation of more than ``part_turns`` turns comes in several ``parts``. Revision 0 of a part goes on with the
+    last example of the part before; so joined, they are the examples of the whole conversation. For that, each part is
+    rendered after all earlier turns. Only a template listed in ``APPENDING`` needs no more than ``CONTEXT_TURNS``.
 
     Turns go by number, null last, then role and text; repeats stay. A null role or text is empty, and a text of any
     length stays whole. Rows without id form one conversation. Other columns are ignored, and no rows give none.
@@ -134,7 +145,9 @@ def format_conversations(
         examples = (
             {"conv_id": conv_id, "part": part, "parts": parts, "revision": revision, **vars(example)}
             for conv_id, part, parts, context, roles, texts in rows_of(batches)
-            for revision, example in enumerate(locate_turns(template, [*map(Turn, roles, texts)], loss_roles, context))
+            for revision, example in enumerate(
+                locate_turns(template, [*map(Turn, roles, texts)], loss_roles, context, continued=part + 1 < parts)
+            )
             if example.turns
         )
         while rows := list(islice(examples, 256)):
@@ -143,7 +156,7 @@ def format_conversations(
     filled = [F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")]
     turns = conversations.select(F.struct("conv_id").alias("conversation"), "turn", *filled)
     in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text"))).alias("turns")
-    per_part = _in_parts(turns, part_turns).groupBy("conversation", "part", "parts")
+    per_part = _in_parts(turns, part_turns, template in APPENDING).groupBy("conversation", "part", "parts")
     gathered = per_part.agg(F.count_if("context").alias("context"), in_order)
     columns = ["conversation.conv_id", "part", "parts", "context", "turns.role", "turns.text"]
     return gathered.select(*columns).mapInArrow(render, layout)

@@ -46,6 +46,10 @@ def instruction_template(turns: Sequence[Turn]) -> str:
     return "".join(pieces)
 
 
+# Templates that are known to append each turn's output, whatever the turns before it were.
+APPENDING = (instruction_template,)
+
+
 def parse_instructions(formatted: str) -> list[Turn]:
     """The turns in any run of whole turns that ``instruction_template`` has written."""
     pieces = re.split(f"({_CONTROL})", formatted)

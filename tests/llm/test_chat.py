@@ -1,5 +1,6 @@
 """All chat turns in this module are made up for the tests."""
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -73,5 +74,29 @@ def test_odd_rows_and_long_conversations(spark):
         assert under_loss == [turn.text for turn in turns if turn.role == "assistant"]
 
 
+def numbering(turns):
+    return "".join(f"{number}. {role}: {text}\n" for number, (role, text) in enumerate(turns))
+
+
+def moving_system_prompt(turns):
+    texts = [turn.text for turn in turns[1:]]
+    return "|".join([*texts[:-1], turns[0].text, *texts[-1:]])
+
+
+def quoting_with_a_footer(turns):
+    return "".join(f"{role} (after {turns[at // 2].role}): {text}\n" for at, (role, text) in enumerate(turns)) + "next:"
+
+
+@pytest.mark.parametrize("template", [numbering, moving_system_prompt, quoting_with_a_footer])
+def test_parts_add_up_to_the_whole_however_far_a_template_looks_back(spark, template):
+    turns = [Turn("system", "Be brief"), *(Turn(["user", "assistant"][at % 2], f"line {at}") for at in range(1030))]
+    rows = [(1, number, *turn) for number, turn in enumerate(turns)]
+    joined = []
+    for row in sorted(format_conversations(table(spark, SCHEMA, rows), template).collect()):
+        text, located = joined.pop() if row.part and not row.revision else ("", [])
+        joined.append((text + row.text, located + texts_of(row)))
+    assert joined == [(example.text, texts_of(example)) for example in locate_turns(template, turns)]
+
+
 def test_no_turns_give_no_examples(spark):
     assert format_conversations(table(spark, SCHEMA, [])).collect() == []
