@@ -99,6 +99,21 @@ def test_neither_partitioning_nor_the_size_of_small_nodes_changes_an_ensemble(sp
     assert outcome(0, partitions=3) == outcome(400, partitions=5) == outcome(len(y), partitions=1)
 
 
+def test_a_root_is_split_from_summed_histograms_however_few_its_rows(spark, monkeypatch):
+    branches, nodes_from_roots = boosting_grid._Table.branches, []
+
+    def watched_branches(table, fits, small_node_rows):
+        grown = branches(table, fits, small_node_rows)
+        nodes_from_roots.extend(len(branch.split) for (_, node), branch in grown if node == 0)
+        return grown
+
+    monkeypatch.setattr(boosting_grid._Table, "branches", watched_branches)
+    scorer = TunableBoosting(2, 4, 2, 0.3, 1).fit(sample(spark, *ring(200, seed=1)), 42)
+    # The prior is one leaf. A histogram gives one split, where the rows would give the whole tree.
+    assert nodes_from_roots == [1, 3, 3]
+    assert all(len(split) > 3 for split, _, _ in scorer.trees[1:])
+
+
 def test_boosting_survives_the_loss_of_its_cache_and_leaves_none_behind(spark, monkeypatch):
     train, settings = sample(spark, *ring(200, seed=1)), TunableBoosting(13, 2, 2, 0.3, 0.5)
     undisturbed, add_trees, versions = settings.fit(train, 42), boosting_grid._Table.add_trees, []
