@@ -20,7 +20,7 @@ STRONG = [
 
 def strong_spans(text):
     found = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, group, least) in enumerate(STRONG)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -52,6 +52,19 @@ def test_strong_matches_equal_a_plain_scan(spark, tmp_path, capsys):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", physical_plan(result, capsys))
 
 
+def test_an_assignment_spans_its_whole_match_but_only_its_value_must_be_long(spark, tmp_path):
+    cases = {
+        f'😀 token = "{HEX}"': "assign:2:43,hex:11:43",
+        "password = abcde": "",
+        "login: bob\npassword: hunter22": "login:7:10,assign:11:29",
+        "user=token=abcdefg": "assign:5:18,login:5:18",
+    }
+    documents(spark, enumerate(cases)).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sorted(jobs.scan_secrets(spark, str(tmp_path)).collect())
+    assert [row.spans for row in rows] == list(cases.values())
+    assert rows[2].base_sha256 == hashlib.sha256(b"assign:11:29").hexdigest()
+
+
 def test_weak_parts_count_only_beside_a_complement(spark):
     cases = {
         f"a lone {KEY} here": [],
