@@ -20,7 +20,7 @@ STRONG = [
 
 def strong_spans(text):
     found = [
-        (match.start(), rank, kind, match.end())
+        (match.start(group), rank, kind, match.end(group))
         for rank, (kind, pattern, group, least) in enumerate(STRONG)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -54,15 +54,32 @@ def test_strong_matches_equal_a_plain_scan(spark, tmp_path, capsys):
 
 def test_an_assignment_spans_its_whole_match_but_only_its_value_must_be_long(spark, tmp_path):
     cases = {
-        f'😀 token = "{HEX}"': "assign:2:43,hex:11:43",
+        f'😀 token = "{HEX}"': "assign:11:43,hex:11:43",
         "password = abcde": "",
-        "login: bob\npassword: hunter22": "login:7:10,assign:11:29",
-        "user=token=abcdefg": "assign:5:18,login:5:18",
+        "login: bob\npassword: hunter22": "login:7:10,assign:21:29",
+        "user=token=abcdefg": "login:5:18,assign:11:18",
     }
     documents(spark, enumerate(cases)).write.parquet(f"{tmp_path}/documents.parquet")
     rows = sorted(jobs.scan_secrets(spark, str(tmp_path)).collect())
     assert [row.spans for row in rows] == list(cases.values())
-    assert rows[2].base_sha256 == hashlib.sha256(b"assign:11:29").hexdigest()
+    assert rows[2].base_sha256 == hashlib.sha256(b"assign:21:29").hexdigest()
+    found = sorted(credentials.find_secrets(documents(spark, enumerate(cases))).collect())
+    matches = [[(part.match_start, part.end) for part in row.secrets if part.kind == "assign"] for row in found]
+    assert matches == [[(2, 43)], [], [(11, 29)], [(5, 18)]]
+
+
+def test_an_assigned_key_is_listed_under_both_kinds_with_the_assignment_first(spark, tmp_path):
+    cases = {f"token={HEX}": "assign:6:38,hex:6:38", f"API_KEY: '{ACCESS}.x'": "assign:10:32,access:10:30"}
+    documents(spark, enumerate(cases)).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sorted(jobs.scan_secrets(spark, str(tmp_path)).collect())
+    expected = [(spans, hashlib.sha256(spans.encode()).hexdigest()) for spans in cases.values()]
+    assert [(row.spans, row.base_sha256) for row in rows] == expected
+
+
+def test_a_text_is_hashed_once_and_not_for_each_of_its_matches(spark, capsys):
+    credentials._parts(documents(spark, [(1, f"token={HEX}")]), credentials.STRONG).explain()
+    per_match, _, per_text = capsys.readouterr().out.partition("Generate inline")
+    assert "xxhash64" in per_text and "text#" not in per_match
 
 
 def test_weak_parts_count_only_beside_a_complement(spark):
