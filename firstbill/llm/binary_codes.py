@@ -1,7 +1,9 @@
 """Learned binary codes of vectors (Gong and Lazebnik 2011), and their multi-index hashing (Norouzi et al. 2012)."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from math import comb
 
 import numpy as np
 
@@ -11,6 +13,10 @@ from firstbill.llm.texts import bounds_of, ranges
 MIN_SLACK = 2.0
 _CALIBRATION_QUERIES, _CALIBRATION_NEIGHBOURS, _CALIBRATION_RECALL = 200, 10, 0.99
 _ROTATION_TOLERANCE = 1e-4
+# A shared pass over the tables takes a few bytes per query and code, so this bounds its memory.
+_QUERIES_PER_PASS = 64
+# Listing one bucket costs a query about as much as this many codes do in a shared pass.
+_CODES_PER_PROBE = 4
 
 
 def _learn_rotation(points: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -77,16 +83,20 @@ class Coder:
         return replace(self, slack=max(MIN_SLACK, float(np.quantile(excess, _CALIBRATION_RECALL))))
 
 
-@lru_cache(maxsize=32)
-def _probes(tables: int, width: int, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which table to probe with which bits flipped.
+def _most_flips(tables: int, radius: int | np.ndarray) -> np.ndarray:
+    """For each table, in how many bits a probed bucket may differ from the query's substring.
 
     Let ``radius = tables * each + extra``. A code that differs in more than ``each`` bits in all of the first
     ``extra + 1`` substrings, and in more than ``each - 1`` in all others, is beyond the radius.
     """
     each, extra = divmod(radius, tables)
-    allowed = np.where(np.arange(tables) <= extra, each, each - 1)
-    return np.nonzero(np.bitwise_count(np.arange(2**width)) <= allowed[:, None])
+    return np.where(np.arange(tables) <= extra, each, each - 1)
+
+
+@lru_cache(maxsize=32)
+def _probes(tables: int, width: int, radius: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which table to probe with which bits flipped."""
+    return np.nonzero(np.bitwise_count(np.arange(2**width)) <= _most_flips(tables, radius)[:, None])
 
 
 class SubstringTables:
@@ -96,9 +106,10 @@ class SubstringTables:
         self.codes = codes
         self.width = int(np.clip(np.log2(len(codes)), 4, 16))
         self.tables = 64 * codes.shape[1] // self.width
-        buckets = self.buckets(codes).ravel()
-        self.members = np.argsort(buckets) // self.tables
-        self.sizes = np.bincount(buckets, minlength=self.tables << self.width)
+        buckets = self.buckets(codes)
+        self.substrings = self._substrings_by_table(buckets)
+        self.members = np.argsort(buckets.ravel()) // self.tables
+        self.sizes = np.bincount(buckets.ravel(), minlength=self.tables << self.width)
         self.starts = bounds_of(self.sizes)
 
     def buckets(self, codes: np.ndarray) -> np.ndarray:
@@ -112,5 +123,46 @@ class SubstringTables:
         probed = self.buckets(code)[table] ^ flips
         met = np.zeros(len(self.codes), bool)
         met[self.members[ranges(self.starts[probed], self.sizes[probed])]] = True
+        return self._confirmed(met, code, radius)
+
+    def within_each(self, codes: np.ndarray, radii: np.ndarray) -> Iterator[np.ndarray]:
+        """What ``within`` gives for each of many queries.
+
+        A wide radius meets the same rows in table after table. Listing them query by query would cost several times
+        the shard, so a group of such queries shares one pass over each table. The probed buckets are the same.
+        """
+        for start in range(0, len(codes), _QUERIES_PER_PASS):
+            group = codes[start : start + _QUERIES_PER_PASS]
+            group_radii = radii[start : start + _QUERIES_PER_PASS]
+            if self._is_wide(group_radii.max()):
+                yield from map(self._confirmed, self._met_in_one_pass(group, group_radii), group, group_radii)
+            else:
+                yield from map(self.within, group, group_radii)
+
+    def _is_wide(self, radius: int) -> bool:
+        """Whether listing a query's buckets would cost more than its share of a pass over the tables."""
+        probes = sum(comb(self.width, flips) for most in _most_flips(self.tables, radius) for flips in range(most + 1))
+        return probes * _CODES_PER_PROBE > len(self.codes)
+
+    def _met_in_one_pass(self, codes: np.ndarray, radii: np.ndarray) -> np.ndarray:
+        """For each query and row, whether the row is in a bucket that the query probes."""
+        substrings = self._substrings_by_table(self.buckets(codes))
+        too_many_flips = np.minimum(_most_flips(self.tables, radii[:, None]), self.width) + 1
+        met = np.zeros((len(self.codes), len(codes)), bool)
+        for table, (filled, bucket_of_row) in enumerate(self._filled_buckets):
+            flips = np.bitwise_count(filled[:, None] ^ substrings[table])
+            probed = flips < too_many_flips[:, table].astype(flips.dtype)
+            met |= probed.take(bucket_of_row, axis=0)
+        return met.T
+
+    def _confirmed(self, met: np.ndarray, code: np.ndarray, radius: int) -> np.ndarray:
         candidates = np.flatnonzero(met)
         return candidates[hamming(self.codes.take(candidates, axis=0), code) <= radius]
+
+    def _substrings_by_table(self, buckets: np.ndarray) -> np.ndarray:
+        return np.ascontiguousarray(buckets.T % 2**self.width, np.uint16)
+
+    @cached_property
+    def _filled_buckets(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each table, the substrings that occur, and which of them each row has."""
+        return [np.unique(substrings, return_inverse=True) for substrings in self.substrings]

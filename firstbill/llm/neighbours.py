@@ -35,19 +35,17 @@ def _usable(embeddings: DataFrame) -> DataFrame:
 
 def _search_shard(shard: pa.RecordBatch, queries: QuerySet, coder: Coder, k: int) -> Iterator[pa.RecordBatch]:
     dimensions, words = len(coder.projection), coder.bits // 64
-    ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["embedding"], dimensions).astype(float)
-    lengths = np.linalg.norm(vectors, axis=1)
+    ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["embedding"], dimensions)
+    lengths = np.linalg.norm(vectors.astype(float), axis=1)
     tables = SubstringTables(_matrix(shard["code"], words).view(np.uint64))
     for block in queries.blocks():
         targets, codes = _matrix(block["embedding"], dimensions), _matrix(block["code"], words).view(np.uint64)
+        retrieved = tables.within_each(codes, block["radius"].to_numpy())
         found = []
-        for query_id, radius, target, code in zip(
-            block["vec_id"].to_pylist(), block["radius"].to_pylist(), targets.astype(float), codes
-        ):
-            rows = tables.within(code, radius)
+        for query_id, target, rows in zip(block["vec_id"].to_pylist(), targets.astype(float), retrieved):
             rows = rows[ids[rows] != query_id]
             # Unlike a matrix product, this sums each row alike, so equal vectors tie exactly.
-            scores = (vectors[rows] * target).sum(axis=1) / (lengths[rows] * np.linalg.norm(target))
+            scores = (vectors[rows].astype(float) * target).sum(axis=1) / (lengths[rows] * np.linalg.norm(target))
             best = np.lexsort((ids[rows], -scores))[:k]
             found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
         yield pa.record_batch(list(map(np.concatenate, zip(*found))), names=["query_id", "vec_id", "score"])

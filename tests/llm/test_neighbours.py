@@ -1,8 +1,10 @@
+from unittest.mock import Mock
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from firstbill.llm import jobs
+from firstbill.llm import binary_codes, jobs
 from firstbill.llm.binary_codes import Coder, SubstringTables, hamming
 from firstbill.llm.neighbours import HashIndex
 from tests.comparison import assert_same_rows
@@ -36,6 +38,33 @@ def test_probing_retrieves_exactly_the_codes_within_the_radius(count, words):
             assert tables.within(code, radius).tolist() == np.flatnonzero(hamming(codes, code) <= radius).tolist()
 
 
+@pytest.mark.parametrize("count, words", [(1, 1), (300, 1), (5000, 4), (70_000, 1), (200, 8)])
+def test_many_queries_each_retrieve_the_codes_within_their_own_radius(count, words):
+    random = np.random.default_rng(count)
+    codes = np.packbits(random.random((count, 64 * words)) < random.random((count, 1)), axis=1).view(np.uint64)
+    codes[::5] = codes[0]
+    tables, queries = SubstringTables(codes), codes[random.integers(count, size=150)]
+    for widest in (0, 5, 64 * words):
+        radii = random.integers(widest + 1, size=len(queries))
+        for rows, code, radius in zip(tables.within_each(queries, radii), queries, radii, strict=True):
+            assert np.array_equal(rows, np.flatnonzero(hamming(codes, code) <= radius))
+
+
+def test_wide_queries_meet_the_same_candidates_without_listing_their_buckets(monkeypatch):
+    codes = np.random.default_rng(0).integers(2**64, size=(5000, 4), dtype=np.uint64)
+    tables, queries = SubstringTables(codes), codes[:10]
+    listed, compared = Mock(wraps=binary_codes.ranges), Mock(wraps=hamming)
+    monkeypatch.setattr(binary_codes, "ranges", listed)
+    monkeypatch.setattr(binary_codes, "hamming", compared)
+
+    list(tables.within_each(queries, np.full(len(queries), 80)))
+    assert not listed.called
+    for code, together in zip(queries, list(compared.call_args_list), strict=True):
+        tables.within(code, 80)
+        candidates = together.args[0]
+        assert np.array_equal(candidates, compared.call_args.args[0]) and len(candidates) < len(codes)
+
+
 def test_the_learned_rotation_quantizes_better_than_a_random_one():
     random = np.random.default_rng(0)
     points = random.normal(size=(8, 64))[random.integers(8, size=1000)] + 0.3 * random.normal(size=(1000, 64))
