@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import cached_property, lru_cache
+from functools import lru_cache
 from math import comb
 
 import numpy as np
@@ -31,7 +31,7 @@ def _learn_rotation(points: np.ndarray, random: np.random.Generator) -> np.ndarr
 
 
 def hamming(codes: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(codes ^ others).sum(axis=-1, dtype=np.int64)
+    return np.bitwise_count(codes ^ others).sum(axis=-1, dtype=np.int32)
 
 
 @dataclass(frozen=True)
@@ -99,16 +99,22 @@ def _probes(tables: int, width: int, radius: int) -> tuple[np.ndarray, np.ndarra
     return np.nonzero(np.bitwise_count(np.arange(2**width)) <= _most_flips(tables, radius)[:, None])
 
 
+def _flips_to_all(values: np.ndarray, width: int) -> np.ndarray:
+    """For each number of ``width`` bits, at most 8, in how many bits it differs from each of the values."""
+    return np.bitwise_count(np.arange(2**width, dtype=np.uint8)[:, None] ^ values.astype(np.uint8)).astype(np.int8)
+
+
 class SubstringTables:
     """One hash table per substring of the codes, with about as many buckets as there are codes."""
 
     def __init__(self, codes: np.ndarray):
-        self.codes = codes
+        # Stored by column, so that distances add up whole columns instead of the few words of code after code.
+        self.codes = np.asfortranarray(codes)
         self.width = int(np.clip(np.log2(len(codes)), 4, 16))
         self.tables = 64 * codes.shape[1] // self.width
         buckets = self.buckets(codes)
         self.substrings = self._substrings_by_table(buckets)
-        self.members = np.argsort(buckets.ravel()) // self.tables
+        self.members = np.argsort(self.substrings, axis=1, kind="stable").ravel()
         self.sizes = np.bincount(buckets.ravel(), minlength=self.tables << self.width)
         self.starts = bounds_of(self.sizes)
 
@@ -145,24 +151,23 @@ class SubstringTables:
         return probes * _CODES_PER_PROBE > len(self.codes)
 
     def _met_in_one_pass(self, codes: np.ndarray, radii: np.ndarray) -> np.ndarray:
-        """For each query and row, whether the row is in a bucket that the query probes."""
-        substrings = self._substrings_by_table(self.buckets(codes))
-        too_many_flips = np.minimum(_most_flips(self.tables, radii[:, None]), self.width) + 1
+        """For each query and row, whether the row is in a bucket that the query probes.
+
+        A bucket's flips are those of its high half plus those of its low half, so bits are counted per half only.
+        """
+        low_width = self.width // 2
+        highs, lows = divmod(self._substrings_by_table(self.buckets(codes)), 2**low_width)
+        most_flips = np.minimum(_most_flips(self.tables, radii[:, None]), self.width).astype(np.int8)
         met = np.zeros((len(self.codes), len(codes)), bool)
-        for table, (filled, bucket_of_row) in enumerate(self._filled_buckets):
-            flips = np.bitwise_count(filled[:, None] ^ substrings[table])
-            probed = flips < too_many_flips[:, table].astype(flips.dtype)
-            met |= probed.take(bucket_of_row, axis=0)
+        for table, bucket_of_row in enumerate(self.substrings):
+            spare_flips = most_flips[:, table] - _flips_to_all(highs[table], self.width - low_width)
+            probed = _flips_to_all(lows[table], low_width) <= spare_flips[:, None]
+            met |= probed.reshape(-1, len(codes)).take(bucket_of_row, axis=0)
         return met.T
 
     def _confirmed(self, met: np.ndarray, code: np.ndarray, radius: int) -> np.ndarray:
         candidates = np.flatnonzero(met)
-        return candidates[hamming(self.codes.take(candidates, axis=0), code) <= radius]
+        return candidates[hamming(self.codes.T.take(candidates, axis=1).T, code) <= radius]
 
     def _substrings_by_table(self, buckets: np.ndarray) -> np.ndarray:
         return np.ascontiguousarray(buckets.T % 2**self.width, np.uint16)
-
-    @cached_property
-    def _filled_buckets(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each table, the substrings that occur, and which of them each row has."""
-        return [np.unique(substrings, return_inverse=True) for substrings in self.substrings]

@@ -43,12 +43,15 @@ def _search_shard(shard: pa.RecordBatch, queries: QuerySet, coder: Coder, k: int
         retrieved = tables.within_each(codes, block["radius"].to_numpy())
         found = []
         for query_id, target, rows in zip(block["vec_id"].to_pylist(), targets.astype(float), retrieved):
+            if not len(rows):
+                continue
             rows = rows[ids[rows] != query_id]
             # Unlike a matrix product, this sums each row alike, so equal vectors tie exactly.
             scores = (vectors[rows].astype(float) * target).sum(axis=1) / (lengths[rows] * np.linalg.norm(target))
             best = np.lexsort((ids[rows], -scores))[:k]
             found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
-        yield pa.record_batch(list(map(np.concatenate, zip(*found))), names=["query_id", "vec_id", "score"])
+        if found:
+            yield pa.record_batch(list(map(np.concatenate, zip(*found))), names=["query_id", "vec_id", "score"])
 
 
 @dataclass(frozen=True)
