nearest_neighbours: spend less on each candidate of a shard

Symptom: Python took about half of the search's CPU, nearly all of it in the passes over the shards.
Evidence: A profile put the time in bounds-checked copies of candidate codes, a bucket comparison run in tiny loops, and exact scoring and sorting of every retrieved row, even those below the k-th score already known.
Fix: Copy without the bounds check, compare whole rows of buckets, and score exactly only rows whose single-precision cosine can reach the top k and the earlier k-th score. Probed buckets and results are unchanged.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 264 -> 217 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.17 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 4622 -> 1095 s, shuffle 0.24 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 1.97 -> 1.68 GB, longest task 166 -> 25 s, peak JVM execution memory of a task 50 -> 50 MB; with hot keys, at 0.6 GB of input CPU 237 -> 210 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.15 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -161,13 +161,15 @@ class SubstringTables:
         met = np.zeros((len(self.codes), len(codes)), bool)
         for table, bucket_of_row in enumerate(self.substrings):
             spare_flips = most_flips[:, table] - _flips_to_all(highs[table], self.width - low_width)
-            probed = _flips_to_all(lows[table], low_width) <= spare_flips[:, None]
+            # Broadcasting over the low halves would compare in thousands of loops of one value per query.
+            probed = _flips_to_all(lows[table], low_width).ravel() <= np.tile(spare_flips, 2**low_width)
             met |= probed.reshape(-1, len(codes)).take(bucket_of_row, axis=0)
         return met.T
 
     def _confirmed(self, met: np.ndarray, code: np.ndarray, radius: int) -> np.ndarray:
         candidates = np.flatnonzero(met)
-        return candidates[hamming(self.codes.T.take(candidates, axis=1).T, code) <= radius]
+        # Every candidate is a row, so nothing is clipped. Checking the bounds would cost more than the copy.
+        return candidates[hamming(self.codes.T.take(candidates, axis=1, mode="clip").T, code) <= radius]
 
     def _substrings_by_table(self, buckets: np.ndarray) -> np.ndarray:
         return np.ascontiguousarray(buckets.T % 2**self.width, np.uint16)

@@ -20,6 +20,8 @@ from firstbill.sources.workspace import scratch, ship_package, store
 
 # The radius of a search grows through these shares of the code length until its query is settled.
 RADIUS_STEPS = (0.125, 0.25, 0.375, 0.5, 1.0)
+_LOWEST_COSINE = -1.0
+_SINGLE_PRECISION = float(np.finfo(np.float32).eps)
 
 
 def _matrix(lists: pa.Array, width: int) -> np.ndarray:
@@ -33,21 +35,34 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return embeddings.where(usable).select(F.col("vec_id").cast("long"), vector)
 
 
+def _contenders(rows: np.ndarray, directions: np.ndarray, target: np.ndarray, k: int, floor: float) -> np.ndarray:
+    """Those rows that may be among the best ``k`` and reach ``floor``, judged by cosines in single precision.
+
+    The margin is twice the most that such a cosine can be off, so no row is lost that the exact score would choose.
+    """
+    rough = directions.take(rows, axis=0) @ (target / np.linalg.norm(target)).astype(np.float32)
+    least = max(floor, np.partition(rough, -k)[-k]) if len(rows) > k else floor
+    return rows[rough >= least - (len(target) + 4) * _SINGLE_PRECISION]
+
+
 def _search_shard(shard: pa.RecordBatch, queries: QuerySet, coder: Coder, k: int) -> Iterator[pa.RecordBatch]:
     dimensions, words = len(coder.projection), coder.bits // 64
     ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["embedding"], dimensions)
     lengths = np.linalg.norm(vectors.astype(float), axis=1)
     tables = SubstringTables(_matrix(shard["code"], words).view(np.uint64))
+    directions = np.divide(vectors, lengths[:, None], out=np.empty(vectors.shape, np.float32))
     for block in queries.blocks():
         targets, codes = _matrix(block["embedding"], dimensions), _matrix(block["code"], words).view(np.uint64)
         retrieved = tables.within_each(codes, block["radius"].to_numpy())
+        query_ids, floors = block["vec_id"].to_pylist(), block["floor"].to_pylist()
         found = []
-        for query_id, target, rows in zip(block["vec_id"].to_pylist(), targets.astype(float), retrieved):
+        for query_id, target, floor, rows in zip(query_ids, targets.astype(float), floors, retrieved):
+            if len(rows):
+                rows = _contenders(rows[ids[rows] != query_id], directions, target, k, floor)
             if not len(rows):
                 continue
-            rows = rows[ids[rows] != query_id]
             # Unlike a matrix product, this sums each row alike, so equal vectors tie exactly.
-            scores = (vectors[rows].astype(float) * target).sum(axis=1) / (lengths[rows] * np.linalg.norm(target))
+            scores = (vectors[rows] * target).sum(axis=1) / (lengths[rows] * np.linalg.norm(target))
             best = np.lexsort((ids[rows], -scores))[:k]
             found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
         if found:
@@ -82,13 +97,15 @@ class HashIndex:
 
         A query retrieves every code within its radius. It is settled once that covers all vectors likely to beat its
         k-th result, so queries with close neighbours stop early, and no result depends on the partitioning.
+        A wider radius finds the earlier results again, so the k-th score so far is a floor for the next ones.
 
         The score is the exact cosine in double precision, and ties go to the smaller id. A query gets fewer rows only
         if the index has no more. Queries have the columns of the indexed table, and take part by the same rules.
         """
         spark, bits = queries.sparkSession, self.coder.bits
         coded = _one_per_id(_usable(queries), len(self.coder.projection)).withColumn("code", _code(self.coder))
-        pending = coded.withColumn("needed", F.lit(bits))
+        unbounded = {"needed": bits, "floor": _LOWEST_COSINE}
+        pending = coded.withColumns({name: F.lit(value) for name, value in unbounded.items()})
         settled = constant_table(spark, [], "query_id long, rank int, vec_id long, score double")
         with scratch(spark) as keep:
             for share in RADIUS_STEPS:
@@ -97,8 +114,10 @@ class HashIndex:
                 if pending.isEmpty():
                     break
                 found = keep(self._nearest_within_radius(pending, k))
-                last = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), _radius(self.coder))
-                updated = pending.drop("needed").join(lookup(keep(last)), "vec_id", "left").fillna(bits, ["needed"])
+                last = found.where(F.col("rank") == k).select(
+                    F.col("query_id").alias("vec_id"), _radius(self.coder), F.col("score").alias("floor")
+                )
+                updated = pending.drop(*unbounded).join(lookup(keep(last)), "vec_id", "left").fillna(unbounded)
                 pending = keep(updated.where(F.col("needed") > F.col("radius")))
                 unsettled = lookup(pending).select(F.col("vec_id").alias("query_id"))
                 settled = settled.unionByName(found.join(unsettled, "query_id", "anti"))

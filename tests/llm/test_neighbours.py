@@ -1,10 +1,11 @@
 from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from firstbill.llm import binary_codes, jobs
+from firstbill.llm import binary_codes, jobs, neighbours
 from firstbill.llm.binary_codes import Coder, SubstringTables, hamming
 from firstbill.llm.neighbours import HashIndex
 from tests.comparison import assert_same_rows
@@ -65,6 +66,41 @@ def test_wide_queries_meet_the_same_candidates_without_listing_their_buckets(mon
         assert np.array_equal(candidates, compared.call_args.args[0]) and len(candidates) < len(codes)
 
 
+def search_shard(vectors, k, floor):
+    """The ids that one shard gives for its first vector, with every code within the radius."""
+    coder = Coder.fit(vectors.astype(float), 64, seed=0)
+    codes = coder.encode(vectors).view(np.int64)
+    shard = pa.record_batch({"vec_id": np.arange(len(vectors)), "embedding": list(vectors), "code": list(codes)})
+    query = shard.slice(0, 1).append_column("radius", [64]).append_column("floor", [floor])
+    found = neighbours._search_shard(shard, Mock(blocks=lambda: [query]), coder, k)
+    return [key for batch in found for key in batch["vec_id"].to_pylist()]
+
+
+def nearest_to_first(vectors):
+    exact = vectors.astype(float)
+    cosines = (exact * exact[0]).sum(axis=1) / (np.linalg.norm(exact, axis=1) * np.linalg.norm(exact[0]))
+    order = 1 + np.argsort(-cosines[1:], kind="stable")
+    return order.tolist(), cosines[order]
+
+
+def test_a_shard_ranks_only_rows_that_can_enter_the_result(monkeypatch):
+    vectors = np.random.default_rng(2).normal(size=(500, 16)).astype("float32")
+    order, cosines = nearest_to_first(vectors)
+    monkeypatch.setattr(np, "lexsort", ranked := Mock(wraps=np.lexsort))
+    assert search_shard(vectors, 5, floor=-1.0) == order[:5]
+    assert len(ranked.call_args.args[0][0]) == 5
+    assert search_shard(vectors, 5, floor=cosines[1]) == order[:2]
+    assert search_shard(vectors, 5, floor=1.0) == []
+
+
+@pytest.mark.parametrize("scale", [1e-38, 1.0, 1e37])
+def test_rows_too_close_for_single_precision_are_ranked_exactly(scale):
+    random = np.random.default_rng(3)
+    vectors = (scale * (random.normal(size=200) + 1e-4 * random.normal(size=(300, 200)))).astype("float32")
+    order, cosines = nearest_to_first(vectors)
+    assert search_shard(vectors, 5, floor=-1.0) == search_shard(vectors, 5, floor=cosines[4]) == order[:5]
+
+
 def test_the_learned_rotation_quantizes_better_than_a_random_one():
     random = np.random.default_rng(0)
     points = random.normal(size=(8, 64))[random.integers(8, size=1000)] + 0.3 * random.normal(size=(1000, 64))
