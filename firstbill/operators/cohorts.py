good_standing_cohort: merge and order the rows in one shuffle

Symptom: The job shuffled six times what it read, and read part of that shuffle twice.
Evidence: After the joins, the decoded rows crossed the network once to merge equal rows (20 MB, read again to choose the sort's ranges) and once more to be ordered (21 MB).
Fix: Store the joined rows in scratch, deal them once into the ranges of the output order while their codes are still ids, then decode, merge and sort within each range. Rows of one day are now ordered by tax id, name and limit, in the defaulter outputs too. Only the size-checked code lists are broadcast.
Effect: at 1 GB of input CPU 326 -> 339 s, shuffle 0.72 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.23 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 267 -> 231 MB; at 6 GB of input CPU 793 -> 765 s, shuffle 4.31 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 1.36 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 440 -> 721 MB; with hot keys, at 1 GB of input CPU 332 -> 346 s, shuffle 0.72 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.23 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 267 -> 231 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from firstbill.functions.dates import days_overdue
 from firstbill.functions.text import tax_id_key
 from firstbill.sources.schemas import LABEL
-from firstbill.sources.workspace import materialize
+from firstbill.sources.workspace import Store, materialize
 
 HOLDER = "idtitular"
 CASE = "idclientecobranca"
@@ -39,6 +39,9 @@ CUSTOMER_COLUMNS = (
 )
 ACCOUNT_COLUMNS = ("vlr_entrada", "datacadastro", "datainicioatraso", "limite", "dias_atraso")
 
+# The order of delivered rows, by columns that decoding leaves as they are.
+_REGISTRATION_ORDER = ("datacadastro", "cpf", "nome", "limite")
+
 
 @dataclass(frozen=True)
 class CardDatabase:
@@ -138,14 +141,31 @@ def defaulters(db: CardDatabase, as_of: date, registered_since: date, min_days:
     return _cohort_layout(rows.groupBy(identity).agg(total))
 
 
-def good_standing(db: CardDatabase, registered_since: date) -> DataFrame:
-    """Customers with a credit limit who never had a collection case, whether or not they have paid."""
+def _in_registration_ranges(customers: DataFrame, code_lists: DataFrame, keep: Store) -> DataFrame:
+    """Deal the customers whose codes are known into the ranges of ``by_registration``.
+
+    They are stored first, because choosing the ranges takes a pass of its own, which would repeat their joins.
+    """
+    for name in PERSON_CODES:
+        customers = customers.join(code_list(code_lists, name.upper(), f"id{name}", name), f"id{name}", "left_semi")
+    stored = keep(customers.drop(HOLDER, "idlojacadastro", "nomefantasia"))
+    return stored.repartitionByRange(*_REGISTRATION_ORDER)
+
+
+def good_standing(db: CardDatabase, registered_since: date, keep: Store | None = None) -> DataFrame:
+    """Customers with a credit limit who never had a collection case, whether or not they have paid.
+
+    A caller who will order them ``by_registration`` passes a store as ``keep``. Equal rows share a range of that
+    order, so one shuffle of the still undecoded rows then serves both to merge and to order them.
+    """
     limits = db.limits.select(HOLDER, F.col("limiteaplicado").alias("limite")).distinct()
     customers = (
         _customers(db, registered_since)
         .join(db.cases.select(HOLDER).distinct(), HOLDER, "left_anti")
         .join(limits, HOLDER)
     )
+    if keep:
+        customers = _in_registration_ranges(customers, db.code_lists, keep)
     rows = _decoded(customers, db.code_lists).select(*CUSTOMER_COLUMNS, "datacadastro", "limite").distinct()
     no_debt = {"vlr_entrada": DEBT_TYPE, "datainicioatraso": "date", "dias_atraso": "int"}
     return _cohort_layout(rows.withColumns({name: F.lit(None).cast(kind) for name, kind in no_debt.items()}))
@@ -247,5 +267,5 @@ def labelled(defaulted: DataFrame, good: DataFrame, variables: DataFrame) -> Dat
 
 
 def by_registration(rows: DataFrame) -> DataFrame:
-    """Order rows by sign-up date. The hash lets the sort spread one very busy day over many tasks."""
-    return rows.orderBy("datacadastro", F.xxhash64(*rows.columns))
+    """Order rows by sign-up date. The further keys let the sort spread one very busy day over many tasks."""
+    return rows.orderBy(*_REGISTRATION_ORDER, F.xxhash64(*rows.columns))

@@ -13,7 +13,7 @@ from firstbill.session import concurrently
 from firstbill.sources import files, schemas
 from firstbill.sources.delimited import write_delimited
 from firstbill.sources.tables import constant_table, find_tables, read_table, table_path, write_table
-from firstbill.sources.workspace import output_folder
+from firstbill.sources.workspace import output_folder, scratch
 
 AS_OF = date(2018, 11, 24)
 COHORT_CUTOFF = date(2017, 1, 1)
@@ -65,8 +65,9 @@ def good_standing_cohort(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, registered_since: date = COHORT_CUTOFF
 ) -> DataFrame:
     """Extract the customers who were never in collection, in the same columns as the defaulters."""
-    rows = cohorts.good_standing(card_database(spark, data_dir), registered_since)
-    return _deliver(rows, output_dir, "good_standing_cohort")
+    with scratch(spark) as keep:
+        rows = cohorts.good_standing(card_database(spark, data_dir), registered_since, keep)
+        return _deliver(rows, output_dir, "good_standing_cohort")
 
 
 @job

@@ -11,9 +11,11 @@ from firstbill.catalog import jobs
 from firstbill.functions.dates import local_time
 from firstbill.operators import cohorts, responses
 from firstbill.operators.frames import broadcast_if_small, spread
+from firstbill.plans import cohorts as cohort_jobs
 from firstbill.plans import proposals
 from firstbill.plans.cohorts import card_database
 from firstbill.sources.tables import read_table, write_table
+from firstbill.sources.workspace import store
 from tests.comparison import assert_meets_specification, physical_plan
 
 COHORT_RULES = (date(2018, 11, 24), date(2017, 1, 1), 90)
@@ -42,6 +44,23 @@ def test_cohort_filters_reach_the_scans(spark, small_data, capsys):
     assert "EqualTo(status,N)" in pushed
 
 
+def test_one_shuffle_merges_and_orders_the_good_cohort(no_automatic_broadcast, spark, small_data, monkeypatch, capsys):
+    monkeypatch.setattr(cohort_jobs, "write_table", lambda rows, *_: physical_plan(rows, capsys))
+    written = cohort_jobs.good_standing_cohort(spark, small_data)
+    assert operators(written).count("Exchange") == 1 and "SortMergeJoin" not in written
+    shuffled = re.search(r"\) Exchange\nInput .*", written)[0]
+    assert "idprofissao" in shuffled and "idtitular" not in shuffled
+
+
+def test_a_busy_day_without_tax_ids_is_spread_over_tasks(spark, configure, large_data):
+    configure({"adaptive.coalescePartitions.enabled": "false"})
+    db = card_database(spark, large_data)
+    persons = db.persons.withColumns({"datacadastro": F.lit(COHORT_RULES[1]), "cpf": F.lit(None).cast("string")})
+    rows = cohorts.by_registration(cohorts.good_standing(replace(db, persons=persons), COHORT_RULES[1], store))
+    sizes = rows.rdd.glom().map(len).collect()
+    assert max(sizes) < sum(sizes) / 4
+
+
 @pytest.mark.parametrize("name", ["holder_collections", "applicants_per_store", "intake_funnel", "proposal_details"])
 def test_joins_need_no_broadcast_and_no_python(no_automatic_broadcast, plan, name):
     assert not re.search(UNSCALABLE, plan(name))
