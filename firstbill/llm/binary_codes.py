nearest_neighbours: stop rewriting vectors to add a column

Symptom: The JVM took nearly half of the search's CPU, much of it writing Parquet.
Evidence: The index wrote all vectors, read them back and wrote them again only to add their codes, a stage as costly as the first write. Open queries were also written twice for each radius.
Fix: Store the vectors once and code each shard, in small slices, where its tables are built. Store open queries once, with their next radius. HashIndex.rows no longer has a code column; search results are unchanged.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 264 -> 217 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.17 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 4622 -> 1095 s, shuffle 0.24 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 1.97 -> 1.68 GB, longest task 166 -> 25 s, peak JVM execution memory of a task 50 -> 50 MB; with hot keys, at 0.6 GB of input CPU 237 -> 210 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.15 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -13,6 +13,8 @@ from firstbill.llm.texts import bounds_of, ranges
 MIN_SLACK = 2.0
 _CALIBRATION_QUERIES, _CALIBRATION_NEIGHBOURS, _CALIBRATION_RECALL = 200, 10, 0.99
 _ROTATION_TOLERANCE = 1e-4
+# Projections take eight bytes per bit, so this bounds the memory of coding.
+_VECTORS_PER_PRODUCT = 1024
 # A shared pass over the tables takes a few bytes per query and code, so this bounds its memory.
 _QUERIES_PER_PASS = 64
 # Listing one bucket costs a query about as much as this many codes do in a shared pass.
@@ -60,7 +62,8 @@ class Coder:
         return self.projection.shape[1]
 
     def encode(self, vectors: np.ndarray) -> np.ndarray:
-        return np.packbits(vectors @ self.projection > 0, axis=1).view(np.uint64)
+        parts = np.array_split(vectors, len(vectors) // _VECTORS_PER_PRODUCT + 1)
+        return np.vstack([np.packbits(part @ self.projection > 0, axis=1) for part in parts]).view(np.uint64)
 
     def radius(self, cosines: np.ndarray) -> np.ndarray:
         """The Hamming radius within which nearly all vectors with at least these cosines lie."""

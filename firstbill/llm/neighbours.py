@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by cosine: multi-index hashing over shards, then reranking of the floats.
 
-The indexed rows stay where they are. Each task builds the substring tables of its shard, reads the queries in
-blocks from the shared folder, and gives at most k rows per query, however many vectors are alike.
+The indexed rows stay where they are. Each task builds the codes and substring tables of its shard, reads the queries
+in blocks from the shared folder, and gives at most k rows per query, however many vectors are alike.
 """
 
 from collections.abc import Iterator
@@ -49,7 +49,7 @@ def _search_shard(shard: pa.RecordBatch, queries: QuerySet, coder: Coder, k: int
     dimensions, words = len(coder.projection), coder.bits // 64
     ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["embedding"], dimensions)
     lengths = np.linalg.norm(vectors.astype(float), axis=1)
-    tables = SubstringTables(_matrix(shard["code"], words).view(np.uint64))
+    tables = SubstringTables(coder.encode(vectors))
     directions = np.divide(vectors, lengths[:, None], out=np.empty(vectors.shape, np.float32))
     for block in queries.blocks():
         targets, codes = _matrix(block["embedding"], dimensions), _matrix(block["code"], words).view(np.uint64)
@@ -71,7 +71,10 @@ def _search_shard(shard: pa.RecordBatch, queries: QuerySet, coder: Coder, k: int
 
 @dataclass(frozen=True)
 class HashIndex:
-    """The stored ``rows`` of ``vec_id``, ``embedding`` and ``code``, and the coder that made the codes."""
+    """The stored ``rows`` of ``vec_id`` and ``embedding``, and the coder learned from them.
+
+    Coding a shard costs far less than reading it, so the rows are not written a second time to hold their codes.
+    """
 
     coder: Coder
     rows: DataFrame
@@ -86,11 +89,9 @@ class HashIndex:
         ship_package(embeddings.sparkSession)
         usable = _usable(embeddings)
         dimensions = usable.agg(F.mode(F.size("embedding"), deterministic=True)).first()[0] or 1
-        with scratch(embeddings.sparkSession) as keep:
-            vectors = keep(_one_per_id(usable, dimensions))
-            sample = bounded_sample(vectors, sample_rows, "vec_id").toArrow()["embedding"].combine_chunks()
-            coder = Coder.fit(_matrix(sample, dimensions).astype(float), bits, seed)
-            return cls(coder, store(vectors.withColumn("code", _code(coder))))
+        vectors = store(_one_per_id(usable, dimensions))
+        sample = bounded_sample(vectors, sample_rows, "vec_id").toArrow()["embedding"].combine_chunks()
+        return cls(Coder.fit(_matrix(sample, dimensions).astype(float), bits, seed), vectors)
 
     def search(self, queries: DataFrame, k: int = 5) -> DataFrame:
         """Each query's ``k`` nearest rows but its own: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
@@ -105,12 +106,12 @@ class HashIndex:
         spark, bits = queries.sparkSession, self.coder.bits
         coded = _one_per_id(_usable(queries), len(self.coder.projection)).withColumn("code", _code(self.coder))
         unbounded = {"needed": bits, "floor": _LOWEST_COSINE}
-        pending = coded.withColumns({name: F.lit(value) for name, value in unbounded.items()})
+        fresh = coded.withColumns({name: F.lit(value) for name, value in unbounded.items()})
+        first_step, *later_steps = (int(share * bits) for share in RADIUS_STEPS)
         settled = constant_table(spark, [], "query_id long, rank int, vec_id long, score double")
         with scratch(spark) as keep:
-            for share in RADIUS_STEPS:
-                widened = pending.withColumn("radius", F.least("needed", F.lit(int(share * bits))))
-                pending = keep(widened.coalesce(spark.sparkContext.defaultParallelism))
+            pending = keep(_widened(fresh, first_step))
+            for next_step in (*later_steps, bits):
                 if pending.isEmpty():
                     break
                 found = keep(self._nearest_within_radius(pending, k))
@@ -118,7 +119,7 @@ class HashIndex:
                     F.col("query_id").alias("vec_id"), _radius(self.coder), F.col("score").alias("floor")
                 )
                 updated = pending.drop(*unbounded).join(lookup(keep(last)), "vec_id", "left").fillna(unbounded)
-                pending = keep(updated.where(F.col("needed") > F.col("radius")))
+                pending = keep(_widened(updated.where(F.col("needed") > F.col("radius")), next_step))
                 unsettled = lookup(pending).select(F.col("vec_id").alias("query_id"))
                 settled = settled.unionByName(found.join(unsettled, "query_id", "anti"))
             return store(settled)
@@ -135,6 +136,12 @@ class HashIndex:
         return per_shard.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
 
 
+def _widened(queries: DataFrame, step: int) -> DataFrame:
+    """The queries with the radius of their next search, in few enough parts for every task to read them all."""
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    return queries.withColumn("radius", F.least("needed", F.lit(step))).coalesce(cores)
+
+
 def _one_per_id(usable: DataFrame, dimensions: int) -> DataFrame:
     return usable.where(F.size("embedding") == dimensions).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 

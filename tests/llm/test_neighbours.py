@@ -8,6 +8,7 @@ import pytest
 from firstbill.llm import binary_codes, jobs, neighbours
 from firstbill.llm.binary_codes import Coder, SubstringTables, hamming
 from firstbill.llm.neighbours import HashIndex
+from firstbill.sources import workspace
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import table
 
@@ -138,5 +139,24 @@ def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     assert_same_rows(search_all(spark, rows + list(enumerate(odd, 10))), expected)
 
 
+def test_vectors_are_written_once_and_queries_once_per_radius(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "_write_and_read", written := Mock(wraps=workspace._write_and_read))
+    twins = [(key, [1.0, float(key % 2)]) for key in (0, 0, 1, 2, 3)]
+    embeddings = table(spark, SCHEMA, [*twins, (4, None), (None, [1.0, 0.0])])
+    index = HashIndex.build(embeddings)
+    assert written.call_count == 1
+
+    assert [row.vec_id for row in sorted(index.search(embeddings, k=1).collect())] == [2, 3, 0, 1]
+    # All settle at the first radius: they are stored for that, and none are left to store for the second.
+    assert sum("embedding" in call.args[0].columns for call in written.call_args_list[1:]) == 2
+
+
+@pytest.mark.parametrize("count", [0, 1, 2500])
+def test_codes_hold_the_signs_of_the_projections(count):
+    random = np.random.default_rng(count)
+    vectors, coder = random.normal(size=(count, 8)), Coder(random.normal(size=(8, 128)))
+    assert np.array_equal(np.unpackbits(coder.encode(vectors).view(np.uint8), axis=1), vectors @ coder.projection > 0)
+
+
 def test_no_vectors_give_no_rows(spark):
     assert search_all(spark, []) == []
